@@ -10,7 +10,12 @@ MASK_BITS = 32
 
 def day_bit(as_of: Column, day: Column) -> Column:
     """Bit of ``day`` in a mask ending on ``as_of``: the as-of day is bit 31."""
-    return F.shiftleft(F.lit(1).cast("bigint"), F.lit(MASK_BITS - 1) - F.datediff(as_of, day))
+    return shift_left(F.lit(1).cast("bigint"), F.lit(MASK_BITS - 1) - F.datediff(as_of, day))
+
+
+def shift_left(value: Column, bits: Column) -> Column:
+    """``value << bits`` with a per-row shift (the Python wrapper only takes a constant)."""
+    return F.call_function("shiftleft", value, bits.cast("int"))
 
 
 def bits_string(mask: Column) -> Column:
@@ -24,4 +29,4 @@ def set_bits(mask: Column) -> Column:
 
 
 def bit_is_set(mask: Column, position: Column) -> Column:
-    return F.shiftright(mask, position).bitwiseAND(F.lit(1).cast("bigint")) == 1
+    return F.call_function("shiftright", mask, position.cast("int")).bitwiseAND(F.lit(1).cast("bigint")) == 1
