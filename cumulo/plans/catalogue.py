@@ -256,9 +256,11 @@ def land_json(spark: SparkSession, json_path: str, schema: T.StructType, out_dir
     raw = (spark.read.schema(declared).option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", _CORRUPT).json(json_path))
     quarantine = VersionedTable(spark, f"{out_dir}/quarantine")
+    # Every declared field is carried along, partial values included: the reader checks
+    # only the columns a query uses, so pruning them would let a bad nested value through.
     quarantine.commit(raw.filter(F.col(_CORRUPT).isNotNull()).select(
-        F.col(_CORRUPT).alias("record"), F.col(schema.fields[0].name).alias("key"),
-        F.lit("does not parse or fit the declared schema").alias("reason")), "all")
+        F.col(_CORRUPT).alias("record"), F.lit("does not parse or fit the declared schema").alias("reason"),
+        F.struct(*schema.fieldNames()).alias("partial")), "all")
     store = VersionedTable(spark, f"{out_dir}/landed", schema)
     store.commit(raw.filter(F.col(_CORRUPT).isNull()).select(*schema.fieldNames()), "all")
     return store.read("all")
