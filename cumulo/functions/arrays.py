@@ -21,6 +21,16 @@ def sum_field(arr: Column, field: str) -> Column:
     return F.coalesce(total, F.lit(0).cast("bigint"))
 
 
+def sum_array(arr: Column) -> Column:
+    """Sum of a bigint array, NULL elements counting 0; 0 for a NULL or empty array.
+
+    Pass a field path such as ``tracks.items.duration_ms`` rather than a lambda
+    over the structs, so the scan reads only that nested field.
+    """
+    zero = F.lit(0).cast("bigint")
+    return F.coalesce(F.aggregate(arr, zero, lambda acc, x: acc + F.coalesce(x, zero)), zero)
+
+
 def dense_by_day(entries: Column, start: Column, end: Column, value: str) -> Column:
     """Array with one element per day ``start..end`` from an array of ``(day, value)`` structs.
 

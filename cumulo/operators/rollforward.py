@@ -37,12 +37,13 @@ def roll_forward(store: VersionedTable, periods: Sequence,
     """
     start = first_period_to_run(store, periods, fingerprints)
     ran = []
+    prev = store.read(periods[start - 1]) if 0 < start < len(periods) else None
     for i in range(start, len(periods)):
         if max_steps is not None and len(ran) >= max_steps:
             break
         p = periods[i]
-        prev = store.read(periods[i - 1]) if i > 0 else None
         fp = fingerprints.get(str(p)) if fingerprints is not None else None
-        store.commit(step(p, prev), p, fingerprint=fp)
+        attempt = store.commit(step(p, prev), p, fingerprint=fp)
+        prev = store.read_attempt(attempt)
         ran.append(p)
     return ran

@@ -235,6 +235,8 @@ def upsert_current_actors(spark: SparkSession, credit_rows: DataFrame, state_dir
     store = VersionedTable(spark, f"{state_dir}/actors_current", ACTORS)
     work = new_run_dir(spark, "actors-rollup")
     rollup = _materialized_rollup(spark, credit_rows, work)
+    # Every year's updates at once: one check instead of one job per year.
+    assert_valid_keys(rollup, [*KEYS, "year"], "yearly actor updates")
 
     def step(year, prev):
         target = prev if prev is not None else spark.createDataFrame([], ACTORS)
@@ -242,7 +244,7 @@ def upsert_current_actors(spark: SparkSession, credit_rows: DataFrame, state_dir
             *KEYS, F.lit(year).cast("int").alias("current_year"), "films", "quality_class",
             F.lit(True).alias("is_active"))
         merged = upsert(target.select(*ACTOR_COLUMNS), updates, KEYS, append=("films",),
-                        replace_unless_null=("quality_class",), matched_flag="_touched")
+                        replace_unless_null=("quality_class",), matched_flag="_touched", check_keys=False)
         return merged.select(*KEYS, F.lit(year).cast("int").alias("current_year"), "films",
                              "quality_class", F.col("_touched").alias("is_active"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulo.functions.arrays import sum_field
+from cumulo.functions.arrays import sum_array
 from cumulo.functions.dates import release_date_well_formed, release_year, release_year_text
 from cumulo.session import new_run_dir
 from cumulo.sources.schemas import ALBUMS
@@ -144,7 +144,7 @@ def album_details(albums: DataFrame) -> DataFrame:
     return albums.select(
         F.col("uri").alias("album_uri"), "album_type", "release_date",
         release_year_text(F.col("release_date")).alias("year_released"),
-        sum_field(F.col("tracks.items"), "duration_ms").alias("album_length_ms"),
+        sum_array(F.col("tracks.items.duration_ms")).alias("album_length_ms"),
         F.col("name").alias("album_name"), F.get(F.col("artists"), 0)["name"].alias("artist"))
 
 

@@ -316,7 +316,7 @@ def monthly_reduced_as_of(daily_hv: DataFrame, as_of, dense: bool = False) -> Da
                       visitors.cast("array<bigint>").alias("daily_unique_visitors"), last.alias("date"))
 
 
-def load_monthly_reduced(target: DataFrame | None, daily_hv: DataFrame, day) -> DataFrame:
+def load_monthly_reduced(target: DataFrame | None, daily_hv: DataFrame, day, check_keys: bool = True) -> DataFrame:
     """Upsert day ``day`` into the month-by-host table.
 
     Only the day's month changes: hosts with hits get the day's counts
@@ -330,7 +330,8 @@ def load_monthly_reduced(target: DataFrame | None, daily_hv: DataFrame, day) ->
     month = F.trunc(d, "month")
     today = daily_hv.filter(F.col("day") == d).select(
         month.alias("month_start"), "host", "hits", "unique_visitors")
-    assert_valid_keys(today, MONTH_KEYS, f"host updates of {day}")
+    if check_keys:
+        assert_valid_keys(today, MONTH_KEYS, f"host updates of {day}")
     current = target.filter(F.col("month_start") == month)
     others = target.filter(F.col("month_start") != month)
     rules = {
@@ -358,7 +359,9 @@ def rollforward_monthly_reduced(spark: SparkSession, event_rows: DataFrame, stat
     work.commit(host_daily(event_rows, first_day, last_day, visitors=True), "all", partition_by=["day"])
     daily_hv = work.read("all")
     fps = day_fingerprints(daily_hv, "day", ["host", "hits", "unique_visitors"], days)
-    roll_forward(store, days, lambda d, prev: load_monthly_reduced(prev, daily_hv, d),
+    # Every day's updates at once: one check instead of one job per day.
+    assert_valid_keys(daily_hv, ["host", "day"], "daily host updates")
+    roll_forward(store, days, lambda d, prev: load_monthly_reduced(prev, daily_hv, d, check_keys=False),
                  fingerprints=fps, max_steps=max_steps)
     return store.read(max(store.committed(), key=str))
 

@@ -74,6 +74,10 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version {version} in {self.root}")
         return self._read([attempt])
 
+    def read_attempt(self, attempt: str) -> DataFrame:
+        """Read one complete attempt folder, as returned by :meth:`commit`."""
+        return self._read([attempt])
+
     def read_versions(self, versions=None) -> DataFrame:
         """Union of the newest complete attempts of the given (default: all) versions."""
         done = self.committed()

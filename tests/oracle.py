@@ -36,7 +36,7 @@ def norm(v, places: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v.to_integral_value() else v
     if isinstance(v, datetime.datetime):
