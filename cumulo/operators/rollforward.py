@@ -19,7 +19,7 @@ def first_period_to_run(store: VersionedTable, periods: Sequence,
     for i, p in enumerate(periods):
         if str(p) not in done:
             return i
-        if fingerprints is not None and store.fingerprint(p) != fingerprints.get(str(p)):
+        if fingerprints is not None and store.fingerprint(p, done) != fingerprints.get(str(p)):
             return i
     return len(periods)
 

@@ -219,7 +219,8 @@ def rollforward_actors(spark: SparkSession, credit_rows: DataFrame, state_dir: s
     fingerprints = year_fingerprints(credit_rows, years)
     roll_forward(store, years, lambda y, prev: cumulate_actors(prev, rollup, y),
                  fingerprints=fingerprints, max_steps=max_steps)
-    return store.read_versions([y for y in years if store.is_committed(y)])
+    done = store.committed()
+    return store.read_versions([y for y in years if str(y) in done])
 
 
 def upsert_current_actors(spark: SparkSession, credit_rows: DataFrame, state_dir: str, end_year: int,

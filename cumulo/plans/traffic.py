@@ -166,7 +166,8 @@ def rollforward_user_devices(spark: SparkSession, event_rows: DataFrame, device_
     fps = day_fingerprints(activity, "date_active", USER_KEYS, days)
     roll_forward(store, days, lambda d, prev: cumulate_datelist(prev, activity, d),
                  fingerprints=fps, max_steps=max_steps)
-    return store.read_versions([d for d in days if store.is_committed(d)])
+    done = store.committed()
+    return store.read_versions([d for d in days if str(d) in done])
 
 
 # Activity masks -----------------------------------------------------------------------
@@ -346,24 +347,83 @@ def load_monthly_reduced(target: DataFrame | None, daily_hv: DataFrame, day, che
     return others.unionByName(merged.select(*HOST_ACTIVITY_REDUCED.fieldNames()))
 
 
+def load_month_of_day(month_rows: DataFrame | None, daily_hv: DataFrame, day,
+                      check_keys: bool = True) -> DataFrame:
+    """Rows of ``day``'s month after loading ``day``, from the month's rows after the day before.
+
+    ``month_rows`` is None on the first loaded day of a month: a new month
+    starts empty.  Only the current month is touched, so closed months are
+    never read or rewritten.
+    """
+    spark = daily_hv.sparkSession
+    d = _lit_date(day)
+    current = month_rows if month_rows is not None else spark.createDataFrame([], HOST_ACTIVITY_REDUCED)
+    return load_monthly_reduced(current.filter(F.col("month_start") == F.trunc(d, "month")), daily_hv, day,
+                                check_keys=check_keys)
+
+
+class MonthlyReducedTable:
+    """The month-by-host table kept as one chain of daily versions per month.
+
+    Version ``D`` holds only the rows of D's month after loading D, so a daily
+    load writes the current month alone and a closed month is written for the
+    last time on its last day.  The table as of ``D`` is, for every month, the
+    newest committed version on or before ``D``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = VersionedTable(spark, root, HOST_ACTIVITY_REDUCED)
+
+    def month_rows_after(self, day) -> DataFrame | None:
+        """The month's rows after ``day``; None when ``day`` was not loaded."""
+        return self.store.read(day) if self.store.is_committed(day) else None
+
+    def commit_month(self, rows: DataFrame, day) -> str:
+        return self.store.commit(rows, _day(day))
+
+    def seed(self, table: DataFrame, as_of) -> None:
+        """Store a whole table as of ``as_of``: each month under its last loaded day."""
+        a = _day(as_of)
+        months = sorted({r["month_start"] for r in table.select("month_start").distinct().collect()})
+        for m in months:
+            last = min(a, (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1))
+            self.commit_month(table.filter(F.col("month_start") == _lit_date(m)), last)
+
+    def as_of(self, day) -> DataFrame:
+        d = _day(day)
+        newest: dict[tuple[int, int], dt.date] = {}
+        for version in self.store.committed():
+            v = _day(version)
+            if v <= d and v > newest.get((v.year, v.month), dt.date.min):
+                newest[(v.year, v.month)] = v
+        return self.store.read_versions(sorted(newest.values()))
+
+
 def rollforward_monthly_reduced(spark: SparkSession, event_rows: DataFrame, state_dir: str, last_day=SPAN_END,
                                 first_day=SPAN_START, max_steps: int | None = None) -> DataFrame:
     """Upsert each day into the month-by-host table, one committed version per day; resumable.
 
-    A day whose hits changed since it was loaded (late rows) is reloaded with
-    every later day, starting from the table as it stood before it.
+    Each day writes only its month's rows.  A day whose hits changed since it
+    was loaded (late rows) is reloaded with every later day, starting from its
+    month's rows of the day before.
     """
     days = days_between(first_day, last_day)
-    store = VersionedTable(spark, f"{state_dir}/host_activity_reduced", HOST_ACTIVITY_REDUCED)
+    table = MonthlyReducedTable(spark, f"{state_dir}/host_activity_reduced")
     work = VersionedTable(spark, f"{new_run_dir(spark, 'host-daily')}/daily")
     work.commit(host_daily(event_rows, first_day, last_day, visitors=True), "all", partition_by=["day"])
     daily_hv = work.read("all")
     fps = day_fingerprints(daily_hv, "day", ["host", "hits", "unique_visitors"], days)
     # Every day's updates at once: one check instead of one job per day.
     assert_valid_keys(daily_hv, ["host", "day"], "daily host updates")
-    roll_forward(store, days, lambda d, prev: load_monthly_reduced(prev, daily_hv, d, check_keys=False),
-                 fingerprints=fps, max_steps=max_steps)
-    return store.read(max(store.committed(), key=str))
+
+    def step(d, prev):
+        same_month = prev is not None and d.day > 1
+        return load_month_of_day(prev if same_month else None, daily_hv, d, check_keys=False)
+
+    roll_forward(table.store, days, step, fingerprints=fps, max_steps=max_steps)
+    done = table.store.committed()
+    loaded = [d for d in days if str(d) in done]
+    return table.as_of(loaded[-1])
 
 
 # Reports ---------------------------------------------------------------------------------
@@ -612,14 +672,13 @@ def run_host_monthly_reduced_load(spark: SparkSession, data_dir: str, day: str =
     run = new_run_dir(spark, "host_monthly_reduced_load")
     d = _day(day)
     daily_hv = host_daily(events(spark, data_dir), SPAN_START, d, visitors=True)
-    store = VersionedTable(spark, f"{run}/host_activity_reduced", HOST_ACTIVITY_REDUCED)
-    prev = None
+    table = MonthlyReducedTable(spark, f"{run}/host_activity_reduced")
+    before = d - dt.timedelta(days=1)
     if d > _day(SPAN_START):
-        store.commit(monthly_reduced_as_of(daily_hv, d - dt.timedelta(days=1)), d - dt.timedelta(days=1))
-        prev = store.read(d - dt.timedelta(days=1))
-    out = load_monthly_reduced(prev, daily_hv, d)
-    store.commit(out, d)
-    return store.read(d)
+        table.seed(monthly_reduced_as_of(daily_hv, before), before)
+    prev = table.month_rows_after(before) if d.day > 1 else None
+    table.commit_month(load_month_of_day(prev, daily_hv, d), d)
+    return table.as_of(d)
 
 
 def run_host_monthly_reduced_backfill(spark: SparkSession, data_dir: str, as_of: str = SPAN_END) -> DataFrame:

@@ -61,8 +61,9 @@ class VersionedTable:
     def is_committed(self, version) -> bool:
         return str(version) in self.committed()
 
-    def fingerprint(self, version) -> dict | None:
-        attempt = self.committed().get(str(version))
+    def fingerprint(self, version, done: dict[str, str] | None = None) -> dict | None:
+        """The input fingerprint stored with the newest complete attempt; ``done`` saves a listing."""
+        attempt = (done if done is not None else self.committed()).get(str(version))
         if attempt is None or not fs.exists(self.spark, f"{attempt}/{_INPUT}"):
             return None
         return json.loads(fs.read_text(self.spark, f"{attempt}/{_INPUT}"))
