@@ -124,8 +124,8 @@ def kept_listing_items(listings: DataFrame, market: str = DEFAULT_MARKET, n: int
                        as_written: bool = False) -> DataFrame:
     """Listing items kept for the album extract: capped full-length albums available in ``market``.
 
-    ``as_written`` reproduces the original extract, whose market test reads
-    only the first capped album and so keeps all of them or none.
+    ``as_written`` gives the literal form of the extract, whose market test
+    reads only the first capped album and so keeps all of them or none.
     """
     capped = capped_albums(F.col("items"), n)
     if as_written:

@@ -290,6 +290,25 @@ def load_host_metric_day(store: VersionedTable, daily: DataFrame, day, first_day
     return store.read(day)
 
 
+def rollforward_host_metrics(spark: SparkSession, event_rows: DataFrame, state_dir: str, last_day=SPAN_END,
+                             first_day=SPAN_START, max_steps: int | None = None) -> DataFrame:
+    """Run the daily host metric-array load for each day, committing each state; resumable.
+
+    Returns every committed state, which equals the one-job backfill; a day
+    whose hits changed since it was committed is where the run restarts.
+    """
+    days = days_between(first_day, last_day)
+    store = VersionedTable(spark, f"{state_dir}/hosts_cumulated", HOSTS_CUMULATED)
+    work = VersionedTable(spark, f"{new_run_dir(spark, 'host-hits')}/daily")
+    work.commit(host_daily(event_rows, first_day, last_day), "all", partition_by=["day"])
+    daily = work.read("all")
+    fps = day_fingerprints(daily, "day", ["host", "hits"], days)
+    roll_forward(store, days, lambda d, prev: cumulate_metric_array(prev, daily, d), fingerprints=fps,
+                 max_steps=max_steps)
+    done = store.committed()
+    return store.read_versions([d for d in days if str(d) in done])
+
+
 # Month-by-host reduced table ---------------------------------------------------------------
 
 def _month_end(month_start: Column) -> Column:
@@ -658,6 +677,11 @@ def run_host_metric_backfill(spark: SparkSession, data_dir: str, last_day: str =
     return store.read("all").select(*HOSTS_CUMULATED.fieldNames())
 
 
+def run_host_metric_rollforward(spark: SparkSession, data_dir: str, last_day: str = SPAN_END) -> DataFrame:
+    return rollforward_host_metrics(spark, events(spark, data_dir), new_run_dir(spark, "host_metric_rollforward"),
+                                    last_day).select(*HOSTS_CUMULATED.fieldNames())
+
+
 def run_host_metric_aligned(spark: SparkSession, data_dir: str, origin: str = SPAN_START,
                             as_of: str = SPAN_END) -> DataFrame:
     return host_metric_as_of(host_daily(events(spark, data_dir), origin, as_of), as_of, origin=origin)

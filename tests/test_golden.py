@@ -193,7 +193,7 @@ def catalogue(spark):
         {"added_at": None, "track": track("t3", ("C", "Cal"))},
         {"added_at": None, "track": track("t4", ("A", "Ada K."))},
     ])], PLAYLIST_ITEMS)
-    playlists = spark.createDataFrame([("pl", "best_blues_2021", "public", None)], PLAYLISTS)
+    playlists = spark.createDataFrame([("pl", "made_up_blues", "public", None)], PLAYLISTS)
     item = lambda uri, kind, markets: {"uri": uri, "album_type": kind, "release_date": None,
                                        "available_markets": markets}
     listings = spark.createDataFrame([

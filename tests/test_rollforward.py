@@ -59,3 +59,11 @@ def test_monthly_table_resumes_to_the_same_result(spark, tmp_state):
     want = T.monthly_reduced_as_of(T.host_daily(events, visitors=True), "2023-01-04")
     assert spark_rows(out) == spark_rows(want)
     assert spark_rows(out.filter(F.col("host") == "a").select("daily_hits_array")) == [((1, 1, 2),)]
+
+
+def test_host_metric_days_resume_to_the_backfill(spark, tmp_state):
+    events = _events(spark, with_late_row=True)
+    T.rollforward_host_metrics(spark, events, tmp_state, "2023-01-04", "2023-01-01", max_steps=2)
+    out = T.rollforward_host_metrics(spark, events, tmp_state, "2023-01-04", "2023-01-01")
+    want = T.metric_array_backfill(T.host_daily(events), "2023-01-04")
+    assert spark_rows(out) == spark_rows(want.select(*out.columns))
