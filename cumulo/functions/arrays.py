@@ -14,13 +14,6 @@ def append_arrays(old: Column, new: Column) -> Column:
     return F.coalesce(F.concat(old, new), old, new)
 
 
-def sum_field(arr: Column, field: str) -> Column:
-    """Sum of a bigint field over an array of structs, NULL elements counting 0; 0 for NULL."""
-    total = F.aggregate(arr, F.lit(0).cast("bigint"),
-                        lambda acc, x: acc + F.coalesce(x[field], F.lit(0).cast("bigint")))
-    return F.coalesce(total, F.lit(0).cast("bigint"))
-
-
 def sum_array(arr: Column) -> Column:
     """Sum of a bigint array, NULL elements counting 0; 0 for a NULL or empty array.
 
