@@ -37,13 +37,14 @@ def roll_forward(store: VersionedTable, periods: Sequence,
     """
     start = first_period_to_run(store, periods, fingerprints)
     ran = []
-    prev = store.read(periods[start - 1]) if 0 < start < len(periods) else None
+    attempt = store.committed().get(str(periods[start - 1])) if 0 < start < len(periods) else None
+    prev = store.read_attempt(attempt) if attempt else None
     for i in range(start, len(periods)):
         if max_steps is not None and len(ran) >= max_steps:
             break
         p = periods[i]
         fp = fingerprints.get(str(p)) if fingerprints is not None else None
-        attempt = store.commit(step(p, prev), p, fingerprint=fp)
+        attempt = store.commit(step(p, prev), p, fingerprint=fp, previous_attempt=attempt)
         prev = store.read_attempt(attempt)
         ran.append(p)
     return ran

@@ -197,10 +197,11 @@ def _materialized_rollup(spark: SparkSession, credit_rows: DataFrame, run_dir: s
 def load_actor_year(store: VersionedTable, rollup: DataFrame, year: int,
                     first_year: int = FIRST_YEAR) -> DataFrame:
     """Read snapshot ``year - 1`` (absent only for the first year), write snapshot ``year``."""
-    prev = store.read(year - 1) if year > first_year else None
+    attempt = store.attempt_of(year - 1) if year > first_year else None
+    prev = store.read_attempt(attempt) if attempt else None
     out = cumulate_actors(prev, rollup, year)
     assert_valid_keys(out, KEYS, f"actors snapshot {year}")
-    store.commit(out, year)
+    store.commit(out, year, previous_attempt=attempt)
     return store.read(year)
 
 
@@ -213,7 +214,7 @@ def rollforward_actors(spark: SparkSession, credit_rows: DataFrame, state_dir: s
     changed since it was committed.
     """
     years = list(range(first_year, end_year + 1))
-    store = VersionedTable(spark, f"{state_dir}/actors", ACTORS)
+    store = VersionedTable(spark, f"{state_dir}/actors", ACTORS, bucket_keys=KEYS)
     work = new_run_dir(spark, "actors-rollup")
     rollup = _materialized_rollup(spark, credit_rows, work)
     fingerprints = year_fingerprints(credit_rows, years)
@@ -233,7 +234,7 @@ def upsert_current_actors(spark: SparkSession, credit_rows: DataFrame, state_dir
     active only if the year touched it.
     """
     years = list(range(first_year, end_year + 1))
-    store = VersionedTable(spark, f"{state_dir}/actors_current", ACTORS)
+    store = VersionedTable(spark, f"{state_dir}/actors_current", ACTORS, bucket_keys=KEYS)
     work = new_run_dir(spark, "actors-rollup")
     rollup = _materialized_rollup(spark, credit_rows, work)
     # Every year's updates at once: one check instead of one job per year.
@@ -283,13 +284,12 @@ def history_increment(spark: SparkSession, rollup: DataFrame, state_dir: str, ye
                       with_branch: bool = False) -> DataFrame:
     """Read history ``year - 1`` from the store, write history ``year`` (replacing only it)."""
     store = VersionedTable(spark, f"{state_dir}/actors_history", ACTORS_HISTORY)
-    prev = store.read(year - 1) if store.is_committed(year - 1) else None
-    if prev is None and year > FIRST_YEAR:
-        raise FileNotFoundError(f"history {year - 1} is not committed in {store.root}")
+    attempt = store.attempt_of(year - 1) if year > FIRST_YEAR else None
+    prev = store.read_attempt(attempt) if attempt else None
     out = advance_history(prev, states_of_year(rollup, year), year, with_branch=with_branch)
     if with_branch:
         return out
-    store.commit(out, year)
+    store.commit(out, year, previous_attempt=attempt)
     return store.read(year)
 
 
@@ -297,7 +297,7 @@ def rollforward_history(spark: SparkSession, credit_rows: DataFrame, state_dir:
                         first_year: int = FIRST_YEAR, max_steps: int | None = None) -> DataFrame:
     """Apply the yearly type-2 increment for every year, committing each history; resumable."""
     years = list(range(first_year, end_year + 1))
-    store = VersionedTable(spark, f"{state_dir}/actors_history", ACTORS_HISTORY)
+    store = VersionedTable(spark, f"{state_dir}/actors_history", ACTORS_HISTORY, bucket_keys=KEYS)
     work = new_run_dir(spark, "actors-states")
     rollup = yearly_rollup(credit_rows)
     states = VersionedTable(spark, f"{work}/states")
@@ -414,7 +414,7 @@ def run_actors_yearly_load(spark: SparkSession, data_dir: str, year: int = 1978)
     """Snapshot of ``year`` by one real yearly load on top of the stored snapshot of ``year - 1``."""
     run = new_run_dir(spark, "actors_yearly_load")
     rollup = yearly_rollup(credits(spark, data_dir))
-    store = VersionedTable(spark, f"{run}/actors", ACTORS)
+    store = VersionedTable(spark, f"{run}/actors", ACTORS, bucket_keys=KEYS)
     if year > FIRST_YEAR:
         store.commit(actor_snapshot_as_of(rollup, year - 1), year - 1)
     return load_actor_year(store, rollup, year)

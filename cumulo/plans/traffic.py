@@ -143,10 +143,11 @@ def day_fingerprints(facts: DataFrame, day_col: str, hash_cols: list[str], days:
 def load_user_devices_day(store: VersionedTable, activity: DataFrame, day, first_day=SPAN_START) -> DataFrame:
     """Read state ``day - 1`` (absent only on the first day), write state ``day``."""
     day = _day(day)
-    prev = store.read(day - dt.timedelta(days=1)) if day > _day(first_day) else None
+    attempt = store.attempt_of(day - dt.timedelta(days=1)) if day > _day(first_day) else None
+    prev = store.read_attempt(attempt) if attempt else None
     out = cumulate_datelist(prev, activity, day)
     assert_valid_keys(out, USER_KEYS, f"user devices state {day}")
-    store.commit(out, day)
+    store.commit(out, day, previous_attempt=attempt)
     return store.read(day)
 
 
@@ -159,7 +160,7 @@ def rollforward_user_devices(spark: SparkSession, event_rows: DataFrame, device_
     the run restarts, since every later state includes it.
     """
     days = days_between(first_day, last_day)
-    store = VersionedTable(spark, f"{state_dir}/user_devices", USER_DEVICES)
+    store = VersionedTable(spark, f"{state_dir}/user_devices", USER_DEVICES, bucket_keys=USER_KEYS)
     work = VersionedTable(spark, f"{new_run_dir(spark, 'user-activity')}/activity")
     work.commit(daily_activity(event_rows, device_rows, first_day, last_day), "all", partition_by=["date_active"])
     activity = work.read("all")
@@ -283,10 +284,11 @@ def unpack_metric_array(state: DataFrame) -> DataFrame:
 
 def load_host_metric_day(store: VersionedTable, daily: DataFrame, day, first_day=SPAN_START) -> DataFrame:
     day = _day(day)
-    prev = store.read(day - dt.timedelta(days=1)) if day > _day(first_day) else None
+    attempt = store.attempt_of(day - dt.timedelta(days=1)) if day > _day(first_day) else None
+    prev = store.read_attempt(attempt) if attempt else None
     out = cumulate_metric_array(prev, daily, day)
     assert_valid_keys(out, ["host", "metric_name"], f"host metric state {day}")
-    store.commit(out, day)
+    store.commit(out, day, previous_attempt=attempt)
     return store.read(day)
 
 
@@ -298,7 +300,8 @@ def rollforward_host_metrics(spark: SparkSession, event_rows: DataFrame, state_d
     whose hits changed since it was committed is where the run restarts.
     """
     days = days_between(first_day, last_day)
-    store = VersionedTable(spark, f"{state_dir}/hosts_cumulated", HOSTS_CUMULATED)
+    store = VersionedTable(spark, f"{state_dir}/hosts_cumulated", HOSTS_CUMULATED,
+                           bucket_keys=["host", "metric_name"])
     work = VersionedTable(spark, f"{new_run_dir(spark, 'host-hits')}/daily")
     work.commit(host_daily(event_rows, first_day, last_day), "all", partition_by=["day"])
     daily = work.read("all")
@@ -615,7 +618,7 @@ def run_user_devices_daily_load(spark: SparkSession, data_dir: str, day: str = "
     """State of ``day`` by one real daily load on top of the stored state of the day before."""
     run = new_run_dir(spark, "user_devices_daily_load")
     activity = daily_activity(events(spark, data_dir), devices(spark, data_dir))
-    store = VersionedTable(spark, f"{run}/user_devices", USER_DEVICES)
+    store = VersionedTable(spark, f"{run}/user_devices", USER_DEVICES, bucket_keys=USER_KEYS)
     d = _day(day)
     if d > _day(SPAN_START):
         store.commit(datelist_as_of(activity, d - dt.timedelta(days=1)), d - dt.timedelta(days=1))
@@ -661,7 +664,7 @@ def run_activity_calendar(spark: SparkSession, data_dir: str, as_of: str = "2023
 def run_host_metric_daily_load(spark: SparkSession, data_dir: str, day: str = "2023-01-03") -> DataFrame:
     run = new_run_dir(spark, "host_metric_daily_load")
     daily = host_daily(events(spark, data_dir), SPAN_START, day)
-    store = VersionedTable(spark, f"{run}/hosts_cumulated", HOSTS_CUMULATED)
+    store = VersionedTable(spark, f"{run}/hosts_cumulated", HOSTS_CUMULATED, bucket_keys=["host", "metric_name"])
     d = _day(day)
     if d > _day(SPAN_START):
         store.commit(host_metric_as_of(daily, d - dt.timedelta(days=1)), d - dt.timedelta(days=1))

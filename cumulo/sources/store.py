@@ -7,11 +7,20 @@ newest, so re-running a version replaces it without deleting anything and a
 stopped write is never read.  An optional fingerprint of the inputs is stored
 beside the data before the write starts, so a resumed run can tell whether the
 facts behind a committed version have changed since.
+
+A table may be *bucketed* by its key: an attempt is then written as ``n``
+hash buckets of the key (the attempt folder records ``n``), and reading it
+gives Spark a bucketed scan.  A keyed merge of such a state with a period's
+delta shuffles only the delta and writes the result back one file per bucket,
+so the stored state never crosses the network.  Bucketing costs a little per
+write, so a chain switches to it once the previous version reaches
+``bucket_min_bytes`` (and stays bucketed); small states are written plainly.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 
@@ -22,24 +31,49 @@ from cumulo.sources import fs
 
 _SUCCESS = "_SUCCESS"
 _INPUT = "_INPUT"
+# Suffix of a bucketed attempt folder, with its bucket count; attempt ids are hex, so never match it.
+_BUCKETED = re.compile(r"-buckets(\d+)$")
+# State size from which a keyed chain is written bucketed.
+BUCKET_MIN_BYTES = 256 * 1024 * 1024
 
 
 class VersionedTable:
     """One state table: ``root/v=<version>/attempt=<stamp>/part-*.parquet``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None,
+                 bucket_keys: list[str] | None = None, buckets: int | None = None,
+                 bucket_min_bytes: int = BUCKET_MIN_BYTES):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.bucket_keys = list(bucket_keys) if bucket_keys else None
+        if self.bucket_keys and schema is None:
+            raise ValueError("a bucketed table needs a declared schema")
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.bucket_min_bytes = bucket_min_bytes
 
     def _version_dir(self, version) -> str:
         return f"{self.root}/v={version}"
 
+    def wants_buckets(self, previous_attempt: str | None) -> bool:
+        """Bucket the next write when the previous state is bucketed or at least ``bucket_min_bytes``."""
+        if not self.bucket_keys or previous_attempt is None:
+            return False
+        if _BUCKETED.search(previous_attempt):
+            return True
+        return fs.size(self.spark, previous_attempt) >= self.bucket_min_bytes
+
     def commit(self, df: DataFrame, version, fingerprint: dict | None = None,
-               partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new complete attempt of ``version``; return its folder."""
+               partition_by: list[str] | None = None, previous_attempt: str | None = None) -> str:
+        """Write ``df`` as a new complete attempt of ``version``; return its folder.
+
+        ``previous_attempt`` (the state ``df`` was merged from) decides whether a
+        keyed chain is written bucketed.
+        """
         attempt = (f"{self._version_dir(version)}/attempt={time.time_ns():020d}-"
                    f"{uuid.uuid4().hex[:8]}")
+        if self.wants_buckets(previous_attempt):
+            return self._commit_bucketed(df, f"{attempt}-buckets{self.buckets}", fingerprint)
         if fingerprint is not None:
             fs.write_text(self.spark, f"{attempt}/{_INPUT}", json.dumps(fingerprint, sort_keys=True))
         writer = df.write.mode("append")
@@ -48,6 +82,18 @@ class VersionedTable:
         writer.parquet(attempt)
         return attempt
 
+    def _commit_bucketed(self, df: DataFrame, attempt: str, fingerprint: dict | None) -> str:
+        # The write goes through a catalog entry (Spark writes buckets only for tables); the
+        # entry is dropped right after, which leaves the files of this external table in place.
+        name = f"cumulo_w_{uuid.uuid4().hex}"
+        (df.write.format("parquet").mode("errorifexists").bucketBy(self.buckets, *self.bucket_keys)
+         .sortBy(*self.bucket_keys).option("path", attempt).saveAsTable(name))
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if fingerprint is not None:
+            # Written after the data: an attempt without one counts as changed and is redone.
+            fs.write_text(self.spark, f"{attempt}/{_INPUT}", json.dumps(fingerprint, sort_keys=True))
+        return attempt
+
     def committed(self) -> dict[str, str]:
         """Map of version to its newest complete attempt folder."""
         latest: dict[str, str] = {}
@@ -75,6 +121,13 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version {version} in {self.root}")
         return self._read([attempt])
 
+    def attempt_of(self, version) -> str:
+        """Folder of the newest complete attempt of ``version``; an error if there is none."""
+        attempt = self.committed().get(str(version))
+        if attempt is None:
+            raise FileNotFoundError(f"no committed version {version} in {self.root}")
+        return attempt
+
     def read_attempt(self, attempt: str) -> DataFrame:
         """Read one complete attempt folder, as returned by :meth:`commit`."""
         return self._read([attempt])
@@ -93,7 +146,20 @@ class VersionedTable:
         return self._read([done[k] for k in sorted(keys)])
 
     def _read(self, paths: list[str]) -> DataFrame:
+        found = _BUCKETED.search(paths[0]) if len(paths) == 1 and self.bucket_keys else None
+        if found:
+            return self._read_bucketed(paths[0], int(found.group(1)))
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
         return reader.parquet(*paths)
+
+    def _read_bucketed(self, attempt: str, buckets: int) -> DataFrame:
+        name = f"cumulo_r_{uuid.uuid4().hex}"
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        keys = ", ".join(f"`{k}`" for k in self.bucket_keys)
+        self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) "
+                       f"INTO {buckets} BUCKETS LOCATION '{attempt}'")
+        df = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return df

@@ -67,3 +67,23 @@ def test_host_metric_days_resume_to_the_backfill(spark, tmp_state):
     out = T.rollforward_host_metrics(spark, events, tmp_state, "2023-01-04", "2023-01-01")
     want = T.metric_array_backfill(T.host_daily(events), "2023-01-04")
     assert spark_rows(out) == spark_rows(want.select(*out.columns))
+
+
+def test_bucketed_state_chain_gives_the_same_snapshots(spark, sf_dir, tmp_state):
+    from cumulo.operators.rollforward import roll_forward
+    from cumulo.plans import actors as A
+    from cumulo.sources.schemas import ACTORS
+
+    credits = A.credits(spark, sf_dir).filter(F.col("year") <= 1980)
+    rollup = A.yearly_rollup(credits)
+    years = list(range(1970, 1981))
+    store = VersionedTable(spark, f"{tmp_state}/actors", ACTORS, bucket_keys=A.KEYS, bucket_min_bytes=0)
+    roll_forward(store, years, lambda y, prev: A.cumulate_actors(prev, rollup, y))
+    attempts = store.committed()
+    assert not attempts["1970"].endswith("-buckets8") and all(attempts[str(y)].endswith("-buckets8") for y in years[1:])
+    step = A.cumulate_actors(store.read(1979), rollup, 1980)
+    plan = spark._jvm.PythonSQLUtils.explainString(step._jdf.queryExecution(), "simple")
+    state_scan = [ln for ln in plan.splitlines() if "Bucketed: true" in ln]
+    assert len(state_scan) == 1 and "Exchange" not in plan.split(state_scan[0])[0].splitlines()[-1]
+    assert spark_rows(store.read_versions(years)) == spark_rows(A.actor_snapshots(rollup, 1980))
+    assert spark.catalog.listTables() == []
