@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cumulo.sources.store import VersionedTable
 
@@ -18,10 +19,11 @@ BATCH = "_batch_id"
 
 
 class KeyedUpsertSink:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType | None = None):
         self.spark = spark
         self.keys = keys
-        self.store = VersionedTable(spark, root)
+        stored = None if schema is None else T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+        self.store = VersionedTable(spark, root, stored)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"

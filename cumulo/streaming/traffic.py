@@ -84,8 +84,8 @@ def run_user_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events table through the date-list aggregation to completion; return the table."""
     run = new_run_dir(spark, "user_devices_stream")
     folder, name = _table_folder(data_dir)
-    sink = KeyedUpsertSink(spark, f"{run}/user_devices", ["user_id", "browser_type"])
     agg = user_devices_datelists(event_stream(spark, folder, name), read_table(spark, data_dir, "devices"))
+    sink = KeyedUpsertSink(spark, f"{run}/user_devices", ["user_id", "browser_type"], agg.schema)
     start_keyed(agg, sink, f"{run}/checkpoint").awaitTermination()
     return sink.current()
 
@@ -93,8 +93,9 @@ def run_user_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_host_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "host_hits_stream")
     folder, name = _table_folder(data_dir)
-    sink = KeyedUpsertSink(spark, f"{run}/host_hits", ["host", "day"])
-    start_keyed(host_day_hits(event_stream(spark, folder, name)), sink, f"{run}/checkpoint").awaitTermination()
+    agg = host_day_hits(event_stream(spark, folder, name))
+    sink = KeyedUpsertSink(spark, f"{run}/host_hits", ["host", "day"], agg.schema)
+    start_keyed(agg, sink, f"{run}/checkpoint").awaitTermination()
     return sink.current()
 
 

@@ -264,3 +264,13 @@ def test_json_landing_quarantines_bad_records(spark, tmp_path):
     assert got["u1"]["artists"] == [] and got["u2"]["tracks"]["items"][0]["duration_ms"] == 5
     quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "v=all" / "*"))
     assert quarantined.count() == 2
+
+
+def test_rerunning_a_committed_year_gives_the_same_snapshot(spark, credits, tmp_state):
+    rollup = A.yearly_rollup(credits)
+    store = A.VersionedTable(spark, f"{tmp_state}/actors", A.ACTORS, bucket_keys=A.KEYS)
+    for year in (1977, 1978, 1979):
+        A.load_actor_year(store, rollup, year, first_year=1977)
+    first = _snap(store.read(1979))
+    again = _snap(A.load_actor_year(store, rollup, 1979, first_year=1977))
+    assert first == again == {k: v for k, v in EXPECTED_SNAPSHOTS.items() if k[1] == 1979}

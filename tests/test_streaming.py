@@ -59,3 +59,8 @@ def test_replayed_batch_is_applied_once(spark, tmp_path):
     sink.write_batch(df.withColumn("v", F.col("v") + 1), 0)
     sink.write_batch(spark.createDataFrame([(2, 25)], "k int, v bigint"), 1)
     assert sorted(tuple(r) for r in sink.current().collect()) == [(1, 10), (2, 25)]
+
+
+def test_sink_without_batches_is_empty(spark, tmp_path):
+    sink = KeyedUpsertSink(spark, str(tmp_path / "t"), ["k"], spark.createDataFrame([], "k int, v bigint").schema)
+    assert sink.current().collect() == [] and sink.current().columns == ["k", "v"]
