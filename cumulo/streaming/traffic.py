@@ -63,7 +63,10 @@ def dedup_events(stream: DataFrame, watermark: str | None = None) -> DataFrame:
     cols = WEB_EVENTS.fieldNames()
     if watermark is None:
         return stream.dropDuplicates(cols)
-    return stream.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(cols)
+    # Watermarks need a zoned timestamp; event times carry none, so read them in the session zone.
+    marked = stream.withColumn("_event_ts", F.col("event_time").cast("timestamp"))
+    return (marked.withWatermark("_event_ts", watermark).dropDuplicatesWithinWatermark(cols)
+            .drop("_event_ts"))
 
 
 def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str, watermark: str | None = None,

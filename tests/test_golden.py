@@ -274,3 +274,14 @@ def test_rerunning_a_committed_year_gives_the_same_snapshot(spark, credits, tmp_
     first = _snap(store.read(1979))
     again = _snap(A.load_actor_year(store, rollup, 1979, first_year=1977))
     assert first == again == {k: v for k, v in EXPECTED_SNAPSHOTS.items() if k[1] == 1979}
+
+
+def test_playlist_selection_by_name_and_registry(spark):
+    # Made-up registry rows.
+    playlists = spark.createDataFrame(
+        [("p1", "blues", "public", None), ("p2", "blues", "personal", "me"), ("p3", "Blues ", "public", None)],
+        PLAYLISTS)
+    pick = lambda **kw: sorted(r["playlist_uri"] for r in C.select_playlists(playlists, **kw).collect())
+    assert pick() == ["p1", "p2", "p3"]
+    assert pick(names=["blues"]) == ["p1", "p2"]
+    assert pick(names=["blues"], registry="public") == ["p1"]

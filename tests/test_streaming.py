@@ -64,3 +64,19 @@ def test_replayed_batch_is_applied_once(spark, tmp_path):
 def test_sink_without_batches_is_empty(spark, tmp_path):
     sink = KeyedUpsertSink(spark, str(tmp_path / "t"), ["k"], spark.createDataFrame([], "k int, v bigint").schema)
     assert sink.current().collect() == [] and sink.current().columns == ["k", "v"]
+
+
+def test_dedup_stream_drops_only_exact_repeats(spark, tmp_path):
+    import datetime as dt
+
+    ts = dt.datetime(2023, 1, 1, 12)
+    # Made-up events: one logged twice, one differing only in its URL.
+    rows = [(1, 1, None, "a", "/x", ts), (1, 1, None, "a", "/x", ts), (1, 1, None, "a", "/y", ts),
+            (None, None, None, None, "/z", ts)]
+    inbox = str(tmp_path / "in")
+    spark.createDataFrame(rows, WEB_EVENTS).coalesce(1).write.parquet(inbox)
+    for watermark in (None, "1 hour"):
+        out, ckpt = str(tmp_path / f"out{watermark}"), str(tmp_path / f"ck{watermark}")
+        S.start_dedup(S.event_stream(spark, inbox), out, ckpt, watermark=watermark).awaitTermination()
+        got = sorted((r["url"], r["user_id"]) for r in spark.read.schema(WEB_EVENTS).parquet(out).collect())
+        assert got == [("/x", 1), ("/y", 1), ("/z", None)]
