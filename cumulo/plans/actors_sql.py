@@ -65,6 +65,11 @@ SELECT actor, actorid, first(quality_class) AS quality_class, first(is_active) A
 FROM numbered GROUP BY actor, actorid, sid"""
 
 
+def actor_snapshot_sql(year: int) -> str:
+    """The snapshot of one year, one row per actor credited in or before it."""
+    return _snapshots(year, f"st.current_year = {year}")
+
+
 ACTOR_YEAR_ROLLUP_SQL = f"""
 SELECT actor, actorid, year::INTEGER AS year, count(*)::BIGINT AS film_count,
        count(rating)::BIGINT AS rated_count, avg(rating)::DOUBLE AS avg_rating,

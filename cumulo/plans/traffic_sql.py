@@ -127,6 +127,11 @@ FROM dense s"""
 HOST_METRIC_UNPACK_SQL = f"WITH {_host_dense(None, '2023-03-31')} SELECT host, day, hits FROM dense"
 
 
+def monthly_reduced_sql(last: str) -> str:
+    """The month-by-host table after loading every day up to ``last``."""
+    return _monthly(last)
+
+
 def _monthly(last: str) -> str:
     return f"""
 WITH {_HITS}

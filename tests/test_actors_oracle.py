@@ -33,3 +33,8 @@ def test_matches_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:3] + CASES[4:], ids=[c[0].__name__ for c in CASES[:3] + CASES[4:]])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("year", [1970, 1995])
+def test_yearly_load_on_other_years(spark, sf_dir, year):
+    assert_same(A.run_actors_yearly_load(spark, sf_dir, year), sf_dir, S.actor_snapshot_sql(year))

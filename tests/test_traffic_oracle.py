@@ -54,3 +54,8 @@ def test_estimates_within_ten_percent(spark, sf_dir, job, sql):
     assert [r[:-1] for r in got] == [r[:-1] for r in want]
     for g, w in zip(got, want):
         assert abs(g[-1] - w[-1]) <= 0.1 * w[-1], (g, w)
+
+
+@pytest.mark.parametrize("day", ["2023-01-01", "2023-02-01", "2023-03-15"])
+def test_monthly_load_on_other_days(spark, sf_dir, day):
+    assert_same(T.run_host_monthly_reduced_load(spark, sf_dir, day), sf_dir, S.monthly_reduced_sql(day))
