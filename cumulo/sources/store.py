@@ -33,8 +33,10 @@ _SUCCESS = "_SUCCESS"
 _INPUT = "_INPUT"
 # Suffix of a bucketed attempt folder, with its bucket count; attempt ids are hex, so never match it.
 _BUCKETED = re.compile(r"-buckets(\d+)$")
-# State size from which a keyed chain is written bucketed.
+# State size from which a keyed chain is written bucketed; a session can change it
+# with the setting named below.
 BUCKET_MIN_BYTES = 256 * 1024 * 1024
+BUCKET_MIN_BYTES_CONF = "spark.cumulo.state.bucketMinBytes"
 
 
 class VersionedTable:
@@ -42,7 +44,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None,
                  bucket_keys: list[str] | None = None, buckets: int | None = None,
-                 bucket_min_bytes: int = BUCKET_MIN_BYTES):
+                 bucket_min_bytes: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -50,6 +52,8 @@ class VersionedTable:
         if self.bucket_keys and schema is None:
             raise ValueError("a bucketed table needs a declared schema")
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if bucket_min_bytes is None:
+            bucket_min_bytes = int(spark.conf.get(BUCKET_MIN_BYTES_CONF, str(BUCKET_MIN_BYTES)))
         self.bucket_min_bytes = bucket_min_bytes
 
     def _version_dir(self, version) -> str:
