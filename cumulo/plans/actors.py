@@ -71,6 +71,7 @@ def yearly_rollup(credit_rows: DataFrame) -> DataFrame:
 
 
 def actor_year_rollup_report(credit_rows: DataFrame) -> DataFrame:
+    """Per actor and year with credits: films, counts, mean rating and class."""
     return yearly_rollup(credit_rows).select(
         *KEYS, "year", "film_count", "rated_count", "avg_rating", "quality_class", "films")
 
@@ -274,6 +275,7 @@ def states_of_year(rollup: DataFrame, year: int) -> DataFrame:
 
 def advance_history(history: DataFrame | None, current: DataFrame, year: int,
                     with_branch: bool = False) -> DataFrame:
+    """One type-2 step: the history as of ``year - 1`` advanced by the class and activity of ``year``."""
     if history is None:
         history = current.sparkSession.createDataFrame([], ACTORS_HISTORY)
     return scd2_increment(history.select(*HISTORY_COLUMNS), current, KEYS, TRACKED, year,
@@ -430,16 +432,19 @@ def run_actors_backfill(spark: SparkSession, data_dir: str, end_year: int = LAST
 
 
 def run_actors_rollforward(spark: SparkSession, data_dir: str, end_year: int = LAST_YEAR) -> DataFrame:
+    """Every yearly snapshot to ``end_year``, each committed by its own yearly load; resumable."""
     return rollforward_actors(spark, credits(spark, data_dir), new_run_dir(spark, "actors_rollforward"),
                               end_year)
 
 
 def run_actors_current_upsert(spark: SparkSession, data_dir: str, end_year: int = LAST_YEAR) -> DataFrame:
+    """The one-row-per-actor latest-state table after upserting every year to ``end_year``."""
     return upsert_current_actors(spark, credits(spark, data_dir),
                                  new_run_dir(spark, "actors_current_upsert"), end_year)
 
 
 def run_actors_history_backfill(spark: SparkSession, data_dir: str, as_of: int = LAST_YEAR) -> DataFrame:
+    """Type-2 history of class and activity as of ``as_of``, with streak numbers, in one job."""
     return actors_history(yearly_rollup(credits(spark, data_dir)), as_of)
 
 
@@ -453,48 +458,59 @@ def _history_with_prior(spark: SparkSession, data_dir: str, year: int, with_bran
 
 
 def run_actors_history_increment(spark: SparkSession, data_dir: str, year: int = 1971) -> DataFrame:
+    """History of ``year`` by one real increment on top of the stored history of ``year - 1``."""
     return _history_with_prior(spark, data_dir, year, with_branch=False)
 
 
 def run_actors_history_branches(spark: SparkSession, data_dir: str, year: int = 1971) -> DataFrame:
+    """The rows of one yearly increment, each labelled with the branch that produced it."""
     out = _history_with_prior(spark, data_dir, year, with_branch=True)
     return out.select(*KEYS, "start_film_year", "end_film_year", "branch")
 
 
 def run_actors_history_rollforward(spark: SparkSession, data_dir: str, end_year: int = LAST_YEAR) -> DataFrame:
+    """History as of ``end_year`` built by committing every yearly increment; resumable."""
     return rollforward_history(spark, credits(spark, data_dir),
                                new_run_dir(spark, "actors_history_rollforward"), end_year)
 
 
 def run_quality_class_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors and active actors per quality class and snapshot year."""
     return quality_class_by_year(yearly_rollup(credits(spark, data_dir)))
 
 
 def run_actor_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year counts of moves between quality classes, staying put included."""
     return actor_class_transitions(yearly_rollup(credits(spark, data_dir)))
 
 
 def run_actor_longest_star_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive star years per actor ever rated star."""
     return actor_longest_star_streak(yearly_rollup(credits(spark, data_dir)))
 
 
 def run_actor_class_as_of(spark: SparkSession, data_dir: str, year: int = 1995) -> DataFrame:
+    """Class and activity of every actor in force in ``year``, read from the history."""
     return actor_class_as_of(actors_history(yearly_rollup(credits(spark, data_dir)), LAST_YEAR), year)
 
 
 def run_actor_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor and year with credits: films, counts, mean rating and class."""
     return actor_year_rollup_report(credits(spark, data_dir))
 
 
 def run_actor_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor: first and last credit year, active years, credits, films and their votes."""
     return actor_career_summary(credits(spark, data_dir))
 
 
 def run_actor_credit_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation: credits listed more than once for one actor, film and year."""
     return actor_credit_repeats(credits(spark, data_dir))
 
 
 def run_actorid_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation: actor ids credited under more than one exact name string."""
     return actorid_name_variants(credits(spark, data_dir))
 
 

@@ -62,6 +62,7 @@ def playlist_positions(items: DataFrame) -> DataFrame:
 
 
 def playlist_tracks_flat(items: DataFrame) -> DataFrame:
+    """One row per playlist position with the track's fields and its first artist."""
     return playlist_positions(items).drop("_no_track")
 
 
@@ -77,6 +78,7 @@ def primary_artists(items: DataFrame, playlist_uris: DataFrame | None = None) ->
 
 
 def playlist_summary(items: DataFrame) -> DataFrame:
+    """Per landed playlist: positions, missing tracks, distinct primary artists, total track time."""
     pos = playlist_positions(items)
     return pos.groupBy("playlist_uri").agg(
         F.countDistinct("position").cast("bigint").alias("items"),
@@ -104,6 +106,7 @@ def _in_market(markets: Column, market: str) -> Column:
 
 
 def artist_album_listing_flat(listings: DataFrame) -> DataFrame:
+    """One row per artist and listing position with the album's type, date and markets."""
     flat = listings.select("artist_uri", F.posexplode("items").alias("position", "x"))
     markets = F.col("x.available_markets")
     return flat.select(
@@ -149,6 +152,7 @@ def album_details(albums: DataFrame) -> DataFrame:
 
 
 def album_tracks_flat(albums: DataFrame) -> DataFrame:
+    """One row per album track with its index and fields as landed."""
     flat = albums.select(F.col("uri").alias("album_uri"), F.posexplode("tracks.items").alias("track_index", "t"))
     return flat.select("album_uri", F.col("track_index").cast("int"), F.col("t.uri").alias("track_uri"),
                        F.col("t.name").alias("track_name"), F.col("t.duration_ms").alias("duration_ms"),
@@ -207,10 +211,12 @@ def album_length_trend(lengths: DataFrame) -> DataFrame:
 
 
 def full_length_albums(albums: DataFrame) -> DataFrame:
+    """Album details of the albums of type 'album'."""
     return album_details(albums).filter(F.col("album_type") == FULL_LENGTH)
 
 
 def catalogue_length_by_year(albums: DataFrame) -> DataFrame:
+    """Album count, mean length and the overall slope per release year, whole catalogue."""
     return length_by_year(full_length_albums(albums))
 
 
@@ -226,6 +232,7 @@ def album_length_percentiles_approx(albums: DataFrame, accuracy: int = 10000) ->
 
 
 def artist_album_length_summary(lengths: DataFrame) -> DataFrame:
+    """Per primary artist: distinct kept albums, their total and mean length."""
     per_album = lengths.groupBy("artist_uri", "album_uri").agg(F.first("album_length_ms").alias("len"))
     return per_album.groupBy("artist_uri").agg(
         F.count(F.lit(1)).cast("bigint").alias("albums"), F.sum("len").cast("bigint").alias("total_length_ms")
@@ -277,6 +284,7 @@ CSV_OPTIONS = {
 
 
 def album_csv_rows(lengths: DataFrame) -> DataFrame:
+    """The four export columns, named as in the CSV header."""
     return lengths.select(F.col("year_released").alias(CSV_HEADER[0]),
                           F.col("album_length_ms").alias(CSV_HEADER[1]),
                           F.col("album_name").alias(CSV_HEADER[2]), F.col("artist").alias(CSV_HEADER[3]))
@@ -288,6 +296,7 @@ def write_album_csv(lengths: DataFrame, path: str) -> None:
 
 
 def read_album_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an album export written by :func:`write_album_csv` back under its declared columns."""
     schema = (f"`{CSV_HEADER[0]}` string, `{CSV_HEADER[1]}` bigint, `{CSV_HEADER[2]}` string, "
               f"`{CSV_HEADER[3]}` string")
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
@@ -302,51 +311,63 @@ def _lengths(spark: SparkSession, data_dir: str, as_written: bool = False) -> Da
 
 
 def run_playlist_primary_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct primary artists of every registered playlist."""
     items = read_table(spark, data_dir, "playlist_items")
     return primary_artists(items, select_playlists(read_table(spark, data_dir, "playlists")))
 
 
 def run_album_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered playlists' primary artists' US-available albums with year and length."""
     return _lengths(spark, data_dir)
 
 
 def run_album_lengths_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The album extract in its literal form: the market test reads only the first album."""
     return _lengths(spark, data_dir, as_written=True)
 
 
 def run_album_length_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Album count and mean length per release year over the albums the playlists lead to."""
     return album_length_trend(_lengths(spark, data_dir))
 
 
 def run_artist_album_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per primary artist: kept albums, their total and mean length."""
     return artist_album_length_summary(_lengths(spark, data_dir))
 
 
 def run_playlist_tracks_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed playlist pages flattened to one row per position."""
     return playlist_tracks_flat(read_table(spark, data_dir, "playlist_items"))
 
 
 def run_playlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed playlist: positions, missing tracks, primary artists and total time."""
     return playlist_summary(read_table(spark, data_dir, "playlist_items"))
 
 
 def run_artist_album_listing_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist album listings flattened to one row per listing position."""
     return artist_album_listing_flat(read_table(spark, data_dir, "artist_albums"))
 
 
 def run_artist_albums_capped(spark: SparkSession, data_dir: str, n: int = LISTING_LIMIT) -> DataFrame:
+    """Per artist, the first ``n`` full-length albums in listing order."""
     return artist_albums_capped(read_table(spark, data_dir, "artist_albums"), n)
 
 
 def run_album_tracks_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Album details flattened to one row per track."""
     return album_tracks_flat(read_table(spark, data_dir, "albums"))
 
 
 def run_catalogue_length_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Album count and mean length per release year over the whole catalogue, with the slope."""
     return catalogue_length_by_year(read_table(spark, data_dir, "albums"))
 
 
 def run_album_length_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile album length per release year."""
     return album_length_percentiles_approx(read_table(spark, data_dir, "albums"))
 
 

@@ -50,10 +50,12 @@ def _lit_date(value) -> Column:
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web events under their declared schema."""
     return read_table(spark, data_dir, "web_events")
 
 
 def devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device dimension under its declared schema."""
     return read_table(spark, data_dir, "devices")
 
 
@@ -283,6 +285,7 @@ def unpack_metric_array(state: DataFrame) -> DataFrame:
 
 
 def load_host_metric_day(store: VersionedTable, daily: DataFrame, day, first_day=SPAN_START) -> DataFrame:
+    """Read host state ``day - 1`` (absent only on the first day), write host state ``day``."""
     day = _day(day)
     attempt = store.attempt_of(day - dt.timedelta(days=1)) if day > _day(first_day) else None
     prev = store.read_attempt(attempt) if attempt else None
@@ -499,6 +502,7 @@ def user_retention(event_rows: DataFrame, first_day: str = SPAN_START, last_day:
 
 
 def browser_daily_users(activity: DataFrame) -> DataFrame:
+    """Distinct active users per browser and day."""
     return activity.groupBy("browser_type", F.col("date_active").alias("day")).agg(
         F.countDistinct("user_id").cast("bigint").alias("users"))
 
@@ -541,11 +545,13 @@ def approx_distinct(c: Column, lg_k: int = SKETCH_LG_K) -> Column:
 
 
 def monthly_active_users_approx(event_rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users per calendar month."""
     return (event_rows.groupBy(F.trunc(F.to_date("event_time"), "month").alias("month_start"))
             .agg(approx_distinct(F.col("user_id"), lg_k).alias("approx_users")))
 
 
 def daily_unique_visitors_approx(event_rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct visitors per host and day."""
     return (event_rows.filter(F.col("host").isNotNull())
             .groupBy("host", F.to_date("event_time").alias("day"))
             .agg(approx_distinct(F.col("user_id"), lg_k).alias("approx_visitors")))
@@ -562,6 +568,7 @@ def top_hosts_monthly(event_rows: DataFrame, n: int = 10) -> DataFrame:
 
 
 def host_activity_summary(event_rows: DataFrame) -> DataFrame:
+    """Per host: first and last day with hits, active days, hits and distinct visitors."""
     ev = event_rows.filter(F.col("host").isNotNull()).select("host", "user_id", F.to_date("event_time").alias("day"))
     return ev.groupBy("host").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
@@ -611,6 +618,7 @@ def web_events_daily_quality(spark: SparkSession, raw_events: DataFrame, device_
 # Entry points over a folder of input tables ----------------------------------------------------
 
 def run_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct user, browser and day triples with activity: the input of the date-list load."""
     return daily_activity(events(spark, data_dir), devices(spark, data_dir))
 
 
@@ -626,6 +634,7 @@ def run_user_devices_daily_load(spark: SparkSession, data_dir: str, day: str = "
 
 
 def run_user_devices_backfill(spark: SparkSession, data_dir: str, last_day: str = SPAN_END) -> DataFrame:
+    """Every daily date-list state to ``last_day`` in one job, one partition per day."""
     run = new_run_dir(spark, "user_devices_backfill")
     store = VersionedTable(spark, f"{run}/user_devices", USER_DEVICES)
     activity = daily_activity(events(spark, data_dir), devices(spark, data_dir))
@@ -635,6 +644,7 @@ def run_user_devices_backfill(spark: SparkSession, data_dir: str, last_day: str
 
 
 def run_user_devices_rollforward(spark: SparkSession, data_dir: str, last_day: str = SPAN_END) -> DataFrame:
+    """Every daily date-list state to ``last_day``, each committed by its own daily load; resumable."""
     return rollforward_user_devices(spark, events(spark, data_dir), devices(spark, data_dir),
                                     new_run_dir(spark, "user_devices_rollforward"), last_day).select(
         *USER_DEVICES.fieldNames())
@@ -646,22 +656,27 @@ def _state_as_of(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
 
 
 def run_user_activity_mask(spark: SparkSession, data_dir: str, as_of: str = "2023-01-31") -> DataFrame:
+    """Per user, the 32-bit mask of active days in the 30 days ending on ``as_of``."""
     return activity_mask(_state_as_of(spark, data_dir, as_of), as_of, 30)
 
 
 def run_user_weekly_activity_mask(spark: SparkSession, data_dir: str, as_of: str = "2023-01-31") -> DataFrame:
+    """Per user, the activity mask over the 7 days ending on ``as_of``."""
     return activity_mask(_state_as_of(spark, data_dir, as_of), as_of, 7)
 
 
 def run_user_activity_mask_as_written(spark: SparkSession, data_dir: str, as_of: str = "2023-01-31") -> DataFrame:
+    """Per user, the literal power-of-two sum mask for the 30 days ending on ``as_of``."""
     return activity_mask_as_written(_state_as_of(spark, data_dir, as_of), as_of, 30)
 
 
 def run_activity_calendar(spark: SparkSession, data_dir: str, as_of: str = "2023-01-31") -> DataFrame:
+    """One row per user and day of the 30-day window, flagging activity."""
     return activity_calendar(_state_as_of(spark, data_dir, as_of), as_of, 30)
 
 
 def run_host_metric_daily_load(spark: SparkSession, data_dir: str, day: str = "2023-01-03") -> DataFrame:
+    """Host metric arrays of ``day`` by one real daily load on the stored state of the day before."""
     run = new_run_dir(spark, "host_metric_daily_load")
     daily = host_daily(events(spark, data_dir), SPAN_START, day)
     store = VersionedTable(spark, f"{run}/hosts_cumulated", HOSTS_CUMULATED, bucket_keys=["host", "metric_name"])
@@ -672,6 +687,7 @@ def run_host_metric_daily_load(spark: SparkSession, data_dir: str, day: str = "2
 
 
 def run_host_metric_backfill(spark: SparkSession, data_dir: str, last_day: str = SPAN_END) -> DataFrame:
+    """Every daily host metric-array state to ``last_day`` in one job, one partition per day."""
     run = new_run_dir(spark, "host_metric_backfill")
     store = VersionedTable(spark, f"{run}/hosts_cumulated", HOSTS_CUMULATED)
     daily = host_daily(events(spark, data_dir), SPAN_START, last_day)
@@ -681,16 +697,19 @@ def run_host_metric_backfill(spark: SparkSession, data_dir: str, last_day: str =
 
 
 def run_host_metric_rollforward(spark: SparkSession, data_dir: str, last_day: str = SPAN_END) -> DataFrame:
+    """Every daily host metric-array state to ``last_day``, each committed by its own load; resumable."""
     return rollforward_host_metrics(spark, events(spark, data_dir), new_run_dir(spark, "host_metric_rollforward"),
                                     last_day).select(*HOSTS_CUMULATED.fieldNames())
 
 
 def run_host_metric_aligned(spark: SparkSession, data_dir: str, origin: str = SPAN_START,
                             as_of: str = SPAN_END) -> DataFrame:
+    """Host daily hit arrays all anchored at ``origin``, padded with leading zeros."""
     return host_metric_as_of(host_daily(events(spark, data_dir), origin, as_of), as_of, origin=origin)
 
 
 def run_host_metric_unpack(spark: SparkSession, data_dir: str, as_of: str = SPAN_END) -> DataFrame:
+    """The host arrays as of ``as_of`` turned back into one row per host and day."""
     return unpack_metric_array(host_metric_as_of(host_daily(events(spark, data_dir), SPAN_START, as_of), as_of))
 
 
@@ -709,64 +728,79 @@ def run_host_monthly_reduced_load(spark: SparkSession, data_dir: str, day: str =
 
 
 def run_host_monthly_reduced_backfill(spark: SparkSession, data_dir: str, as_of: str = SPAN_END) -> DataFrame:
+    """The month-by-host table of daily hit and visitor arrays after every day to ``as_of``."""
     return monthly_reduced_as_of(host_daily(events(spark, data_dir), SPAN_START, as_of, visitors=True), as_of)
 
 
 def run_host_monthly_reduced_dense(spark: SparkSession, data_dir: str, as_of: str = SPAN_END) -> DataFrame:
+    """The month-by-host table with one array element per calendar day, zeros on silent days."""
     return monthly_reduced_as_of(host_daily(events(spark, data_dir), SPAN_START, as_of, visitors=True), as_of,
                                  dense=True)
 
 
 def run_host_monthly_rollforward(spark: SparkSession, data_dir: str, last_day: str = SPAN_END) -> DataFrame:
+    """The month-by-host table after loading every day to ``last_day`` one by one; resumable."""
     return rollforward_monthly_reduced(spark, events(spark, data_dir), new_run_dir(spark, "host_monthly_rollforward"),
                                        last_day)
 
 
 def run_daily_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and distinct visitors per host and day."""
     return host_daily(events(spark, data_dir), visitors=True).select(
         "host", "day", F.col("hits").cast("bigint"), F.col("unique_visitors").cast("bigint"))
 
 
 def run_active_user_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, 7-day and 30-day distinct active users for every day of the span."""
     return active_user_counts(events(spark, data_dir))
 
 
 def run_user_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-day cohort active again 0 to 29 days later."""
     return user_retention(events(spark, data_dir))
 
 
 def run_browser_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users per browser and day."""
     return browser_daily_users(daily_activity(events(spark, data_dir), devices(spark, data_dir)))
 
 
 def run_user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known user: first and last active day, active days, events and browsers."""
     return user_activity_summary(events(spark, data_dir), devices(spark, data_dir))
 
 
 def run_device_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation: device ids on more than one row, and whether those rows disagree."""
     return device_key_violations(devices(spark, data_dir))
 
 
 def run_monthly_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per month, for dashboards."""
     return monthly_active_users_approx(events(spark, data_dir))
 
 
 def run_daily_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitors per host and day."""
     return daily_unique_visitors_approx(events(spark, data_dir))
 
 
 def run_top_hosts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-hit hosts of each month."""
     return top_hosts_monthly(events(spark, data_dir))
 
 
 def run_host_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host over the whole span: first and last day, active days, hits and visitors."""
     return host_activity_summary(events(spark, data_dir))
 
 
 def run_host_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and host: hits, active days, busiest day's hits and distinct visitors."""
     return host_monthly_totals(events(spark, data_dir))
 
 
 def run_web_events_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events landed by day under the declared schema, with per-day quality counts."""
     raw = read_table(spark, data_dir, "web_events", strict=False)
     return web_events_daily_quality(spark, raw, devices(spark, data_dir), new_run_dir(spark, "web_events_daily_quality"))

@@ -39,6 +39,7 @@ def user_devices_datelists(stream: DataFrame, device_rows: DataFrame) -> DataFra
 
 
 def host_day_hits(stream: DataFrame) -> DataFrame:
+    """Running hit count per host and day."""
     return (stream.filter(F.col("host").isNotNull())
             .groupBy("host", F.to_date("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("hits")))
@@ -46,6 +47,7 @@ def host_day_hits(stream: DataFrame) -> DataFrame:
 
 def start_keyed(aggregate: DataFrame, sink: KeyedUpsertSink, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
+    """Start an update-mode aggregation writing into a keyed upsert sink."""
     writer = (aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(sink.write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,6 +73,7 @@ def dedup_events(stream: DataFrame, watermark: str | None = None) -> DataFrame:
 
 def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str, watermark: str | None = None,
                 available_now: bool = True) -> StreamingQuery:
+    """Start the de-duplicated event stream, written by the exactly-once file sink."""
     writer = (dedup_events(stream, watermark).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -94,6 +97,7 @@ def run_user_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_host_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the events table through the host-day hit counts to completion; return the table."""
     run = new_run_dir(spark, "host_hits_stream")
     folder, name = _table_folder(data_dir)
     agg = host_day_hits(event_stream(spark, folder, name))
@@ -103,6 +107,7 @@ def run_host_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_web_events_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the events table through de-duplication to completion; return the events kept."""
     run = new_run_dir(spark, "web_events_dedup_stream")
     folder, name = _table_folder(data_dir)
     start_dedup(event_stream(spark, folder, name), f"{run}/events", f"{run}/checkpoint").awaitTermination()
