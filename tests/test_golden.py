@@ -285,3 +285,13 @@ def test_playlist_selection_by_name_and_registry(spark):
     assert pick() == ["p1", "p2", "p3"]
     assert pick(names=["blues"]) == ["p1", "p2"]
     assert pick(names=["blues"], registry="public") == ["p1"]
+
+
+def test_scd2_can_bridge_missing_periods(spark):
+    snaps = spark.createDataFrame([("k", "x", 1, 1), ("k", "x", 3, 3), ("k", "y", 4, 4)],
+                                  "key string, v string, s int, e int")
+    bridged = scd2_backfill(snaps, ["key"], ["v"], start="s", end="e", break_on_gap=False)
+    assert {(r["v"], r["s"], r["e"], r["streak_identifier"]) for r in bridged.collect()} == {
+        ("x", 1, 3, 1), ("y", 4, 4, 2)}
+    split = scd2_backfill(snaps, ["key"], ["v"], start="s", end="e")
+    assert {(r["v"], r["s"], r["e"]) for r in split.collect()} == {("x", 1, 1), ("x", 3, 3), ("y", 4, 4)}
