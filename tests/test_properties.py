@@ -11,7 +11,7 @@ from cumulo.plans import traffic as T
 from cumulo.sources.schemas import ACTOR_FILMS, DEVICES, WEB_EVENTS
 from tests.oracle import spark_rows
 
-SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 credit = st.tuples(
     st.sampled_from([("Ann", "a1"), ("Ann", "a2"), ("Ann ", "a1"), ("Bo", "b1")]),
