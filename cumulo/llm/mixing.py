@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulo.llm.columns import WORD_PATTERN, documents, materialize
@@ -70,6 +70,30 @@ def _thresholds(sized: DataFrame, wanted: dict) -> dict:
     return found
 
 
+def _point(id_col: str, text_col: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - POINT_BITS)
+
+
+def _plan(docs: DataFrame, weights: dict, total_share: float, max_repeats: int,
+          id_col: str, text_col: str, source_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every row's size and point, and per source how often it is taken whole and up to which point once more."""
+    size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_PATTERN)).cast("long")
+    sized = materialize(docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), _point(id_col, text_col).alias("point")))
+    sizes = {row.source: row.words for row in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    targets = source_targets(sizes, weights, total_share * sum(sizes.values()), max_repeats)
+    whole = {s: int(targets[s] // sizes[s]) if sizes[s] else 0 for s in sizes}
+    thresholds = _thresholds(sized, {s: targets[s] - whole[s] * sizes[s] for s in sizes})
+    plan = docs.sparkSession.createDataFrame(
+        [(s, sizes[s], targets[s], whole[s], thresholds.get(s, -1)) for s in sizes],
+        f"of {sized.schema['source'].dataType.simpleString()}, source_size long, target double, whole int, up_to long")
+    return sized, F.broadcast(plan)
+
+
+def _copies() -> Column:
+    return F.col("whole") + (F.col("point") <= F.col("up_to")).cast("int")
+
+
 def mix_sources(docs: DataFrame, weights: dict, total_share: float = 1.5, max_repeats: int = 2,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often the mix takes each document, so that every source comes near its target.
@@ -87,22 +111,20 @@ def mix_sources(docs: DataFrame, weights: dict, total_share: float = 1.5, max_re
     copies.  The number of sources is bounded by what ``weights`` names: their
     totals and thresholds pass through the driver and are broadcast.
     """
-    id_name = F.col(id_col).alias(id_col)
-    point = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - POINT_BITS)
-    size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_PATTERN)).cast("long")
-    sized = materialize(docs.select(id_name, F.col(source_col).alias("source"), size.alias("size"), point.alias("point")))
-
-    sizes = {row.source: row.words for row in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
-    targets = source_targets(sizes, weights, total_share * sum(sizes.values()), max_repeats)
-    whole = {s: int(targets[s] // sizes[s]) if sizes[s] else 0 for s in sizes}
-    thresholds = _thresholds(sized, {s: targets[s] - whole[s] * sizes[s] for s in sizes})
-    plan = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], targets[s], whole[s], thresholds.get(s, -1)) for s in sizes],
-        f"of {sized.schema['source'].dataType.simpleString()}, source_size long, target double, whole int, up_to long")
-    copies = F.col("whole") + (F.col("point") <= F.col("up_to")).cast("int")
-    return sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).select(
-        id_col, "source", "size", "source_size", "target", copies.alias("copies"),
-        (F.col("size") * copies).alias("taken"))
+    sized, plan = _plan(docs, weights, total_share, max_repeats, id_col, text_col, source_col)
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target", _copies().alias("copies"),
+        (F.col("size") * _copies()).alias("taken"))
+
+
+def take_mix(docs: DataFrame, weights: dict, total_share: float = 1.5, max_repeats: int = 2,
+             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it does; see ``mix_sources``."""
+    _, plan = _plan(docs, weights, total_share, max_repeats, id_col, text_col, source_col)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                       F.col(source_col).alias("source"), _point(id_col, text_col).alias("point"))
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+        "row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
 
 
 def cycled_weights(docs: DataFrame, pattern: tuple[float, ...] = (5, 2, 1), source_col: str = "source") -> dict:
