@@ -171,7 +171,7 @@ def repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id"
     speaking = judged.where("speaks").groupBy("text_key").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
     starts = touched.select("text_key", "data").join(speaking, "text_key").mapInArrow(
         single_starts, "text_key long, at long, rank long")
-    pairs = starts.groupBy("rank").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("rank")
+    pairs = starts.groupBy("rank").count().where("count > 1").select("rank")
     found = starts.join(pairs, "rank", "left_semi").groupBy("text_key").agg(F.collect_set("at").alias("starts"))
     settled = judged.where("repeated").groupBy("text_key").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
 

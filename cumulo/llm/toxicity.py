@@ -41,11 +41,12 @@ class FactorizationMachine:
 
         share = (labels.sum() + 1) / (len(labels) + 2)
         rng = np.random.default_rng(0)
-        self.bias = np.full(1, np.log(share / (1 - share)))
-        self.weights = np.zeros(len(self.terms))
-        self.factors = rng.normal(0, 0.01, (len(self.terms), FACTORS))
+        self.bias = np.full(1, np.log(share / (1 - share)), np.float32)
+        self.weights = np.zeros(len(self.terms), np.float32)
+        self.factors = rng.normal(0, 0.01, (len(self.terms), FACTORS)).astype(np.float32)
         parts = [self.bias, self.weights, self.factors]
         moments = [(np.zeros_like(part), np.zeros_like(part)) for part in parts]
+        labels = labels.astype(np.float32)
         for step in range(1, steps + 1 if len(lists) else 1):
             sums = x @ self.factors
             error = (1 / (1 + np.exp(-self._raw(x @ self.weights, sums, x @ (self.factors ** 2)))) - labels) / len(labels)
