@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A release date is YYYY, YYYY-MM or YYYY-MM-DD in ASCII digits.
-RELEASE_DATE_PATTERN = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?$"
-YEAR_PATTERN = r"^[0-9]{4}$"
+RELEASE_DATE_PATTERN = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?\z"
+YEAR_PATTERN = r"^[0-9]{4}\z"
 
 
 def release_year_text(release_date: Column) -> Column:

@@ -11,40 +11,48 @@ from cumulo.sources.store import VersionedTable
 
 def first_period_to_run(store: VersionedTable, periods: Sequence,
                         fingerprints: dict | None = None) -> int:
-    """Index of the first period that is uncommitted or whose facts changed since its commit.
+    """Index of the first period that must be computed, again or for the first time.
 
-    Every later period depends on it, so the run restarts there.
+    That is one that is uncommitted, whose facts changed since its commit, or
+    whose previous period was committed anew since: a repair that was stopped
+    half-way goes on where it stopped.  Every later period depends on it.
     """
     done = store.committed()
+    parent = None
     for i, p in enumerate(periods):
         if str(p) not in done:
             return i
-        if fingerprints is not None and store.fingerprint(p, done) != fingerprints.get(str(p)):
+        origin = store.fingerprint(p, done) or {}
+        if i and origin.get("parent") != parent:
             return i
+        if fingerprints is not None and origin.get("facts") != fingerprints.get(str(p)):
+            return i
+        parent = _attempt_name(done[str(p)])
     return len(periods)
 
 
+def _attempt_name(attempt: str | None) -> str | None:
+    return attempt.rsplit("/", 1)[1] if attempt else None
+
+
 def roll_forward(store: VersionedTable, periods: Sequence,
                  step: Callable[[object, DataFrame | None], DataFrame],
                  fingerprints: dict | None = None, max_steps: int | None = None) -> list:
-    """Run ``step(period, previous_state)`` for each period not yet committed, committing each.
+    """Run ``step(period, previous_state)`` for each period that needs it, committing each.
 
     The previous state is always read back from the newest complete attempt of
     the prior period, so an interrupted write is never an input, and the plan
-    of each step starts from Parquet rather than growing with the loop.
-    ``max_steps`` bounds the work done by this call (a scheduled slice of a
-    long backfill); calling again resumes where it stopped.
+    of each step starts from Parquet rather than growing with the loop.  Each
+    commit records the attempt it was made from.  ``max_steps`` bounds the work
+    done by this call (a scheduled slice of a long backfill); calling again
+    resumes where it stopped.  Returns the periods that are now up to date.
     """
     start = first_period_to_run(store, periods, fingerprints)
-    ran = []
-    attempt = store.committed().get(str(periods[start - 1])) if 0 < start < len(periods) else None
+    stop = len(periods) if max_steps is None else min(len(periods), start + max_steps)
+    attempt = store.committed()[str(periods[start - 1])] if 0 < start < stop else None
     prev = store.read_attempt(attempt) if attempt else None
-    for i in range(start, len(periods)):
-        if max_steps is not None and len(ran) >= max_steps:
-            break
-        p = periods[i]
-        fp = fingerprints.get(str(p)) if fingerprints is not None else None
-        attempt = store.commit(step(p, prev), p, fingerprint=fp, previous_attempt=attempt)
+    for p in periods[start:stop]:
+        origin = {"parent": _attempt_name(attempt), "facts": (fingerprints or {}).get(str(p))}
+        attempt = store.commit(step(p, prev), p, fingerprint=origin, previous_attempt=attempt)
         prev = store.read_attempt(attempt)
-        ran.append(p)
-    return ran
+    return list(periods[:stop])

@@ -219,10 +219,9 @@ def rollforward_actors(spark: SparkSession, credit_rows: DataFrame, state_dir: s
     work = new_run_dir(spark, "actors-rollup")
     rollup = _materialized_rollup(spark, credit_rows, work)
     fingerprints = year_fingerprints(credit_rows, years)
-    roll_forward(store, years, lambda y, prev: cumulate_actors(prev, rollup, y),
-                 fingerprints=fingerprints, max_steps=max_steps)
-    done = store.committed()
-    return store.read_versions([y for y in years if str(y) in done])
+    ready = roll_forward(store, years, lambda y, prev: cumulate_actors(prev, rollup, y),
+                         fingerprints=fingerprints, max_steps=max_steps)
+    return store.read_versions(ready)
 
 
 def upsert_current_actors(spark: SparkSession, credit_rows: DataFrame, state_dir: str, end_year: int,
@@ -251,9 +250,9 @@ def upsert_current_actors(spark: SparkSession, credit_rows: DataFrame, state_dir
         return merged.select(*KEYS, F.lit(year).cast("int").alias("current_year"), "films",
                              "quality_class", F.col("_touched").alias("is_active"))
 
-    roll_forward(store, years, step, fingerprints=year_fingerprints(credit_rows, years),
-                 max_steps=max_steps)
-    return store.read(max(int(v) for v in store.committed()))
+    ready = roll_forward(store, years, step, fingerprints=year_fingerprints(credit_rows, years),
+                         max_steps=max_steps)
+    return store.read(ready[-1])
 
 
 # Type-2 history ---------------------------------------------------------------
@@ -285,7 +284,7 @@ def advance_history(history: DataFrame | None, current: DataFrame, year: int,
 def history_increment(spark: SparkSession, rollup: DataFrame, state_dir: str, year: int,
                       with_branch: bool = False) -> DataFrame:
     """Read history ``year - 1`` from the store, write history ``year`` (replacing only it)."""
-    store = VersionedTable(spark, f"{state_dir}/actors_history", ACTORS_HISTORY)
+    store = VersionedTable(spark, f"{state_dir}/actors_history", ACTORS_HISTORY, bucket_keys=KEYS)
     attempt = store.attempt_of(year - 1) if year > FIRST_YEAR else None
     prev = store.read_attempt(attempt) if attempt else None
     out = advance_history(prev, states_of_year(rollup, year), year, with_branch=with_branch)
@@ -310,9 +309,9 @@ def rollforward_history(spark: SparkSession, credit_rows: DataFrame, state_dir:
         current = all_states.filter(F.col("current_year") == year).select(*KEYS, *TRACKED)
         return advance_history(prev, current, year)
 
-    roll_forward(store, years, step, fingerprints=year_fingerprints(credit_rows, years),
-                 max_steps=max_steps)
-    return store.read(max(int(v) for v in store.committed()))
+    ready = roll_forward(store, years, step, fingerprints=year_fingerprints(credit_rows, years),
+                         max_steps=max_steps)
+    return store.read(ready[-1])
 
 
 # Reports over snapshots ---------------------------------------------------------
@@ -451,7 +450,7 @@ def run_actors_history_backfill(spark: SparkSession, data_dir: str, as_of: int =
 def _history_with_prior(spark: SparkSession, data_dir: str, year: int, with_branch: bool) -> DataFrame:
     run = new_run_dir(spark, "actors_history_increment")
     rollup = yearly_rollup(credits(spark, data_dir))
-    store = VersionedTable(spark, f"{run}/actors_history", ACTORS_HISTORY)
+    store = VersionedTable(spark, f"{run}/actors_history", ACTORS_HISTORY, bucket_keys=KEYS)
     if year > FIRST_YEAR:
         store.commit(actors_history(rollup, year - 1).select(*HISTORY_COLUMNS), year - 1)
     return history_increment(spark, rollup, run, year, with_branch=with_branch)

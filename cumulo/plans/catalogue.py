@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from cumulo.functions.arrays import sum_array
 from cumulo.functions.dates import release_date_well_formed, release_year, release_year_text
 from cumulo.session import new_run_dir
-from cumulo.sources.schemas import ALBUMS
+from cumulo.sources.schemas import ALBUMS, PLAYLIST_ITEMS
 from cumulo.sources.store import VersionedTable
-from cumulo.sources.tables import read_table
+from cumulo.sources.tables import conform, read_table, table_path
 
 FULL_LENGTH = "album"
 DEFAULT_MARKET = "US"
@@ -80,11 +80,31 @@ def primary_artists(items: DataFrame, playlist_uris: DataFrame | None = None) ->
 def playlist_summary(items: DataFrame) -> DataFrame:
     """Per landed playlist: positions, missing tracks, distinct primary artists, total track time."""
     pos = playlist_positions(items)
-    return pos.groupBy("playlist_uri").agg(
+    counts = pos.groupBy("playlist_uri").agg(
         F.countDistinct("position").cast("bigint").alias("items"),
         F.count(F.when(F.col("_no_track"), 1)).cast("bigint").alias("null_tracks"),
         F.countDistinct(F.when(~F.col("_no_track"), F.col("artist_uri"))).cast("bigint").alias("primary_artists"),
         F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("bigint").alias("total_duration_ms"))
+    # A playlist whose pages are all empty has no positions, but a row.
+    return items.select("playlist_uri").distinct().join(counts, "playlist_uri", "left").na.fill(0)
+
+
+def page_conflicts(items: DataFrame) -> DataFrame:
+    """Playlist pages landed with differing content, with the fetch times of all their copies.
+
+    ``latest_contents`` above 1 means that even the latest fetches disagree.
+    Copies are first reduced to one row per content and time.
+    """
+    page = ["playlist_uri", "page_offset"]
+    whole = items.select(*page, "fetched_at", F.struct("items").alias("content"))
+    once = whole.groupBy(*page, "content", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
+    times = F.collect_list("fetched_at")
+    pages = once.groupBy(*page).agg(
+        F.sum("n").alias("copies"), F.countDistinct("content").alias("contents"), times.alias("_distinct"),
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat("fetched_at", F.col("n").cast("int"))))).alias("fetch_times"))
+    latest = F.filter("_distinct", lambda t: t == F.array_max("_distinct"))
+    return pages.filter(F.col("contents") > 1).select(
+        *page, "copies", "contents", "fetch_times", F.size(latest).cast("bigint").alias("latest_contents"))
 
 
 # Artist album listings ------------------------------------------------------------------
@@ -175,6 +195,15 @@ def album_lengths(items: DataFrame, playlists: DataFrame, listings: DataFrame, a
         "album_name", "artist")
 
 
+def albums_to_fetch(items: DataFrame, playlists: DataFrame, listings: DataFrame, albums: DataFrame,
+                    market: str = DEFAULT_MARKET, n: int = LISTING_LIMIT) -> DataFrame:
+    """Albums that the extract needs but that never landed, with the number of artists that need them."""
+    artists = primary_artists(items, select_playlists(playlists)).select("artist_uri").distinct()
+    needed = artists.join(kept_listing_items(listings, market, n), "artist_uri").filter(F.col("album_uri").isNotNull())
+    missing = needed.join(albums.select(F.col("uri").alias("album_uri")), "album_uri", "left_anti")
+    return missing.groupBy("album_uri").agg(F.countDistinct("artist_uri").alias("artists"))
+
+
 def length_by_year(albums_with_length: DataFrame, year_text: str = "year_released") -> DataFrame:
     """Album count and mean length per release year, with the least-squares slope over all albums.
 
@@ -276,9 +305,10 @@ def land_json(spark: SparkSession, json_path: str, schema: T.StructType, out_dir
 CSV_HEADER = ["Year Released", "Album Length", "Album Name", "Artist"]
 
 # Options that make Spark's CSV writer produce what Python's default csv dialect does:
-# quotes doubled inside quoted fields, CRLF line ends, no trimming, empty strings bare.
+# quotes doubled inside quoted fields, CRLF line ends, no trimming.  An empty string is written
+# as "" and NULL as nothing, so that both read back as they were.
 CSV_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "lineSep": "\r\n", "emptyValue": "",
+    "header": "true", "quote": '"', "escape": '"', "lineSep": "\r\n",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quoteAll": "false",
 }
 
@@ -299,7 +329,10 @@ def read_album_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an album export written by :func:`write_album_csv` back under its declared columns."""
     schema = (f"`{CSV_HEADER[0]}` string, `{CSV_HEADER[1]}` bigint, `{CSV_HEADER[2]}` string, "
               f"`{CSV_HEADER[3]}` string")
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    # Names may hold line ends, so a record can span lines; the parser then finds the line ends itself.
+    # NULL is told from "" only if it has a value of its own while parsing.
+    options = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
+    return spark.read.options(**options, multiLine="true", nullValue="\0").schema(schema).csv(path)
 
 
 # Entry points over a folder of input tables -------------------------------------------------------
@@ -346,6 +379,19 @@ def run_playlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return playlist_summary(read_table(spark, data_dir, "playlist_items"))
 
 
+def run_playlist_pages_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose copies disagree, over the first landing and the repeated one."""
+    pages = [conform(spark.read.parquet(table_path(data_dir, name)), PLAYLIST_ITEMS)
+             for name in ("playlist_items", "playlist_items_refetched")]
+    return page_conflicts(pages[0].unionByName(pages[1]))
+
+
+def run_album_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Albums that the playlists' extract needs but whose details never landed."""
+    return albums_to_fetch(*(read_table(spark, data_dir, name)
+                             for name in ("playlist_items", "playlists", "artist_albums", "albums")))
+
+
 def run_artist_album_listing_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist album listings flattened to one row per listing position."""
     return artist_album_listing_flat(read_table(spark, data_dir, "artist_albums"))

@@ -142,3 +142,20 @@ SELECT * FROM r WHERE reason IS NOT NULL"""
 
 ALBUMS_LANDED_SQL = """
 SELECT uri, name, album_type, release_date, label, popularity, artists, tracks FROM albums"""
+
+PLAYLIST_PAGES_CONFLICTS_SQL = """
+WITH p AS (
+    SELECT playlist_uri, page_offset, fetched_at, CAST(to_json({'i': items}) AS VARCHAR) AS content FROM playlist_items
+    UNION ALL
+    SELECT playlist_uri, page_offset, fetched_at, CAST(to_json({'i': items}) AS VARCHAR) FROM playlist_items_refetched),
+m AS (SELECT *, max(fetched_at) OVER (PARTITION BY playlist_uri, page_offset) AS latest FROM p)
+SELECT playlist_uri, page_offset, count(*) AS copies, count(DISTINCT content) AS contents,
+       list(fetched_at ORDER BY fetched_at) AS fetch_times,
+       count(DISTINCT content) FILTER (fetched_at = latest) AS latest_contents
+FROM m GROUP BY 1, 2 HAVING count(DISTINCT content) > 1"""
+
+ALBUM_FETCH_LIST_SQL = f"""
+WITH {_lengths(False)}
+SELECT album_uri, count(DISTINCT artist_uri) AS artists
+FROM kept WHERE artist_uri IN (SELECT artist_uri FROM primary_artists) AND album_uri NOT IN (SELECT uri FROM albums)
+GROUP BY album_uri"""

@@ -167,10 +167,9 @@ def rollforward_user_devices(spark: SparkSession, event_rows: DataFrame, device_
     work.commit(daily_activity(event_rows, device_rows, first_day, last_day), "all", partition_by=["date_active"])
     activity = work.read("all")
     fps = day_fingerprints(activity, "date_active", USER_KEYS, days)
-    roll_forward(store, days, lambda d, prev: cumulate_datelist(prev, activity, d),
-                 fingerprints=fps, max_steps=max_steps)
-    done = store.committed()
-    return store.read_versions([d for d in days if str(d) in done])
+    ready = roll_forward(store, days, lambda d, prev: cumulate_datelist(prev, activity, d),
+                         fingerprints=fps, max_steps=max_steps)
+    return store.read_versions(ready)
 
 
 # Activity masks -----------------------------------------------------------------------
@@ -309,10 +308,9 @@ def rollforward_host_metrics(spark: SparkSession, event_rows: DataFrame, state_d
     work.commit(host_daily(event_rows, first_day, last_day), "all", partition_by=["day"])
     daily = work.read("all")
     fps = day_fingerprints(daily, "day", ["host", "hits"], days)
-    roll_forward(store, days, lambda d, prev: cumulate_metric_array(prev, daily, d), fingerprints=fps,
-                 max_steps=max_steps)
-    done = store.committed()
-    return store.read_versions([d for d in days if str(d) in done])
+    ready = roll_forward(store, days, lambda d, prev: cumulate_metric_array(prev, daily, d), fingerprints=fps,
+                         max_steps=max_steps)
+    return store.read_versions(ready)
 
 
 # Month-by-host reduced table ---------------------------------------------------------------
@@ -397,7 +395,7 @@ class MonthlyReducedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = VersionedTable(spark, root, HOST_ACTIVITY_REDUCED)
+        self.store = VersionedTable(spark, root, HOST_ACTIVITY_REDUCED, bucket_keys=["month_start", "host"])
 
     def month_rows_after(self, day) -> DataFrame | None:
         """The month's rows after ``day``; None when ``day`` was not loaded."""
@@ -445,10 +443,8 @@ def rollforward_monthly_reduced(spark: SparkSession, event_rows: DataFrame, stat
         same_month = prev is not None and d.day > 1
         return load_month_of_day(prev if same_month else None, daily_hv, d, check_keys=False)
 
-    roll_forward(table.store, days, step, fingerprints=fps, max_steps=max_steps)
-    done = table.store.committed()
-    loaded = [d for d in days if str(d) in done]
-    return table.as_of(loaded[-1])
+    ready = roll_forward(table.store, days, step, fingerprints=fps, max_steps=max_steps)
+    return table.as_of(ready[-1])
 
 
 # Reports ---------------------------------------------------------------------------------
@@ -501,6 +497,33 @@ def user_retention(event_rows: DataFrame, first_day: str = SPAN_START, last_day:
                       active.alias("active_users"), (active / F.col("cohort_size")).cast("double").alias("retention"))
 
 
+def user_growth(event_rows: DataFrame, first_day: str = SPAN_START, last_day: str = SPAN_END) -> DataFrame:
+    """Per day of the span, how many of the users seen so far are new, retained, resurrected, churned or stale.
+
+    Each active day of a user says how the user came to it and, if the next
+    day is not active, marks that day as churned.  Who is left of all users
+    so far is stale, so idle days need no rows of their own.
+    """
+    w = Window.partitionBy("user_id").orderBy("day")
+    before, after = F.lag("day").over(w), F.lead("day").over(w)
+    next_day = F.date_add("day", 1)
+    came = (F.when(before.isNull(), "new_users").when(F.date_add(before, 1) == F.col("day"), "retained")
+            .otherwise("resurrected"))
+    leaves = F.when(after.isNull() | (after > next_day), "churned")
+    active = user_days(event_rows, first_day, last_day).select("day", came.alias("came"), leaves.alias("leaves"))
+    marks = active.select(F.inline(F.array(
+        F.struct(F.col("day").alias("day"), F.col("came").alias("kind")),
+        F.struct(next_day.alias("day"), F.col("leaves").alias("kind")))))
+    kinds = ["new_users", "retained", "resurrected", "churned"]
+    counts = marks.groupBy("day").pivot("kind", kinds).agg(F.count(F.lit(1)))
+    span = event_rows.sparkSession.range(1).select(F.explode(F.sequence(
+        F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("day"))
+    per_day = span.join(counts, "day", "left").na.fill(0, kinds)
+    # One row per day of the span.
+    so_far = F.sum("new_users").over(Window.orderBy("day"))
+    return per_day.select("day", *kinds, (so_far - sum(F.col(kind) for kind in kinds)).alias("stale"))
+
+
 def browser_daily_users(activity: DataFrame) -> DataFrame:
     """Distinct active users per browser and day."""
     return activity.groupBy("browser_type", F.col("date_active").alias("day")).agg(
@@ -804,3 +827,8 @@ def run_web_events_daily_quality(spark: SparkSession, data_dir: str) -> DataFram
     """Events landed by day under the declared schema, with per-day quality counts."""
     raw = read_table(spark, data_dir, "web_events", strict=False)
     return web_events_daily_quality(spark, raw, devices(spark, data_dir), new_run_dir(spark, "web_events_daily_quality"))
+
+
+def run_user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily growth accounting of users over the span."""
+    return user_growth(read_table(spark, data_dir, "web_events"))

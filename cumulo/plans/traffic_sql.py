@@ -240,3 +240,18 @@ SELECT date_trunc('month', event_time)::DATE AS month_start, count(DISTINCT user
 FROM web_events GROUP BY 1"""
 
 DAILY_UNIQUE_VISITORS_EXACT_SQL = f"WITH {_HITS} SELECT host, day, visitors::DOUBLE AS approx_visitors FROM hits"
+
+USER_GROWTH_ACCOUNTING_SQL = f"""
+WITH {_USER_DAYS},
+days AS (SELECT {_days("DATE '2023-01-01'", "DATE '2023-03-31'")} AS day),
+firsts AS (SELECT user_id, min(day) AS first_day FROM ud GROUP BY user_id),
+seen AS (
+    SELECT d.day, f.first_day, EXISTS (SELECT 1 FROM ud WHERE ud.user_id = f.user_id AND ud.day = d.day) AS today,
+           EXISTS (SELECT 1 FROM ud WHERE ud.user_id = f.user_id AND ud.day = d.day - 1) AS yesterday
+    FROM days d JOIN firsts f ON f.first_day <= d.day)
+SELECT d.day, count(*) FILTER (first_day = d.day) AS new_users,
+       count(*) FILTER (today AND yesterday) AS retained,
+       count(*) FILTER (today AND NOT yesterday AND first_day < d.day) AS resurrected,
+       count(*) FILTER (yesterday AND NOT today) AS churned,
+       count(*) FILTER (NOT today AND NOT yesterday AND first_day < d.day) AS stale
+FROM days d LEFT JOIN seen s ON s.day = d.day GROUP BY d.day"""

@@ -16,12 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """Total bytes under ``path``."""
-    fs, hpath = _fs(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern, as fully qualified strings."""
     fs, hpath = _fs(spark, pattern)

@@ -8,13 +8,11 @@ stopped write is never read.  An optional fingerprint of the inputs is stored
 beside the data before the write starts, so a resumed run can tell whether the
 facts behind a committed version have changed since.
 
-A table may be *bucketed* by its key: an attempt is then written as ``n``
-hash buckets of the key (the attempt folder records ``n``), and reading it
-gives Spark a bucketed scan.  A keyed merge of such a state with a period's
-delta shuffles only the delta and writes the result back one file per bucket,
-so the stored state never crosses the network.  Bucketing costs a little per
-write, so a chain switches to it once the previous version reaches
-``bucket_min_bytes`` (and stays bucketed); small states are written plainly.
+A table with ``bucket_keys`` is *bucketed*: an attempt is written as ``n`` hash
+buckets of the key (the attempt folder records ``n``), and reading it gives
+Spark a bucketed scan.  A keyed merge of such a state with a period's delta
+shuffles only the delta and writes the result back one file per bucket, so the
+stored state never crosses the network.  A chain keeps its number of buckets.
 """
 
 from __future__ import annotations
@@ -33,18 +31,13 @@ _SUCCESS = "_SUCCESS"
 _INPUT = "_INPUT"
 # Suffix of a bucketed attempt folder, with its bucket count; attempt ids are hex, so never match it.
 _BUCKETED = re.compile(r"-buckets(\d+)$")
-# State size from which a keyed chain is written bucketed; a session can change it
-# with the setting named below.
-BUCKET_MIN_BYTES = 256 * 1024 * 1024
-BUCKET_MIN_BYTES_CONF = "spark.cumulo.state.bucketMinBytes"
 
 
 class VersionedTable:
     """One state table: ``root/v=<version>/attempt=<stamp>/part-*.parquet``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None,
-                 bucket_keys: list[str] | None = None, buckets: int | None = None,
-                 bucket_min_bytes: int | None = None):
+                 bucket_keys: list[str] | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -52,32 +45,23 @@ class VersionedTable:
         if self.bucket_keys and schema is None:
             raise ValueError("a bucketed table needs a declared schema")
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        if bucket_min_bytes is None:
-            bucket_min_bytes = int(spark.conf.get(BUCKET_MIN_BYTES_CONF, str(BUCKET_MIN_BYTES)))
-        self.bucket_min_bytes = bucket_min_bytes
 
     def _version_dir(self, version) -> str:
         return f"{self.root}/v={version}"
 
-    def wants_buckets(self, previous_attempt: str | None) -> bool:
-        """Bucket the next write when the previous state is bucketed or at least ``bucket_min_bytes``."""
-        if not self.bucket_keys or previous_attempt is None:
-            return False
-        if _BUCKETED.search(previous_attempt):
-            return True
-        return fs.size(self.spark, previous_attempt) >= self.bucket_min_bytes
-
     def commit(self, df: DataFrame, version, fingerprint: dict | None = None,
                partition_by: list[str] | None = None, previous_attempt: str | None = None) -> str:
         """Write ``df`` as a new complete attempt of ``version``; return its folder.
 
-        ``previous_attempt`` (the state ``df`` was merged from) decides whether a
-        keyed chain is written bucketed.
+        A bucketed table takes its number of buckets from ``previous_attempt``,
+        the state that ``df`` was merged from.
         """
         attempt = (f"{self._version_dir(version)}/attempt={time.time_ns():020d}-"
                    f"{uuid.uuid4().hex[:8]}")
-        if self.wants_buckets(previous_attempt):
-            return self._commit_bucketed(df, f"{attempt}-buckets{self.buckets}", fingerprint)
+        if self.bucket_keys:
+            known = _BUCKETED.search(previous_attempt or "")
+            buckets = int(known.group(1)) if known else self.buckets
+            return self._commit_bucketed(df, f"{attempt}-buckets{buckets}", buckets, fingerprint)
         if fingerprint is not None:
             fs.write_text(self.spark, f"{attempt}/{_INPUT}", json.dumps(fingerprint, sort_keys=True))
         writer = df.write.mode("append")
@@ -86,11 +70,11 @@ class VersionedTable:
         writer.parquet(attempt)
         return attempt
 
-    def _commit_bucketed(self, df: DataFrame, attempt: str, fingerprint: dict | None) -> str:
+    def _commit_bucketed(self, df: DataFrame, attempt: str, buckets: int, fingerprint: dict | None) -> str:
         # The write goes through a catalog entry (Spark writes buckets only for tables); the
         # entry is dropped right after, which leaves the files of this external table in place.
         name = f"cumulo_w_{uuid.uuid4().hex}"
-        (df.write.format("parquet").mode("errorifexists").bucketBy(self.buckets, *self.bucket_keys)
+        (df.write.format("parquet").mode("errorifexists").bucketBy(buckets, *self.bucket_keys)
          .sortBy(*self.bucket_keys).option("path", attempt).saveAsTable(name))
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         if fingerprint is not None:

@@ -2,8 +2,9 @@
 
 Each micro-batch of an update-mode aggregation carries the full current value
 of every key it changed.  The sink commits those rows as version ``batch_id``
-of a versioned table; a batch replayed after a failure finds its version
-already committed and is skipped, so nothing is lost or applied twice.  The
+of a versioned table.  A batch replayed after a failure runs again, which also
+restores the aggregation's own state, and its rows replace those of the first
+attempt, so nothing is lost or applied twice.  The
 table's current content is, per key, the row of the newest batch.
 """
 
@@ -26,10 +27,7 @@ class KeyedUpsertSink:
         self.store = VersionedTable(spark, root, stored)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        if self.store.is_committed(version):
-            return
-        self.store.commit(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), version)
+        self.store.commit(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), f"{batch_id:012d}")
 
     def current(self) -> DataFrame:
         """Per key, the value written by the newest committed batch."""

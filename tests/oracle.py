@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["actor_films", "web_events", "devices", "playlists", "playlist_items", "artist_albums", "albums"]
+TABLES = ["actor_films", "web_events", "devices", "playlists", "playlist_items",
+          "playlist_items_refetched", "artist_albums", "albums"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -22,6 +22,8 @@ CASES = [
     (C.run_artist_album_length_summary, S.ARTIST_ALBUM_LENGTH_SUMMARY_SQL),
     (C.run_album_release_date_violations, S.ALBUM_RELEASE_DATE_VIOLATIONS_SQL),
     (C.run_album_lengths_csv, S.ALBUM_LENGTHS_CSV_SQL),
+    (C.run_playlist_pages_conflicts, S.PLAYLIST_PAGES_CONFLICTS_SQL),
+    (C.run_album_fetch_list, S.ALBUM_FETCH_LIST_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -57,3 +59,23 @@ def test_percentiles_within_one_percent_of_rank(spark, sf_dir, odd_dir, which):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(lens) if v == value]
             assert ranks and min(abs(k - target) for k in ranks) <= tol, (y, q, value, target)
+
+
+def test_csv_keeps_line_ends_quotes_and_empty_names(spark, tmp_path):
+    # Made-up names that a spreadsheet dialect must protect.
+    rows = [("1999", 1, 'two\nlines, "quoted"', "a"), ("2000", 2, "", None), ("2001", 3, None, " b ")]
+    lengths = spark.createDataFrame(rows, "year_released string, album_length_ms long, album_name string, artist string")
+    C.write_album_csv(lengths, f"{tmp_path}/albums.csv")
+    assert sorted(map(tuple, C.read_album_csv(spark, f"{tmp_path}/albums.csv").collect())) == rows
+
+
+def test_playlist_of_empty_pages_has_a_row(spark):
+    from cumulo.sources.schemas import PLAYLIST_ITEMS
+
+    items = spark.createDataFrame([("p", 0, None, []), ("q", 0, None, None)], PLAYLIST_ITEMS)
+    assert sorted(map(tuple, C.playlist_summary(items).collect())) == [("p", 0, 0, 0, 0), ("q", 0, 0, 0, 0)]
+
+
+def test_release_date_with_a_line_end_is_malformed(spark):
+    dates = spark.createDataFrame([("a", "2001\n"), ("b", "2001")], "uri string, release_date string")
+    assert [r.uri for r in C.release_date_violations(dates).collect()] == ["a"]

@@ -24,7 +24,7 @@ def test_late_rows_rebuild_from_the_day_they_touch(spark, tmp_state):
     devices = spark.createDataFrame([(1, "Chrome", "os", "Other"), (2, "Firefox", "os", "Other")], DEVICES)
     early = _events(spark, with_late_row=False)
     T.rollforward_user_devices(spark, early, devices, tmp_state, "2023-01-04")
-    store = VersionedTable(spark, f"{tmp_state}/user_devices", T.USER_DEVICES)
+    store = VersionedTable(spark, f"{tmp_state}/user_devices", T.USER_DEVICES, bucket_keys=T.USER_KEYS)
     first = store.committed()
     full = _events(spark, with_late_row=True)
     act = T.daily_activity(full, devices)
@@ -39,6 +39,26 @@ def test_late_rows_rebuild_from_the_day_they_touch(spark, tmp_state):
     assert store.committed() == after and spark_rows(again) == spark_rows(out)
 
 
+def test_stopped_repair_goes_on(spark, tmp_state):
+    """A late row, a stop after one repaired day, and a resumed run give what the one-job build gives."""
+    devices = spark.createDataFrame([(1, "Chrome", "os", "Other"), (2, "Firefox", "os", "Other")], DEVICES)
+    early, full = _events(spark, with_late_row=False), _events(spark, with_late_row=True)
+    run = lambda events, **more: T.rollforward_user_devices(spark, events, devices, tmp_state, "2023-01-04", **more)
+    run(early)
+    assert run(full, max_steps=1).agg(F.max("date")).first()[0] == dt.date(2023, 1, 2)
+    assert spark_rows(run(full)) == spark_rows(T.datelist_backfill(T.daily_activity(full, devices), "2023-01-04"))
+
+
+def test_earlier_year_is_returned_as_it_was(spark, sf_dir, tmp_state):
+    from cumulo.plans import actors as A
+
+    credits = A.credits(spark, sf_dir).filter(F.col("year") <= 1972)
+    for roll in (A.rollforward_history, A.upsert_current_actors):
+        first = spark_rows(roll(spark, credits, tmp_state, 1971))
+        roll(spark, credits, tmp_state, 1972)
+        assert spark_rows(roll(spark, credits, tmp_state, 1971)) == first
+
+
 def test_interrupted_write_is_never_read(spark, tmp_state):
     store = VersionedTable(spark, f"{tmp_state}/t")
     store.commit(spark.createDataFrame([(1,)], "x int"), 1)
@@ -77,10 +97,10 @@ def test_bucketed_state_chain_gives_the_same_snapshots(spark, sf_dir, tmp_state)
     credits = A.credits(spark, sf_dir).filter(F.col("year") <= 1980)
     rollup = A.yearly_rollup(credits)
     years = list(range(1970, 1981))
-    store = VersionedTable(spark, f"{tmp_state}/actors", ACTORS, bucket_keys=A.KEYS, bucket_min_bytes=0)
+    store = VersionedTable(spark, f"{tmp_state}/actors", ACTORS, bucket_keys=A.KEYS)
     roll_forward(store, years, lambda y, prev: A.cumulate_actors(prev, rollup, y))
     attempts = store.committed()
-    assert not attempts["1970"].endswith("-buckets8") and all(attempts[str(y)].endswith("-buckets8") for y in years[1:])
+    assert all(attempts[str(y)].endswith("-buckets8") for y in years)
     step = A.cumulate_actors(store.read(1979), rollup, 1980)
     plan = spark._jvm.PythonSQLUtils.explainString(step._jdf.queryExecution(), "simple")
     state_scan = [ln for ln in plan.splitlines() if "Bucketed: true" in ln]

@@ -25,6 +25,7 @@ CASES = [
     (T.run_active_user_counts_daily, S.ACTIVE_USER_COUNTS_DAILY_SQL),
     (T.run_user_retention_by_cohort, S.USER_RETENTION_BY_COHORT_SQL),
     (T.run_browser_daily_users, S.BROWSER_DAILY_USERS_SQL),
+    (T.run_user_growth_accounting, S.USER_GROWTH_ACCOUNTING_SQL),
     (T.run_user_activity_summary, S.USER_ACTIVITY_SUMMARY_SQL),
     (T.run_device_key_violations, S.DEVICE_KEY_VIOLATIONS_SQL),
     (T.run_top_hosts_monthly, S.TOP_HOSTS_MONTHLY_SQL),
