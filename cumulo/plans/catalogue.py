@@ -180,14 +180,18 @@ def album_tracks_flat(albums: DataFrame) -> DataFrame:
 
 
 def album_lengths(items: DataFrame, playlists: DataFrame, listings: DataFrame, albums: DataFrame,
-                  market: str = DEFAULT_MARKET, n: int = LISTING_LIMIT, as_written: bool = False) -> DataFrame:
+                  market: str = DEFAULT_MARKET, n: int = LISTING_LIMIT, as_written: bool = False,
+                  playlist: str | None = None, registry: str | None = None) -> DataFrame:
     """One row per registered playlist, primary artist and kept album, with year and length.
 
+    ``playlist`` and ``registry`` keep only the playlists of that name and registry.
+
     Artists are reduced to distinct ``(playlist, artist)`` pairs before the
     joins, listings are trimmed in place, and album details are projected to
     six columns before meeting the (much smaller) artist side.
     """
-    artists = primary_artists(items, select_playlists(playlists)).select("playlist_uri", "artist_uri")
+    chosen = select_playlists(playlists, None if playlist is None else [playlist], registry)
+    artists = primary_artists(items, chosen).select("playlist_uri", "artist_uri")
     kept = kept_listing_items(listings, market, n, as_written)
     details = album_details(albums).drop("album_type", "release_date")
     return artists.join(kept, "artist_uri").join(details, "album_uri").select(
@@ -281,24 +285,44 @@ def release_date_violations(albums: DataFrame) -> DataFrame:
 _CORRUPT = "_corrupt_record"
 
 
+def _has_declared_form(value: Column, declared: T.DataType) -> Column:
+    """Whether a JSON value is text, a list or an object wherever the declared type says so; null fits anywhere."""
+    kind = F.schema_of_variant(value)
+    none = value.isNull() | (kind == "VOID")
+    if isinstance(declared, T.StructType):
+        fits = kind.startswith("OBJECT")
+        for field in declared.fields:
+            fits &= _has_declared_form(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType)
+        return none | fits
+    if isinstance(declared, T.ArrayType):
+        items = F.try_variant_get(value, "$", "array<variant>")
+        return none | (kind.startswith("ARRAY") & F.forall(items, lambda x: _has_declared_form(x, declared.elementType)))
+    return none | (kind == "STRING") if isinstance(declared, T.StringType) else F.lit(True)
+
+
 def land_json(spark: SparkSession, json_path: str, schema: T.StructType, out_dir: str) -> DataFrame:
-    """Read JSON records under a declared schema (never inferred) into a landed table.
+    """Read JSON lines under a declared schema (never inferred) into a landed table.
 
     A record that does not parse, or whose values do not fit the declared
     types at any depth, goes whole to a quarantine table; only the others are
     landed.  Both outputs are written, and the landed table is read back.
     """
     declared = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    raw = (spark.read.schema(declared).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", _CORRUPT).json(json_path))
+    lines = spark.read.text(json_path).filter(F.trim("value") != "")
+    parsed = F.from_json("value", declared, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    # The parser turns any value into text where text is declared, so its form is checked on the JSON itself.
+    formed = F.try_parse_json("value")
+    raw = lines.select("value", parsed.alias("row"), (
+        formed.isNotNull() & _has_declared_form(formed, schema)).alias("formed"))
+    fits = F.col("formed") & F.col("row").isNotNull() & F.col(f"row.{_CORRUPT}").isNull()
     quarantine = VersionedTable(spark, f"{out_dir}/quarantine")
-    # Every declared field is carried along, partial values included: the reader checks
-    # only the columns a query uses, so pruning them would let a bad nested value through.
-    quarantine.commit(raw.filter(F.col(_CORRUPT).isNotNull()).select(
-        F.col(_CORRUPT).alias("record"), F.lit("does not parse or fit the declared schema").alias("reason"),
-        F.struct(*schema.fieldNames()).alias("partial")), "all")
+    # The parsed row is carried along whole: the parser checks only the fields a query uses,
+    # so pruning them would let a bad nested value through.
+    quarantine.commit(raw.filter(~fits).select(
+        F.col("value").alias("record"), F.lit("does not parse or fit the declared schema").alias("reason"),
+        F.struct(*[F.col(f"row.{name}") for name in schema.fieldNames()]).alias("partial")), "all")
     store = VersionedTable(spark, f"{out_dir}/landed", schema)
-    store.commit(raw.filter(F.col(_CORRUPT).isNull()).select(*schema.fieldNames()), "all")
+    store.commit(raw.filter(fits).select(*[F.col(f"row.{name}") for name in schema.fieldNames()]), "all")
     return store.read("all")
 
 
@@ -337,10 +361,10 @@ def read_album_csv(spark: SparkSession, path: str) -> DataFrame:
 
 # Entry points over a folder of input tables -------------------------------------------------------
 
-def _lengths(spark: SparkSession, data_dir: str, as_written: bool = False) -> DataFrame:
+def _lengths(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
     return album_lengths(read_table(spark, data_dir, "playlist_items"), read_table(spark, data_dir, "playlists"),
                          read_table(spark, data_dir, "artist_albums"), read_table(spark, data_dir, "albums"),
-                         as_written=as_written)
+                         **choices)
 
 
 def run_playlist_primary_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,9 +373,10 @@ def run_playlist_primary_artists(spark: SparkSession, data_dir: str) -> DataFram
     return primary_artists(items, select_playlists(read_table(spark, data_dir, "playlists")))
 
 
-def run_album_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_album_lengths(spark: SparkSession, data_dir: str, playlist: str | None = None,
+                      registry: str | None = None) -> DataFrame:
     """Registered playlists' primary artists' US-available albums with year and length."""
-    return _lengths(spark, data_dir)
+    return _lengths(spark, data_dir, playlist=playlist, registry=registry)
 
 
 def run_album_lengths_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,10 +449,14 @@ def run_album_release_date_violations(spark: SparkSession, data_dir: str) -> Dat
     return store.read("all")
 
 
-def run_album_lengths_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The album export written as CSV and read back, the file a downstream warehouse loads."""
-    path = f"{new_run_dir(spark, 'album_lengths_csv')}/album_lengths.csv"
-    write_album_csv(_lengths(spark, data_dir), path)
+def run_album_lengths_csv(spark: SparkSession, data_dir: str, path: str | None = None, playlist: str | None = None,
+                          registry: str | None = None) -> DataFrame:
+    """The album export written as CSV and read back, the file a downstream warehouse loads.
+
+    It goes to ``path``, a new folder at any URI that Spark can write to, or to a folder of this run.
+    """
+    path = path or f"{new_run_dir(spark, 'album_lengths_csv')}/album_lengths.csv"
+    write_album_csv(_lengths(spark, data_dir, playlist=playlist, registry=registry), path)
     return read_album_csv(spark, path)
 
 

@@ -612,27 +612,34 @@ def host_monthly_totals(event_rows: DataFrame) -> DataFrame:
         "month_start", "host", "hits", "active_days", "peak_day_hits", "visitors")
 
 
+def event_digest() -> Column:
+    """A 32-byte digest of a whole web event, the same only for rows equal in every column, NULLs included."""
+    # JSON leaves NULL fields out, which tells them from empty text; as text a time keeps its microseconds.
+    fields = [F.col(c).cast("string").alias(c) for c in WEB_EVENTS.fieldNames()]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
 def web_events_daily_quality(spark: SparkSession, raw_events: DataFrame, device_rows: DataFrame,
                              out_dir: str) -> DataFrame:
     """Land events under the declared schema by event day and write per-day quality counts.
 
-    Repeats are counted by grouping identical rows once, which also gives the
-    multiplicities the other counts sum over; device lookups run on those
-    grouped rows.
+    Repeats are found by a digest of the row, so no URL is shuffled.  Devices
+    are looked up once per day and device, where all events without one are a single row a day.
     """
-    landed = conform(raw_events, WEB_EVENTS)
+    landed = conform(raw_events, WEB_EVENTS).withColumn("day", F.to_date("event_time"))
     store = VersionedTable(spark, f"{out_dir}/web_events")
-    store.commit(landed.withColumn("day", F.to_date("event_time")), "landed", partition_by=["day"])
-    cols = WEB_EVENTS.fieldNames()
-    grouped = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    known = device_rows.select("device_id").distinct().withColumn("_known", F.lit(True))
-    flagged = grouped.join(known, "device_id", "left")
-    n = F.col("n")
-    quality = flagged.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.sum(n).cast("bigint").alias("events"), (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        F.sum(F.when(F.col("user_id").isNull(), n).otherwise(0)).cast("bigint").alias("anonymous"),
-        F.sum(F.when(F.col("host").isNull(), n).otherwise(0)).cast("bigint").alias("no_host"),
-        F.sum(F.when(F.col("_known").isNull(), n).otherwise(0)).cast("bigint").alias("unknown_device"))
+    store.commit(landed, "landed", partition_by=["day"])
+    nothing = F.lit(0).cast("bigint")
+    counts = landed.withColumn("digest", event_digest()).groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"), (F.count(F.lit(1)) - F.countDistinct("digest")).alias("repeated_rows"),
+        F.count_if(F.col("user_id").isNull()).alias("anonymous"), F.count_if(F.col("host").isNull()).alias("no_host"),
+        nothing.alias("unknown_device"))
+    known = device_rows.select("device_id").filter(F.col("device_id").isNotNull()).distinct()
+    unknown = landed.groupBy("day", "device_id").agg(F.count(F.lit(1)).alias("unknown_device")).join(
+        known, "device_id", "left_anti")
+    names = ["events", "repeated_rows", "anonymous", "no_host", "unknown_device"]
+    unknown = unknown.select("day", *[nothing.alias(c) for c in names[:-1]], "unknown_device")
+    quality = counts.unionByName(unknown).groupBy("day").agg(*[F.sum(c).alias(c) for c in names])
     qstore = VersionedTable(spark, f"{out_dir}/web_events_quality")
     qstore.commit(quality, "all")
     return qstore.read("all")

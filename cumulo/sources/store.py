@@ -120,8 +120,11 @@ class VersionedTable:
         """Read one complete attempt folder, as returned by :meth:`commit`."""
         return self._read([attempt])
 
-    def read_versions(self, versions=None) -> DataFrame:
-        """Union of the newest complete attempts of the given (default: all) versions."""
+    def read_versions(self, versions=None, partitioned: bool = False) -> DataFrame:
+        """Union of the newest complete attempts of the given (default: all) versions.
+
+        ``partitioned`` tells that they were written with ``partition_by``; this needs a declared schema.
+        """
         done = self.committed()
         keys = list(done) if versions is None else [str(v) for v in versions]
         missing = [k for k in keys if k not in done]
@@ -131,7 +134,11 @@ class VersionedTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed versions in {self.root}")
             return self.spark.createDataFrame([], self.schema)
-        return self._read([done[k] for k in sorted(keys)])
+        attempts = [done[k] for k in sorted(keys)]
+        if partitioned:
+            return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*attempts).select(
+                *self.schema.fieldNames())
+        return self._read(attempts)
 
     def _read(self, paths: list[str]) -> DataFrame:
         found = _BUCKETED.search(paths[0]) if len(paths) == 1 and self.bucket_keys else None

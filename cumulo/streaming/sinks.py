@@ -1,4 +1,4 @@
-"""A keyed table kept current by a streaming aggregation.
+"""Tables kept current by a stream: keyed aggregates, and events without repeats.
 
 Each micro-batch of an update-mode aggregation carries the full current value
 of every key it changed.  The sink commits those rows as version ``batch_id``
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cumulo.plans.traffic import event_digest
+from cumulo.sources.schemas import WEB_EVENTS
 from cumulo.sources.store import VersionedTable
 
 BATCH = "_batch_id"
@@ -35,3 +37,34 @@ class KeyedUpsertSink:
         values = [c for c in rows.columns if c not in self.keys and c != BATCH]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+class DistinctEventSink:
+    """Web events by day, each kept once however often and however late it arrives.
+
+    Every event is stored with a digest of its row.  A batch reads only the
+    digests of the days it touches, so neither the stream's state nor the work
+    for a batch grows with the age of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self.spark = spark
+
+    def _store(self, spark: SparkSession) -> VersionedTable:
+        extra = [T.StructField("digest", T.BinaryType()), T.StructField("day", T.DateType())]
+        return VersionedTable(spark, self.root, T.StructType(WEB_EVENTS.fields + extra))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        store = self._store(batch.sparkSession)
+        events = batch.withColumn("digest", event_digest()).withColumn("day", F.to_date("event_time"))
+        days = [row.day for row in events.select("day").distinct().collect()]
+        # A replayed batch must not meet its own first attempt.
+        earlier = store.read_versions([v for v in store.committed() if int(v) < batch_id], partitioned=True).filter(
+            F.col("day").isin([day for day in days if day is not None]) | F.col("day").isNull())
+        new = events.dropDuplicates(["digest"]).join(earlier.select("digest"), "digest", "left_anti")
+        store.commit(new.select(*WEB_EVENTS.fieldNames(), "digest", "day"), f"{batch_id:012d}", partition_by=["day"])
+
+    def current(self) -> DataFrame:
+        """All events so far, without repeats."""
+        return self._store(self.spark).read_versions(partitioned=True).select(*WEB_EVENTS.fieldNames())

@@ -17,7 +17,7 @@ from cumulo.plans.traffic import device_browsers
 from cumulo.session import new_run_dir
 from cumulo.sources.schemas import WEB_EVENTS
 from cumulo.sources.tables import read_table, table_path
-from cumulo.streaming.sinks import KeyedUpsertSink
+from cumulo.streaming.sinks import DistinctEventSink, KeyedUpsertSink
 
 
 def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -54,28 +54,32 @@ def start_keyed(aggregate: DataFrame, sink: KeyedUpsertSink, checkpoint: str,
     return writer.start()
 
 
-def dedup_events(stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Drop double-logged events (rows equal in every column).
+def dedup_events(stream: DataFrame, watermark: str) -> DataFrame:
+    """Drop double-logged events (rows equal in every column) that arrive within ``watermark`` of each other.
 
-    Without ``watermark`` the de-duplication is exact over the whole stream.
-    With one (e.g. ``"1 hour"``) state stays bounded, but events arriving
-    later than the watermark are dropped as well, so use it only when such
-    late events may be lost.
+    Events that arrive later than the watermark are dropped as well, so use it
+    only when such late events may be lost.
     """
-    cols = WEB_EVENTS.fieldNames()
-    if watermark is None:
-        return stream.dropDuplicates(cols)
     # Watermarks need a zoned timestamp; event times carry none, so read them in the session zone.
     marked = stream.withColumn("_event_ts", F.col("event_time").cast("timestamp"))
-    return (marked.withWatermark("_event_ts", watermark).dropDuplicatesWithinWatermark(cols)
+    return (marked.withWatermark("_event_ts", watermark).dropDuplicatesWithinWatermark(WEB_EVENTS.fieldNames())
             .drop("_event_ts"))
 
 
 def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str, watermark: str | None = None,
                 available_now: bool = True) -> StreamingQuery:
-    """Start the de-duplicated event stream, written by the exactly-once file sink."""
-    writer = (dedup_events(stream, watermark).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_dir))
+    """Start the de-duplicated event stream.
+
+    Without ``watermark`` it is exact however late a repeat arrives: each batch
+    is compared with the events landed for its days (see ``DistinctEventSink``)
+    and the stream itself holds no state.  With one (e.g. ``"1 hour"``), see
+    ``dedup_events``; the file sink then writes plain Parquet.
+    """
+    if watermark is None:
+        writer = stream.writeStream.foreachBatch(DistinctEventSink(stream.sparkSession, out_dir).write_batch)
+    else:
+        writer = dedup_events(stream, watermark).writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -111,4 +115,4 @@ def run_web_events_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame
     run = new_run_dir(spark, "web_events_dedup_stream")
     folder, name = _table_folder(data_dir)
     start_dedup(event_stream(spark, folder, name), f"{run}/events", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema(WEB_EVENTS).parquet(f"{run}/events")
+    return DistinctEventSink(spark, f"{run}/events").current()

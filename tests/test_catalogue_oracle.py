@@ -79,3 +79,27 @@ def test_playlist_of_empty_pages_has_a_row(spark):
 def test_release_date_with_a_line_end_is_malformed(spark):
     dates = spark.createDataFrame([("a", "2001\n"), ("b", "2001")], "uri string, release_date string")
     assert [r.uri for r in C.release_date_violations(dates).collect()] == ["a"]
+
+
+def test_json_values_of_the_wrong_type_are_quarantined(spark, tmp_path):
+    # Made-up records: only the first and the last fit.
+    records = ['{"uri": "a", "name": "x", "artists": [{"uri": "p", "name": null}], "popularity": 3}',
+               '{"uri": "b", "name": 5}', '{"uri": "c", "name": {"x": 1}}', '{"uri": "d", "artists": [{"uri": 1}]}',
+               '{"uri": "e", "artists": {"uri": "p"}}', '{"uri": "f", "popularity": "much"}', '[{"uri": "g"}]', '{"uri": "h', '{}']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "albums.json").write_text("\n".join(records) + "\n\n")
+    landed = C.run_land_albums_json(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted((str(r.uri), str(r.name)) for r in landed.collect()) == [("None", "None"), ("a", "x")]
+    held = spark.read.parquet(f"{tmp_path}/out/quarantine/v=all").select("record").collect()
+    assert sorted(r.record for r in held) == sorted(records[1:-1])
+
+
+def test_export_of_one_playlist_to_a_chosen_folder(spark, odd_dir, tmp_path):
+    playlists = C.read_table(spark, odd_dir, "playlists").filter("name is not null")
+    everything = C.run_album_lengths(spark, odd_dir)
+    chosen = everything.join(playlists, everything.playlist_uri == playlists.uri).select(playlists.name).first()[0]
+    uris = [r.uri for r in playlists.filter(playlists.name == chosen).collect()]
+    path = f"{tmp_path}/chosen.csv"
+    got = C.run_album_lengths_csv(spark, odd_dir, path=path, playlist=chosen).count()
+    assert got == everything.filter(everything.playlist_uri.isin(uris)).count() > 0
+    assert C.read_album_csv(spark, path).count() == got

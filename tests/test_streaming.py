@@ -8,7 +8,7 @@ from cumulo.sources.schemas import WEB_EVENTS
 from cumulo.sources.tables import read_table
 from cumulo.streaming import traffic as S
 from cumulo.streaming import traffic_sql as Q
-from cumulo.streaming.sinks import KeyedUpsertSink
+from cumulo.streaming.sinks import DistinctEventSink, KeyedUpsertSink
 from tests.oracle import assert_same, spark_rows
 
 CASES = [
@@ -80,3 +80,19 @@ def test_dedup_stream_drops_only_exact_repeats(spark, tmp_path):
         S.start_dedup(S.event_stream(spark, inbox), out, ckpt, watermark=watermark).awaitTermination()
         got = sorted((r["url"], r["user_id"]) for r in spark.read.schema(WEB_EVENTS).parquet(out).collect())
         assert got == [("/x", 1), ("/y", 1), ("/z", None)]
+
+
+def test_repeats_in_later_batches_are_dropped_and_late_events_kept(spark, tmp_path):
+    import datetime as dt
+
+    def event(url, day):  # made-up events
+        return 1, None, None, "a", url, None if day is None else dt.datetime(2023, 1, day, 12, 0, 0, 5)
+
+    sink = DistinctEventSink(spark, str(tmp_path / "events"))
+    batches = [[event("/x", 9), event("/n", None)], [event("/x", 9), event("/x", 2), event("/n", None), event(None, 9)],
+               [event("", 9), event("/x", 2)]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # every batch is replayed once
+            sink.write_batch(spark.createDataFrame(rows, WEB_EVENTS), number)
+    got = sorted((str(r.url), str(r.event_time)[:10]) for r in sink.current().collect())
+    assert got == [("", "2023-01-09"), ("/n", "None"), ("/x", "2023-01-02"), ("/x", "2023-01-09"), ("None", "2023-01-09")]
