@@ -86,7 +86,8 @@ def score_texts(docs: DataFrame, model: BackoffModel, id_col: str = "doc_id", te
     backed_off = looked_up.where("log_share is null").select("row", "before", "word").join(
         model.singles, "word", "left").join(model.after, "before", "left").select(
         "row", "n", (F.log10(F.coalesce("backoff", F.lit(1.0))) + F.log10(F.coalesce("share", F.lit(model.unseen)))).alias("log_share"))
-    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / (F.lit(float(model.tokens + 1)) * (model.words + 1)))
+    # One more count for every known word and for all unknown ones together: these shares sum to 1.
+    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.tokens + model.words + 1)))
     scores = found.union(backed_off).groupBy("row").agg(
         F.count("*").alias("all"), F.count("n").alias("known"), F.sum(base).alias("base"), F.sum("log_share").alias("total"))
     # Rows with one id and text were summed together.

@@ -66,7 +66,7 @@ def test_base_scores_equal_direct_counts(spark, odd_dir):
             tokens = split(texts[row.doc_id])
             assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in counts for t in tokens))
             assert row.base_score == pytest.approx(
-                sum(math.log10((counts[t] + 1) / ((total + 1) * (len(counts) + 1))) for t in tokens))
+                sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens))
             assert row.held_out == held_out[row.doc_id]
     assert scores[scores.held_out].score.sum() > scores[scores.held_out].base_score.sum()
 
