@@ -108,9 +108,10 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
     ``texts`` has ``text_key``, a hash of ``text``, and ``row``; of equal texts
     the one with the smallest ``row`` stands for all.  Texts whose sketches
     agree share a bucket.  Each bucket has a leader, by one of several fixed
-    orders, and its texts are aligned with that leader, so that the work grows
-    with the number of texts and not of pairs.  Since a text meets the others of
-    its group in many buckets with different leaders, the group stays connected.
+    orders, and its texts are first aligned with that leader, which connects
+    large groups in as many steps as they have texts.  Then all texts that share
+    a bucket and are not connected yet are aligned with each other, so that no
+    link depends on the choice of leaders.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +131,8 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
     drawn = F.col("text_key").bitwiseXOR(salt)
     leaders = sketches.groupBy("bucket").agg(F.min(drawn).alias("least"), F.max(drawn).alias("most")).where(
         "least != most").select("bucket", F.col("least").bitwiseXOR(salt).alias("leader"))
-    pairs = materialize(sketches.join(leaders, "bucket").where("text_key != leader").select(
+    members = stored(sketches.join(leaders, "bucket").distinct(), "near-duplicates")
+    pairs = materialize(members.where("text_key != leader").select(
         F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b")).distinct())
 
     one_row = texts.groupBy("text_key").agg(F.min("row").alias("row"))
@@ -143,8 +145,28 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
         return pa.array([aligned_share(side(x), side(y)) for x, y in zip(a, b, strict=True)], pa.float64())
 
     tokens = compared.select("text_key", _word_hashes(F.col("text")).alias("tokens"))
-    both = pairs.join(tokens.toDF("a", "tokens_a"), "a").join(tokens.toDF("b", "tokens_b"), "b")
-    return both.select("a", "b", similarity("tokens_a", "tokens_b").alias("similarity")).where(F.col("similarity") >= SIMILARITY)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(tokens.toDF("a", "tokens_a"), "a").join(tokens.toDF("b", "tokens_b"), "b")
+        return both.select("a", "b", similarity("tokens_a", "tokens_b").alias("similarity")).where(F.col("similarity") >= SIMILARITY)
+
+    links = materialize(linked(pairs))
+    return links.union(linked(_unconnected_pairs(members, links)))
+
+
+def _unconnected_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of texts that share a bucket, neither being its leader, and that ``links`` does not connect."""
+    components = connected_components(links.select("a", "b")).withColumnRenamed("node", "text_key")
+    rest = materialize(members.where("text_key != leader").join(components, "text_key", "left").select(
+        "bucket", "text_key", F.coalesce("component", "text_key").alias("component")))
+    # Of two unconnected texts, at least one is outside the bucket's largest component.
+    sizes = rest.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where(
+        "parts > 1").select("bucket", "largest")
+    outside = rest.join(largest, "bucket").where("component != largest").select(
+        "bucket", F.col("text_key").alias("other"), F.col("component").alias("other_component"))
+    return materialize(rest.join(outside, "bucket").where("component != other_component").select(
+        F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -54,6 +54,25 @@ def test_classes_equal_those_of_all_pairs(spark):
         assert {j for j in found if found[j] == found[i]} == {j for j in found if expected[j] == expected[i]}
 
 
+def test_pairs_are_found_among_texts_just_less_alike(spark):
+    rng = random.Random(3)
+    template = [f"w{i}" for i in range(300)]
+    texts = []
+    for pair in range(120):
+        own = list(template)
+        for at in rng.sample(range(30), 5):
+            own[10 * at] = f"p{pair}"
+        texts += [" ".join(own), " ".join([*own[:-1], "end"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(near_duplicate_classes(docs).select("doc_id", "class_id").collect())
+    expected = joined_classes(texts)
+    assert len(set(expected)) > 60
+    first = {}
+    for i, joined in enumerate(expected):
+        first.setdefault(joined, i)
+    assert found == {i: first[joined] for i, joined in enumerate(expected)}
+
+
 def test_odd_rows(spark):
     rows = [(5, None), (6, None), (7, ""), (8, ""), (9, "one two"), (10, "one two"), (10, "one two"), (11, "two one"), (12, " \n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
