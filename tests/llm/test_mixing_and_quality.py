@@ -1,8 +1,10 @@
+import random
 import re
 from collections import Counter
 
 import pytest
 
+from cumulo.llm.columns import id_bucket
 from cumulo.llm.mixing import mix_sources, source_targets
 from cumulo.llm.quality import BUCKETS, fit_ratios, judge_quality, judged_documents, trusted_sample
 
@@ -66,6 +68,25 @@ def test_verdict_follows_the_labels(spark, sf_dir):
     assert right[0, False] > 0.9 * (right[0, False] + right.get((0, True), 0))
 
 
+def test_whole_words_tell_texts_apart(spark):
+    # Made-up words: good and bad texts differ in their stems only.
+    rng = random.Random(4)
+    draw = lambda stem: " ".join(f"{stem}{rng.randrange(300)}{rng.choice(['ing', 'ed', 'tion'])}" for _ in range(100))
+    docs = spark.createDataFrame([(i, draw("spam" if i % 4 == 0 else "fine")) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int")
+    assert all(r.kept == (r.doc_id % 4 > 0) for r in judged_documents(docs, labels).select("row.doc_id", "kept").collect())
+
+
+def test_verdict_holds_for_texts_whose_labels_are_unknown(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    unknown = id_bucket(labels.doc_id, 5) == 1
+    judged = judged_documents(docs, labels.where(~unknown)).where("not base_failed").select("row.doc_id", "kept")
+    right = {(r.quality, r.kept): r["count"] for r in judged.join(labels.where(unknown), "doc_id").groupBy("quality", "kept").count().collect()}
+    print(right)
+    assert right[1, True] > 0.98 * (right[1, True] + right.get((1, False), 0))
+    assert right[0, False] > 0.98 * (right[0, False] + right.get((0, True), 0))
+
+
 def test_without_trusted_text_only_the_base_rules_hold(spark):
     docs = spark.createDataFrame([(1, "fine words " * 3), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, quality int")
