@@ -37,16 +37,20 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The page's blocks of text in order: tag path, text, and how many of its characters are links.
 
-    Blocks inside elements that cannot belong to an article are left out.
+    Blocks inside elements that cannot belong to an article are left out.  A
+    form, or an element whose names tell of a sidebar or the like, is no such
+    element if it wraps the page: over nine tenths of the text, or over half of
+    it and an article.
     """
-    blocks, parts, stack = [], [], []  # stack: tag, label in the path, and whether it is aside
+    blocks, parts, stack = [], [], []  # stack: tag, label in the path, and the numbers of the aside elements around
+    wraps: list[bool | None] = []  # per aside element: whether it has an article; None if it can never wrap a page
     links = in_link = at = 0
 
     def end_block():
         nonlocal links
         text = _SPACE.sub(" ", "".join(parts)).strip()
-        if text and not (stack and stack[-1][2]):
-            blocks.append((tuple(label for _, label, _ in stack), text, links))
+        if text:
+            blocks.append((tuple(label for _, label, _ in stack), text, links, stack[-1][2] if stack else ()))
         parts.clear()
         links = 0
 
@@ -78,12 +82,23 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             if stack and stack[-1][0] in _CLOSED_BY_NEXT.get(tag, ()) or tag not in _CLOSED_BY_NEXT and stack and stack[-1][0] == "p":
                 stack.pop()
             names = " ".join("".join(groups) for groups in _NAMES.findall(found[4])) if found[4] else ""
-            aside = bool(stack and stack[-1][2]) or tag in _ASIDE_TAGS or (
-                tag not in ("html", "body", "article", "main") and bool(_ASIDE_NAMES.search(names)))
+            aside = stack[-1][2] if stack else ()
+            if tag in ("article", "main"):
+                for i in aside:
+                    wraps[i] = None if wraps[i] is None else True
+            elif tag in _ASIDE_TAGS or tag not in ("html", "body") and _ASIDE_NAMES.search(names):
+                aside = (*aside, len(wraps))
+                wraps.append(None if tag in _ASIDE_TAGS - {"form"} else False)
             stack.append((tag, f"{tag}.{names}" if names else tag, aside))
     add(html[at:])
     end_block()
-    return blocks
+    held = [0] * len(wraps)
+    for _, text, links, aside in blocks:
+        for i in aside:
+            held[i] += max(len(text) - links, 0)
+    total = sum(max(len(text) - links, 0) for _, text, links, _ in blocks)
+    wrapper = [article is not None and chars > (0.5 if article else 0.9) * total for article, chars in zip(wraps, held, strict=True)]
+    return [(path, text, links) for path, text, links, aside in blocks if all(wrapper[i] for i in aside)]
 
 
 def main_text(html: str | None) -> str:

@@ -28,6 +28,12 @@ def test_article_without_a_telling_element():
     assert main_text(page).split("\n") == ["Head", *(f"Sentence number {i}, which says something." for i in range(9)), "Short"]
 
 
+def test_wrappers_of_the_page_are_not_aside():
+    article = "<article><p>A sentence, which says something.</p></article><div class=sidebar><p>Not this, ever.</p></div>"
+    for start, end in (("<div class='content has-sidebar sidebar'>", "</div>"), ("<form action=/>", "<input><button>Go</button></form>")):
+        assert main_text(f"<body>{start}{article}{end}</body>") == "A sentence, which says something."
+
+
 def test_pages_of_any_kind(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "no markup, at all"), (4, "u", "<p>unclosed <b attr='>'>x"), (4, "u", "<nav>only</nav>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit(1))
