@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ _ASIDE_NAMES = re.compile(
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
            "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "br", "img", "wbr"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that end where another of their group begins.
 _CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"},
                    "th": {"td", "th"}, "option": {"option"}}
@@ -107,8 +109,10 @@ def main_text(html: str | None) -> str:
     Each tag path gets two ratios: its characters outside links per block and
     its punctuation marks per block.  They are smoothed with those of the paths
     beside it and multiplied.  Paths that reach a tenth of the page's best hold
-    its content.  The article is the innermost element around nearly all of
-    that content; short lines inside it, such as headings and list items, belong to it.
+    its content.  The article is the <article> or <main> with most of that content,
+    else the innermost element around all of it, with the headings beside that
+    element.  Short lines inside it, such as headings and list items, belong to it,
+    but not lists of links.
     """
     blocks = text_blocks(html or "")
     ratios: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
@@ -122,17 +126,23 @@ def main_text(html: str | None) -> str:
 
     scores = {path: smoothed(path, 0) * (1 + smoothed(path, 1)) for path, _, _ in blocks}
     content = {path: ratios[path][0] for path in scores if scores[path] >= max(scores.values()) / 10}
-    around: tuple[str, ...] = ()
-    while not (around and around[-1].split(".")[0] in ("article", "main")):
-        inside: dict[tuple[str, ...], int] = defaultdict(int)
-        for path, chars in content.items():
-            if path[:len(around)] == around:
-                inside[path[:len(around) + 1]] += chars
-        largest = max(inside, key=inside.__getitem__, default=around)
-        if largest in content or largest == around or inside[largest] < 0.8 * sum(inside.values()):
-            break
-        around = largest
-    return "\n".join(text for path, text, _ in blocks if path[:len(around)] == around)
+    marked: dict[tuple[str, ...], int] = defaultdict(int)
+    for path, chars in content.items():
+        depth = next((i for i, label in enumerate(path, 1) if label.split(".")[0] in ("article", "main")), 0)
+        marked[path[:depth]] += chars
+    around = max(marked, key=marked.__getitem__, default=())
+    if around:
+        return "\n".join(text for path, text, _ in blocks if path[:len(around)] == around)
+
+    parents = [path[:-1] for path in content]
+    around = tuple(commonprefix(parents)) if parents else ()
+
+    def belongs(path: tuple[str, ...], text: str, links: int) -> bool:
+        if path[:len(around)] == around:
+            return path in content or 2 * links <= len(text)
+        return path[:-1] == around[:-1] and path[-1].split(".")[0] in _HEADINGS
+
+    return "\n".join(block[1] for block in blocks if belongs(*block))
 
 
 def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

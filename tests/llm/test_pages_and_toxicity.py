@@ -28,6 +28,15 @@ def test_article_without_a_telling_element():
     assert main_text(page).split("\n") == ["Head", *(f"Sentence number {i}, which says something." for i in range(9)), "Short"]
 
 
+def test_parts_beside_the_largest_one_belong_to_the_article():
+    text = "".join(f"<p>Sentence number {i}, which says something.</p>" for i in range(20))
+    lines = [f"Sentence number {i}, which says something." for i in range(20)]
+    page = f"<body><div><h1>Head</h1><div class=body>{text}</div></div></body>"
+    assert main_text(page).split("\n") == ["Head", *lines]
+    page = f"<body><div class=lead><p>It begins here, with a lead.</p></div><div class=body>{text}</div><div class=end><p>So it ends, at last.</p></div></body>"
+    assert main_text(page).split("\n") == ["It begins here, with a lead.", *lines, "So it ends, at last."]
+
+
 def test_wrappers_of_the_page_are_not_aside():
     article = "<article><p>A sentence, which says something.</p></article><div class=sidebar><p>Not this, ever.</p></div>"
     for start, end in (("<div class='content has-sidebar sidebar'>", "</div>"), ("<form action=/>", "<input><button>Go</button></form>")):
