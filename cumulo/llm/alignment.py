@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from cumulo.llm.columns import documents, stored
 from cumulo.llm.tokens import CHUNK_CHARS, ByteTokenizer, tokenizer_file
 
-#: Bytes of text whose tokens go back to Spark together.
-BATCH_BYTES = 1 << 20
+#: Tokens that go back to Spark together.
+BATCH_TOKENS = 1 << 18
+#: Columns that hold a text's tokens.
+TOKENS = ["a_ids", "b_ids", "a_inner", "b_inner"]
 
 
 class PlainByteTokenizer(ByteTokenizer):
@@ -70,7 +72,7 @@ def _tokenizers(byte_path: str, piece_path: str) -> tuple[PlainByteTokenizer, Pi
     return PlainByteTokenizer(byte_path), PieceTokenizer(piece_path)
 
 
-def match_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def match_ends(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
     """The tokens on either side that end inside a group, that is, where no token of the other side ends.
 
     ``a`` and ``b`` are the rising places at which tokens end; the last ones
@@ -80,117 +82,135 @@ def match_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     Where ends differ, the side that is behind moves on until they meet again,
     which gives the next shift.
     """
+    ends_a, ends_b, width = a.tolist(), b.tolist(), a.itemsize
+    raw_a, raw_b = a.tobytes(), b.tobytes()  # ranges of bytes compare fastest
     inner_a, inner_b = [], []
-    i, shift, n = 0, 0, len(a)
+    i, shift, n = 0, 0, len(ends_a)
     while i < n:
-        step = 1
-        while i < n and a[i:i + step] == b[i + shift:i + shift + step]:
-            i += step
+        at_a, at_b, step = i * width, (i + shift) * width, width
+        while at_a < len(raw_a) and raw_a[at_a:at_a + step] == raw_b[at_b:at_b + step]:
+            at_a += step
+            at_b += step
             step *= 2
-        while step > 1 and i < n:
+        while step > width and at_a < len(raw_a):
             step //= 2
-            if a[i:i + step] == b[i + shift:i + shift + step]:
-                i += step
+            if raw_a[at_a:at_a + step] == raw_b[at_b:at_b + step]:
+                at_a += step
+                at_b += step
+        i = at_a // width
         if i < n:
             j = i + shift
-            left, right = a[i], b[j]
+            left, right = ends_a[i], ends_b[j]
             while left != right:
                 if left < right:
                     inner_a.append(i)
                     i += 1
-                    left = a[i]
+                    left = ends_a[i]
                 else:
                     inner_b.append(j)
                     j += 1
-                    right = b[j]
+                    right = ends_b[j]
             shift = j - i
             i += 1
     return inner_a, inner_b
 
 
-def _sizes(n: int, inner: list[int]) -> np.ndarray:
-    """How many tokens each group has."""
-    last = np.ones(n, bool)
-    last[inner] = False
-    return np.diff(np.flatnonzero(last), prepend=-1).astype(np.int32)
-
-
 def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str | None = None,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The tokens of every text under a byte-level and a piece vocabulary, in the smallest groups that cover the same bytes.
 
     Both tokenizers see the text after one space.  One row per input row: the
     id column, ``a_ids`` and ``b_ids`` (byte-level and piece tokens) and
-    ``a_sizes`` and ``b_sizes`` (tokens of each group on either side).  All are
-    empty for null and empty texts, and for texts that the pieces do not spell
-    byte for byte, such as those that hold a U+2581.  Other columns of ``docs``
-    are left out, whatever their names.
+    ``a_inner`` and ``b_inner``, the places in them of tokens after which their
+    group goes on.  All are empty for null and empty texts, and for texts that
+    the pieces do not spell byte for byte, such as those that hold a U+2581.
+    Other columns of ``docs`` are left out, whatever their names.
     """
     paths = byte_path or tokenizer_file(), piece_path or tokenizer_file("piece_bpe_32k.model")
     kind = dict(docs.dtypes)[id_col]
-    names = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+    nothing = [np.zeros(0, np.int32)] * 4
 
-    def one(text: str | None) -> list[np.ndarray]:
+    def one(text: str | None) -> list:
         tokenizer_a, tokenizer_b = _tokenizers(*paths)
         if text:
-            a, b = tokenizer_a.encode(f" {text}"), tokenizer_b.encode(text)
+            b = tokenizer_b.encode(text)
             if tokenizer_b.spells(b, f" {text}".encode()):
-                inner_a, inner_b = match_ends(tokenizer_a.ends(a).tolist(), tokenizer_b.ends(b).tolist())
-                return [a, b, _sizes(len(a), inner_a), _sizes(len(b), inner_b)]
-        return [np.zeros(0, np.int32)] * 4
+                a = tokenizer_a.encode(f" {text}")
+                return [a, b, *match_ends(tokenizer_a.ends(a), tokenizer_b.ends(b))]
+        return nothing
 
-    def packed(ids: pa.Array, found: list[list[np.ndarray]]) -> pa.RecordBatch:
+    def packed(ids: pa.Array, found: list[list]) -> pa.RecordBatch:
         columns = [pa.ListArray.from_arrays(
             pa.array(np.cumsum([0, *map(len, column)]), pa.int32()), pa.array(np.concatenate(column).astype(np.int32)))
             for column in zip(*found)]
-        return pa.record_batch([ids, *columns], [id_col, *names])
+        return pa.record_batch([ids, *columns], [id_col, *TOKENS])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, size, found = 0, 0, []
             for text in batch.column(1):
                 found.append(one(text.as_py()))
-                size += 4 * len(found[-1][0])
-                if size > BATCH_BYTES:
+                size += len(found[-1][0])
+                if size > BATCH_TOKENS:
                     yield packed(batch.column(0).slice(first, len(found)), found)
                     first, size, found = first + len(found), 0, []
             if found:
                 yield packed(batch.column(0).slice(first, len(found)), found)
 
     return docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).mapInArrow(
-        align, f"`{id_col}` {kind}, " + ", ".join(f"{name} array<int>" for name in names))
+        align, f"`{id_col}` {kind}, " + ", ".join(f"{name} array<int>" for name in TOKENS))
+
+
+def _last(n: int, inner: np.ndarray) -> np.ndarray:
+    """Which of ``n`` tokens end their group."""
+    last = np.ones(n, bool)
+    last[inner] = False
+    return last
+
 
+def _texts(*columns: pa.ListArray) -> Iterator[list[np.ndarray]]:
+    """The values of list columns, row by row."""
+    values = [(column.values.to_numpy(), np.asarray(column.offsets)) for column in columns]
+    for row in range(len(columns[0])):
+        yield [flat[offsets[row]:offsets[row + 1]] for flat, offsets in values]
 
-def _linked(ids: pa.ListArray, sizes: pa.ListArray) -> np.ndarray:
-    """The last token of every group of a batch."""
-    starts = np.asarray(ids.offsets)[:-1] - ids.offsets[0].as_py()
-    counts = sizes.flatten().to_numpy()
-    # Groups fill their texts without gaps, so a running sum over the batch counts all tokens before them.
-    assert len(starts) == 0 or counts.sum() == len(ids.flatten())
-    return ids.flatten().to_numpy()[np.cumsum(counts) - 1].astype(np.int64)
+
+def _links(a: np.ndarray, b: np.ndarray, inner_a: np.ndarray, inner_b: np.ndarray) -> np.ndarray:
+    """The two tokens that end each group, as one number."""
+    return a[_last(len(a), inner_a)].astype(np.int64) << 32 | b[_last(len(b), inner_b)]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each byte-level token and each piece end together: ``a_id``, ``b_id`` and ``n``."""
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        pairs, places = np.unique(np.concatenate([pairs for pairs, _ in parts]), return_inverse=True)
+        return pairs, np.bincount(places, np.concatenate([n for _, n in parts]), len(pairs)).astype(np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        waiting, size = [], 0
         for batch in batches:
-            a, b = _linked(batch["a_ids"], batch["a_sizes"]), _linked(batch["b_ids"], batch["b_sizes"])
-            pairs, n = np.unique(a << 32 | b, return_counts=True)
-            yield pa.record_batch([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)], ["a_id", "b_id", "n"])
-
-    counted = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "a_id long, b_id long, n long")
+            for row in _texts(*batch.columns):
+                waiting.append(_links(*row))
+                size += len(waiting[-1])
+                if size > 4 * BATCH_TOKENS:
+                    total = summed([total, np.unique(np.concatenate(waiting), return_counts=True)])
+                    waiting, size = [], 0
+        pairs, n = summed([total, *(np.unique(links, return_counts=True) for links in waiting)])
+        yield pa.record_batch([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)], ["a_id", "b_id", "n"])
+
+    counted = aligned.select(*TOKENS).mapInArrow(count, "a_id long, b_id long, n long")
     return counted.groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
 
 
-def _written(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
+def _written(a: np.ndarray, b: np.ndarray, inner_a: np.ndarray, inner_b: np.ndarray) -> bytes:
     """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    last_a, last_b = _last(len(a), inner_a), _last(len(b), inner_b)
+    ends_a, ends_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
     out = np.empty(len(a) + len(b), dtype=object)
-    mark_a, mark_b = np.zeros(len(a), int), np.zeros(len(b), int)
-    mark_a[a_ends - 1], mark_b[b_ends - 1] = 1, 2
     # A token stands behind all tokens of earlier groups, and a piece also behind its own group's other side.
-    out[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = _numerals()[mark_a, a]
-    out[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = _numerals()[mark_b, b]
+    out[np.arange(len(a)) + np.repeat(np.append(0, ends_b)[:-1], np.diff(ends_a, prepend=0))] = _numerals()[last_a * 1, a]
+    out[np.arange(len(b)) + np.repeat(ends_a, np.diff(ends_b, prepend=0))] = _numerals()[last_b * 2, b]
     return b"".join(out.tolist())[:-1]
 
 
@@ -221,21 +241,18 @@ def score_links(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
     kinds = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "n_best": "long", "count_sum": "long", "groups_sha256": "string"}
 
     @F.arrow_udf(f"struct<{','.join(f'{name}:{kind}' for name, kind in kinds.items())}>")
-    def score(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
+    def score(a_ids: pa.Array, b_ids: pa.Array, a_inner: pa.Array, b_inner: pa.Array) -> pa.Array:
         pairs, counts, best = shared.value
-        found = {name: [] for name in kinds}
-        for row in zip(a_ids, b_ids, a_sizes, b_sizes):
-            a, b, of_a, of_b = (column.values.to_numpy() for column in row)
-            places = np.searchsorted(pairs, a[np.cumsum(of_a) - 1].astype(np.int64) << 32 | b[np.cumsum(of_b) - 1])
-            digest = hashlib.sha256(_written(a, b, of_a, of_b)).hexdigest() if len(a) else ""
-            values = len(a), len(b), len(of_a), len(of_a), int(best[places].sum()), int(counts[places].sum()), digest
-            for name, value in zip(kinds, values):
-                found[name].append(value)
-        return pa.StructArray.from_arrays([pa.array(found[name], pa.string() if kind == "string" else pa.int64())
-                                           for name, kind in kinds.items()], names=list(kinds))
-
-    return aligned.select(F.col(f"`{id_col}`"), score("a_ids", "b_ids", "a_sizes", "b_sizes").alias("scores")).select(
-        F.col(f"`{id_col}`"), "scores.*")
+        found = []
+        for row in _texts(a_ids, b_ids, a_inner, b_inner):
+            links = _links(*row)
+            places = np.searchsorted(pairs, links)
+            found.append((len(row[0]), len(row[1]), len(links), len(links), int(best[places].sum()), int(counts[places].sum()),
+                          hashlib.sha256(_written(*row)).hexdigest() if len(links) else ""))
+        return pa.StructArray.from_arrays([pa.array(column, pa.string() if kind == "string" else pa.int64())
+                                           for column, kind in zip(zip(*found), kinds.values())], names=list(kinds))
+
+    return aligned.select(F.col(f"`{id_col}`"), score(*TOKENS).alias("scores")).select(F.col(f"`{id_col}`"), "scores.*")
 
 
 def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -220,9 +220,11 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, id_col: str = "vec_
         return pa.FixedSizeListArray.from_arrays(pa.array(parts.ravel()), scaled.shape[1]).cast(pa.list_(pa.float64()))
 
     total = F.lit([int(s) for s in sums])
-    distance = F.aggregate(
-        F.zip_with("x", total, lambda x, s: (F.lit(n) * x - s).cast("decimal(19,0)")),
-        F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    gaps = F.zip_with("x", total, lambda x, s: F.lit(n).cast("long") * x - s)
+    wide = lambda d: d.cast("decimal(19,0)")
+    distance = F.coalesce(  # 64 bits are enough for most tables, and much faster
+        F.aggregate(gaps, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d))).cast("decimal(38,0)"),
+        F.aggregate(gaps, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + wide(d) * wide(d)).cast("decimal(38,0)")))
     shares = F.lit([float(v / trace) for v in values])
     return rows.select("id", distance.alias("deviation"), F.posexplode(project("x")).alias("at", "whitened")).select(
         "id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",

@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cumulo.llm.alignment import PieceTokenizer, PlainByteTokenizer, align_tokens, document_alignment, match_ends, score_links
+from cumulo.llm.alignment import PieceTokenizer, align_tokens, document_alignment, match_ends, score_links
 from cumulo.llm.tokens import tokenizer_file
 
 
@@ -15,7 +15,7 @@ from cumulo.llm.tokens import tokenizer_file
 @given(st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60)))
 def test_inner_ends_are_those_without_partner(a, b):
     a, b = sorted(a | {61}), sorted(b | {61})
-    inner_a, inner_b = match_ends(a, b)
+    inner_a, inner_b = match_ends(np.array(a), np.array(b))
     assert [a[i] for i in inner_a] == sorted(set(a) - set(b)) and [b[i] for i in inner_b] == sorted(set(b) - set(a))
 
 
@@ -90,8 +90,8 @@ def test_documents_of_a_table(spark, data_root):
 
 
 def test_long_texts_are_encoded_in_parts():
-    text = "Some words,  more   spaces and\nlines 中文中文 — ▁x y. " * 40
-    pieces, plain = PieceTokenizer(tokenizer_file("piece_bpe_32k.model")), PlainByteTokenizer(tokenizer_file())
-    for size in (1, 7, 100, 1001):
-        assert np.array_equal(pieces.encode(text, size), pieces.encode(text, len(text)))
-    assert plain.ends(plain.encode(text))[-1] == len(text.encode())
+    pieces = PieceTokenizer(tokenizer_file("piece_bpe_32k.model"))
+    _, library = _libraries()
+    for text in ["Some words,  more   spaces and\nlines 中文中文 — ▁x y. " * 40, " ", "   ", "a ", " a  ", "▁ b c", "x ▁", "n" * 99 + " n"]:
+        for size in (1, 7, 100, 1001):
+            assert pieces.encode(text, size).tolist() == library.encode(text)
