@@ -238,21 +238,23 @@ def score_links(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
     most = np.zeros(int(b.max(initial=0)) + 1, np.int64)
     np.maximum.at(most, b, n)
     shared = aligned.sparkSession.sparkContext.broadcast((pairs[order], n[order], (n == most[b])[order]))
-    kinds = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "n_best": "long", "count_sum": "long", "groups_sha256": "string"}
+    kind = dict(aligned.dtypes)[id_col]
+    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
-    @F.arrow_udf(f"struct<{','.join(f'{name}:{kind}' for name, kind in kinds.items())}>")
-    def score(a_ids: pa.Array, b_ids: pa.Array, a_inner: pa.Array, b_inner: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = shared.value
-        found = []
-        for row in _texts(a_ids, b_ids, a_inner, b_inner):
-            links = _links(*row)
-            places = np.searchsorted(pairs, links)
-            found.append((len(row[0]), len(row[1]), len(links), len(links), int(best[places].sum()), int(counts[places].sum()),
-                          hashlib.sha256(_written(*row)).hexdigest() if len(links) else ""))
-        return pa.StructArray.from_arrays([pa.array(column, pa.string() if kind == "string" else pa.int64())
-                                           for column, kind in zip(zip(*found), kinds.values())], names=list(kinds))
-
-    return aligned.select(F.col(f"`{id_col}`"), score(*TOKENS).alias("scores")).select(F.col(f"`{id_col}`"), "scores.*")
+        for batch in batches:
+            found = []
+            for row in _texts(*batch.columns[1:]):
+                links = _links(*row)
+                places = np.searchsorted(pairs, links)
+                found.append((len(row[0]), len(row[1]), len(links), len(links), int(best[places].sum()), int(counts[places].sum()),
+                              hashlib.sha256(_written(*row)).hexdigest() if len(links) else ""))
+            if found:
+                yield pa.record_batch([batch.column(0), *map(pa.array, zip(*found))], [id_col, *names])
+
+    return aligned.select(F.col(f"`{id_col}`"), *TOKENS).mapInArrow(
+        score, f"`{id_col}` {kind}, {', '.join(f'{name} long' for name in names[:-1])}, groups_sha256 string")
 
 
 def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
