@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +45,47 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def children(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Paths and sizes in bytes of what lies directly in ``folder``, whole subfolders counted."""
+    fs, hpath = _fs(spark, folder)
+    return sorted((str(status.getPath().toString()), int(fs.getContentSummary(status.getPath()).getLength()))
+                  for status in fs.listStatus(hpath))
+
+
+def files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
+    """All files below ``folder`` whose names end in ``suffix``; none if it does not exist."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    found, listing = [], fs.listFiles(hpath, True)
+    while listing.hasNext():
+        path = str(listing.next().getPath().toString())
+        if path.endswith(suffix):
+            found.append(path)
+    return sorted(found)
+
+
+def publish_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Write a small text file that readers see whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
+    write_text(spark, draft, text)
+    move(spark, draft, path, replace)
+
+
+def move(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
+    """Rename a file in one step; unless ``replace``, an error if ``target`` exists."""
+    jvm = spark.sparkContext._jvm
+    to = jvm.org.apache.hadoop.fs.Path(target)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE if replace else rename.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(to.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(jvm.org.apache.hadoop.fs.Path(source), to, how)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling object created itself earlier in this process."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
