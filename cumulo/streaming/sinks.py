@@ -1,11 +1,9 @@
 """Tables kept current by a stream: keyed aggregates, and events without repeats.
 
-Each micro-batch of an update-mode aggregation carries the full current value
-of every key it changed.  The sink commits those rows as version ``batch_id``
-of a versioned table.  A batch replayed after a failure runs again, which also
-restores the aggregation's own state, and its rows replace those of the first
-attempt, so nothing is lost or applied twice.  The
-table's current content is, per key, the row of the newest batch.
+Both are tables of merged runs: a micro-batch adds a run, and runs are merged
+as they gather, so neither reading a table nor its size on disk grows with the
+number of batches.  Runs that were merged are deleted by the process that wrote
+them; what a stopped process leaves behind is never read.
 """
 
 from __future__ import annotations
@@ -15,28 +13,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulo.plans.traffic import event_digest
+from cumulo.sources.merged import MergedTable, newest_per_key
 from cumulo.sources.schemas import WEB_EVENTS
-from cumulo.sources.store import VersionedTable
-
-BATCH = "_batch_id"
 
 
 class KeyedUpsertSink:
+    """Per key, the value that a stream gave last.
+
+    Each micro-batch of an update-mode aggregation carries the full current
+    value of every key it changed.  A batch replayed after a failure runs
+    again, which also restores the aggregation's own state, and its rows take
+    the place of those of the first attempt: nothing is lost or applied twice.
+    Without ``schema``, the table has that of the first batch.
+    """
+
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType | None = None):
-        self.spark = spark
-        self.keys = keys
-        stored = None if schema is None else T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-        self.store = VersionedTable(spark, root, stored)
+        self.table = MergedTable(spark, root, schema, newest_per_key(*keys), remove_merged=True)
+
+    def _with_schema(self, batch: DataFrame | None = None) -> MergedTable:
+        if self.table.schema is None:
+            stored = self.table.latest().get("schema")
+            self.table.schema = T.StructType.fromJson(stored) if stored or batch is None else batch.schema
+        return self.table
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.commit(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), f"{batch_id:012d}")
+        table = self._with_schema(batch)
+        table.spark = batch.sparkSession
+        table.add(batch, batch=batch_id, schema=table.schema.jsonValue())
 
     def current(self) -> DataFrame:
-        """Per key, the value written by the newest committed batch."""
-        rows = self.store.read_versions()
-        values = [c for c in rows.columns if c not in self.keys and c != BATCH]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return self._with_schema().read()
 
 
 class DistinctEventSink:
@@ -48,23 +54,18 @@ class DistinctEventSink:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self.spark = spark
-
-    def _store(self, spark: SparkSession) -> VersionedTable:
         extra = [T.StructField("digest", T.BinaryType()), T.StructField("day", T.DateType())]
-        return VersionedTable(spark, self.root, T.StructType(WEB_EVENTS.fields + extra))
+        self.table = MergedTable(spark, root, T.StructType(WEB_EVENTS.fields + extra), part="day", remove_merged=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        store = self._store(batch.sparkSession)
+        if self.table.latest().get("batch", -1) >= batch_id:
+            return  # replayed after its events were stored
+        self.table.spark = batch.sparkSession
         events = batch.withColumn("digest", event_digest()).withColumn("day", F.to_date("event_time"))
         days = [row.day for row in events.select("day").distinct().collect()]
-        # A replayed batch must not meet its own first attempt.
-        earlier = store.read_versions([v for v in store.committed() if int(v) < batch_id], partitioned=True).filter(
-            F.col("day").isin([day for day in days if day is not None]) | F.col("day").isNull())
-        new = events.dropDuplicates(["digest"]).join(earlier.select("digest"), "digest", "left_anti")
-        store.commit(new.select(*WEB_EVENTS.fieldNames(), "digest", "day"), f"{batch_id:012d}", partition_by=["day"])
+        new = events.dropDuplicates(["digest"]).join(self.table.read(days).select("digest"), "digest", "left_anti")
+        self.table.add(new, batch=batch_id)
 
     def current(self) -> DataFrame:
         """All events so far, without repeats."""
-        return self._store(self.spark).read_versions(partitioned=True).select(*WEB_EVENTS.fieldNames())
+        return self.table.read().select(*WEB_EVENTS.fieldNames())

@@ -78,7 +78,8 @@ def test_dedup_stream_drops_only_exact_repeats(spark, tmp_path):
     for watermark in (None, "1 hour"):
         out, ckpt = str(tmp_path / f"out{watermark}"), str(tmp_path / f"ck{watermark}")
         S.start_dedup(S.event_stream(spark, inbox), out, ckpt, watermark=watermark).awaitTermination()
-        got = sorted((r["url"], r["user_id"]) for r in spark.read.schema(WEB_EVENTS).parquet(out).collect())
+        kept = spark.read.schema(WEB_EVENTS).parquet(out) if watermark else DistinctEventSink(spark, out).current()
+        got = sorted((r["url"], r["user_id"]) for r in kept.collect())
         assert got == [("/x", 1), ("/y", 1), ("/z", None)]
 
 
@@ -96,3 +97,46 @@ def test_repeats_in_later_batches_are_dropped_and_late_events_kept(spark, tmp_pa
             sink.write_batch(spark.createDataFrame(rows, WEB_EVENTS), number)
     got = sorted((str(r.url), str(r.event_time)[:10]) for r in sink.current().collect())
     assert got == [("", "2023-01-09"), ("/n", "None"), ("/x", "2023-01-02"), ("/x", "2023-01-09"), ("None", "2023-01-09")]
+
+
+def _stored_runs(root):
+    return {str(path.parent) for path in root.glob("runs/**/*.parquet")}
+
+
+@pytest.mark.parametrize("events", [False, True])
+def test_stored_runs_stay_few_however_many_batches_arrive(spark, tmp_path, events):
+    import datetime as dt
+
+    sink = DistinctEventSink(spark, str(tmp_path)) if events else KeyedUpsertSink(spark, str(tmp_path), ["k"])
+    most = 0
+    for number in range(40):
+        # Made-up events of two days, or values of a few keys.
+        rows = [(number, None, None, "a", "/", dt.datetime(2023, 1, 1 + number % 2))] if events else [(number % 7, number)]
+        sink.write_batch(spark.createDataFrame(rows, WEB_EVENTS if events else "k int, v bigint").coalesce(1), number)
+        most = max(most, len(_stored_runs(tmp_path)))
+    assert most <= (34 if events else 24) and len(sink.table.latest()["parts"]) == (2 if events else 1)
+    assert sum(map(len, sink.table.latest()["parts"].values())) <= 16
+    assert sink.current().count() == (40 if events else 7)
+    if not events:
+        assert {r.k: r.v for r in sink.current().collect()} == {n % 7: n for n in range(33, 40)}
+
+
+def test_restart_without_the_last_commit(spark, odd_dir, tmp_path):
+    """A query that stopped after its sink had written, before its checkpoint said so, runs that batch again."""
+    events = read_table(spark, odd_dir, "web_events")
+    inbox, checkpoint = str(tmp_path / "inbox"), tmp_path / "ckpt"
+    events.repartition(4).write.parquet(inbox)
+    for sink, start in ((KeyedUpsertSink(spark, str(tmp_path / "hits"), ["host", "day"]), "keyed"),
+                        (DistinctEventSink(spark, str(tmp_path / "events")), "distinct")):
+        for _ in range(2):
+            stream = S.event_stream(spark, inbox, max_files_per_trigger=1)
+            place = str(checkpoint / start)
+            if start == "keyed":
+                S.start_keyed(S.host_day_hits(stream), sink, place).awaitTermination()
+            else:
+                S.start_dedup(stream, str(tmp_path / "events"), place).awaitTermination()
+            commits = sorted((checkpoint / start / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+            for lost in (commits[-1], commits[-1].with_name(f".{commits[-1].name}.crc")):
+                lost.unlink(missing_ok=True)
+        want = host_daily(events).select("host", "day", "hits") if start == "keyed" else events.distinct()
+        assert spark_rows(sink.current()) == spark_rows(want)
