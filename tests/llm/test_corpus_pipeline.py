@@ -24,3 +24,16 @@ def test_whole_pipeline_on_odd_rows_and_none(spark, odd_dir, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_that_stand_in_the_table_twice_keep_their_text(spark, sf_dir, tmp_path):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("doc_id < 60")
+    docs.union(docs.where("doc_id % 2 = 0")).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{sf_dir}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = corpus_pipeline.stored(stage(spark, spark.read.parquet(f"{tmp_path}/documents.parquet") if kept is docs else kept, str(tmp_path)), "test")
+    rows = kept.select("doc_id", F.length("text").alias("n")).collect()
+    assert len({r.doc_id for r in rows}) == len(rows) > 30
+    whole = {r.doc_id: r.n for r in docs.select("doc_id", F.length("text").alias("n")).collect()}
+    assert sum(r.n for r in rows) > 0.9 * sum(whole[r.doc_id] for r in rows)
