@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulo.llm.columns import documents, stored
+from cumulo.llm.columns import documents, materialize, stored
 from cumulo.llm.mixing import cycled_weights, take_mix
 from cumulo.llm.near_duplicates import near_duplicate_classes
 from cumulo.llm.packing import pack_documents
@@ -25,9 +25,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near duplicates."""
-    first = near_duplicate_classes(docs).where("doc_id <=> class_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(first.first_id), "left_semi")
+    """The document with the smallest id of every class of near duplicates; equal rows count once."""
+    first = materialize(near_duplicate_classes(docs).where("doc_id <=> class_id").groupBy(F.col("doc_id").alias("first_id")).count())
+    kept = lambda ids: docs.join(ids, docs.doc_id.eqNullSafe(ids.first_id), "left_semi")
+    # Few ids stand there twice; only their texts have to be compared.
+    return kept(first.where("count = 1")).union(kept(first.where("count > 1")).dropDuplicates())
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
