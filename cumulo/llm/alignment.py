@@ -115,8 +115,14 @@ def match_ends(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
     return inner_a, inner_b
 
 
+def _pack(values: list | np.ndarray) -> bytes:
+    """Numbers as bytes, in the least width that holds them all; the first byte tells it."""
+    width = 2 if len(values) == 0 or np.max(values) < 1 << 16 else 4
+    return bytes([width]) + np.asarray(values).astype(f"<u{width}").tobytes()
+
+
 def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str | None = None,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", packed: bool = False) -> DataFrame:
     """The tokens of every text under a byte-level and a piece vocabulary, in the smallest groups that cover the same bytes.
 
     Both tokenizers see the text after one space.  One row per input row: the
@@ -124,7 +130,9 @@ def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str
     ``a_inner`` and ``b_inner``, the places in them of tokens after which their
     group goes on.  All are empty for null and empty texts, and for texts that
     the pieces do not spell byte for byte, such as those that hold a U+2581.
-    Other columns of ``docs`` are left out, whatever their names.
+    Other columns of ``docs`` are left out, whatever their names.  With
+    ``packed``, the four columns are binary, which takes half the memory in
+    large tables; ``count_links`` and ``score_links`` read both forms.
     """
     paths = byte_path or tokenizer_file(), piece_path or tokenizer_file("piece_bpe_32k.model")
     kind = dict(docs.dtypes)[id_col]
@@ -139,7 +147,9 @@ def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str
                 return [a, b, *match_ends(tokenizer_a.ends(a), tokenizer_b.ends(b))]
         return nothing
 
-    def packed(ids: pa.Array, found: list[list]) -> pa.RecordBatch:
+    def together(ids: pa.Array, found: list[list]) -> pa.RecordBatch:
+        if packed:
+            return pa.record_batch([ids, *(pa.array(map(_pack, column), pa.binary()) for column in zip(*found))], [id_col, *TOKENS])
         columns = [pa.ListArray.from_arrays(
             pa.array(np.cumsum([0, *map(len, column)]), pa.int32()), pa.array(np.concatenate(column).astype(np.int32)))
             for column in zip(*found)]
@@ -152,13 +162,13 @@ def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str
                 found.append(one(text.as_py()))
                 size += len(found[-1][0])
                 if size > BATCH_TOKENS:
-                    yield packed(batch.column(0).slice(first, len(found)), found)
+                    yield together(batch.column(0).slice(first, len(found)), found)
                     first, size, found = first + len(found), 0, []
             if found:
-                yield packed(batch.column(0).slice(first, len(found)), found)
+                yield together(batch.column(0).slice(first, len(found)), found)
 
     return docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).mapInArrow(
-        align, f"`{id_col}` {kind}, " + ", ".join(f"{name} array<int>" for name in TOKENS))
+        align, f"`{id_col}` {kind}, " + ", ".join(f"{name} {'binary' if packed else 'array<int>'}" for name in TOKENS))
 
 
 def _last(n: int, inner: np.ndarray) -> np.ndarray:
@@ -168,11 +178,14 @@ def _last(n: int, inner: np.ndarray) -> np.ndarray:
     return last
 
 
-def _texts(*columns: pa.ListArray) -> Iterator[list[np.ndarray]]:
-    """The values of list columns, row by row."""
-    values = [(column.values.to_numpy(), np.asarray(column.offsets)) for column in columns]
-    for row in range(len(columns[0])):
-        yield [flat[offsets[row]:offsets[row + 1]] for flat, offsets in values]
+def _texts(*columns: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The numbers of list or packed columns, row by row."""
+    for row in zip(*columns):
+        if isinstance(row[0], pa.ListScalar):
+            yield [value.values.to_numpy() for value in row]
+        else:
+            buffers = [value.as_buffer() for value in row]
+            yield [np.frombuffer(buffer, f"<u{buffer[0]}", offset=1).astype(np.int32) for buffer in buffers]
 
 
 def _links(a: np.ndarray, b: np.ndarray, inner_a: np.ndarray, inner_b: np.ndarray) -> np.ndarray:
@@ -259,4 +272,4 @@ def score_links(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies meet in every document."""
-    return score_links(stored(align_tokens(documents(spark, data_dir)), "token-alignment"))
+    return score_links(stored(align_tokens(documents(spark, data_dir), packed=True), "token-alignment"))

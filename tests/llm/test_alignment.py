@@ -74,8 +74,9 @@ ODD = [(1, None), (2, ""), (3, " "), (4, "a"), (5, "  two  spaces \n\n\tTabs"),
 
 def test_odd_texts(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string").selectExpr("*", "1 as a_ids", "2 as n_a")
-    got = [tuple(r) for r in score_links(align_tokens(docs)).collect()]
-    assert sorted(got, key=repr) == sorted(_expected(ODD), key=repr)
+    for packed in (False, True):
+        got = [tuple(r) for r in score_links(align_tokens(docs, packed=packed)).collect()]
+        assert sorted(got, key=repr) == sorted(_expected(ODD), key=repr)
 
 
 def test_empty_table(spark):
