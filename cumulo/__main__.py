@@ -12,13 +12,14 @@ A job name is the name of a ``run_<job>`` function in ``cumulo.plans`` or
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from cumulo.plans import actors, catalogue, traffic
+from cumulo.plans import actors, catalogue, repairs, traffic, visits
 from cumulo.session import build_session
 from cumulo.streaming import traffic as streams
 
-MODULES = (actors, traffic, catalogue, streams)
+MODULES = (actors, repairs, traffic, visits, catalogue, streams)
 
 
 def jobs() -> dict:
@@ -30,8 +31,10 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    return int(text) if text.lstrip("-").isdigit() else text
+def _value(job, name: str, text: str):
+    """``text`` as the type that the job declares for this parameter."""
+    declared = inspect.signature(job).parameters.get(name)
+    return int(text) if declared is not None and declared.annotation == "int" else text
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -50,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job, the folder of input tables and --out (see --list)")
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(f"cumulo-{args.job}")
-    result = available[args.job](spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
+    result = available[args.job](spark, args.data_dir, **{k: _value(available[args.job], k, v) for k, v in params.items()})
     result.write.mode("errorifexists").parquet(args.out)
     return 0
 

@@ -10,6 +10,8 @@ de-duplication and the two equi-joins artist -> listing -> album.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from cumulo.functions.arrays import sum_array
 from cumulo.functions.dates import release_date_well_formed, release_year, release_year_text
 from cumulo.session import new_run_dir
+from cumulo.sources import fs
 from cumulo.sources.schemas import ALBUMS, PLAYLIST_ITEMS
 from cumulo.sources.store import VersionedTable
 from cumulo.sources.tables import conform, read_table, table_path
@@ -349,6 +352,17 @@ def write_album_csv(lengths: DataFrame, path: str) -> None:
     album_csv_rows(lengths).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+def publish_album_csv(lengths: DataFrame, path: str) -> None:
+    """Write the album export of a few playlists as one file, replacing an earlier one in a single step.
+
+    Readers of ``path`` see the old file or the new one, also if the job stops halfway.
+    """
+    spark, draft = lengths.sparkSession, f"{path}.{uuid.uuid4().hex[:8]}.draft"
+    write_album_csv(lengths.coalesce(1), draft)
+    fs.move(spark, fs.files(spark, draft, ".csv")[0], path, replace=True)
+    fs.remove_own(spark, draft)
+
+
 def read_album_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an album export written by :func:`write_album_csv` back under its declared columns."""
     schema = (f"`{CSV_HEADER[0]}` string, `{CSV_HEADER[1]}` bigint, `{CSV_HEADER[2]}` string, "
@@ -460,6 +474,20 @@ def run_album_lengths_csv(spark: SparkSession, data_dir: str, path: str | None =
     return read_album_csv(spark, path)
 
 
+def run_playlist_album_export(spark: SparkSession, data_dir: str, playlist: str = "best_blues_2021", registry: str = "public",
+                              path: str | None = None) -> DataFrame:
+    """The album export of the playlists with one name, written as a CSV file to ``path`` and read back.
+
+    A playlist that is not registered under exactly this name is an error, and
+    leaves an earlier export as it is.
+    """
+    if select_playlists(read_table(spark, data_dir, "playlists"), [playlist], registry).isEmpty():
+        raise LookupError(f"no playlist {playlist!r} in registry {registry!r}")
+    path = path or f"{new_run_dir(spark, 'playlist_album_export')}/albums.csv"
+    publish_album_csv(_lengths(spark, data_dir, playlist=playlist, registry=registry), path)
+    return read_album_csv(spark, path).toDF("year_released", "album_length_ms", "album_name", "artist")
+
+
 def run_land_albums_json(spark: SparkSession, json_path: str, out_dir: str) -> DataFrame:
     """Land album detail records delivered as JSON lines at ``json_path``."""
     return land_json(spark, json_path, ALBUMS, out_dir)

@@ -159,3 +159,8 @@ WITH {_lengths(False)}
 SELECT album_uri, count(DISTINCT artist_uri) AS artists
 FROM kept WHERE artist_uri IN (SELECT artist_uri FROM primary_artists) AND album_uri NOT IN (SELECT uri FROM albums)
 GROUP BY album_uri"""
+
+PLAYLIST_ALBUM_EXPORT_SQL = f"""
+SELECT e.year_released, e.album_length_ms, e.album_name, e.artist
+FROM ({ALBUM_LENGTHS_SQL}) e
+JOIN (SELECT DISTINCT uri FROM playlists WHERE name = 'best_blues_2021' AND registry = 'public') p ON p.uri = e.playlist_uri"""

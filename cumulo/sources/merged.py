@@ -85,8 +85,8 @@ class MergedTable:
 
     ``merge`` turns rows of several runs (with a ``run`` column) into the rows
     that they stand for; it must give the same in whatever steps runs are
-    merged.  Without it, all rows count.  With ``part``, a date column, a reader or an
-    addition touches only the runs of its own days.
+    merged.  Without it, all rows count.  With ``part``, a column of few values such
+    as a day, a reader or an addition touches only the runs of its own days.
 
     Merged runs stay on disk for readers that still use them.  With
     ``remove_merged``, the runs that this object wrote itself are deleted one
@@ -150,16 +150,17 @@ class MergedTable:
         names = [(path.rsplit("/", 1)[1], size) for path, size in found]
         return run, {name: [f"{run}/{name}", size] for name, size in names if name.startswith(f"{self.part}=")}
 
-    def add(self, rows: DataFrame, inputs: list[str] | None = None, **notes) -> None:
+    def add(self, rows: DataFrame, inputs: list[str] | None = None, replace: bool = False, **notes) -> None:
         """Add rows in one commit, which also records ``inputs`` as taken in, and ``notes``.
 
+        With ``replace``, they take the place of all earlier rows of their days.
         Notes of earlier commits last until they are given anew.
         """
         number, entry = self._merge_runs()
         parts = entry.get("parts", {})
         run, written = self._write(rows, number)
         for name, folder in written.items():
-            parts.setdefault(name, []).append(folder)
+            parts[name] = [folder] if replace else [*parts.get(name, []), folder]
         taken = self._with_inputs(entry.get("inputs", []), inputs, number) if inputs else entry.get("inputs", [])
         self.log.publish(number, {**entry, **notes, "parts": parts, "inputs": taken, "added": run})
 

@@ -103,3 +103,19 @@ def test_export_of_one_playlist_to_a_chosen_folder(spark, odd_dir, tmp_path):
     got = C.run_album_lengths_csv(spark, odd_dir, path=path, playlist=chosen).count()
     assert got == everything.filter(everything.playlist_uri.isin(uris)).count() > 0
     assert C.read_album_csv(spark, path).count() == got
+
+
+def test_export_replaces_the_earlier_file_in_one_step(spark, sf_dir, tmp_path, monkeypatch):
+    path = tmp_path / "export" / "albums.csv"
+    assert_same(C.run_playlist_album_export(spark, sf_dir, path=str(path)), sf_dir, S.PLAYLIST_ALBUM_EXPORT_SQL)
+    before = path.read_bytes()
+    assert before.startswith(b"Year Released,Album Length,Album Name,Artist")
+    with pytest.raises(LookupError):
+        C.run_playlist_album_export(spark, sf_dir, playlist="Best_blues_2021", path=str(path))
+    with monkeypatch.context() as patch:
+        patch.setattr(C.fs, "move", lambda *a, **b: 1 / 0)  # stopped just before the file is in place
+        with pytest.raises(ZeroDivisionError):
+            C.run_playlist_album_export(spark, sf_dir, path=str(path))
+    assert path.read_bytes() == before
+    C.publish_album_csv(C.run_album_lengths(spark, sf_dir).limit(1), str(path))
+    assert path.read_bytes() != before and C.read_album_csv(spark, str(path)).count() == 1

@@ -18,6 +18,11 @@ def test_runs_a_job_with_parameters(spark, data_root, tmp_path):
     assert rows and all(0 <= r["active_days"] <= 7 for r in rows)
 
 
+def test_numbers_stay_text_where_a_job_wants_text(data_root, tmp_path):
+    with pytest.raises(LookupError, match="'2021'"):
+        main(["playlist_album_export", f"{data_root}/sf0.001", "--out", str(tmp_path / "out"), "--param", "playlist=2021"])
+
+
 def test_rejects_unknown_job(capsys):
     with pytest.raises(SystemExit):
         main(["no_such_job", "/nowhere", "--out", "/nowhere"])
