@@ -17,9 +17,10 @@ import sys
 
 from cumulo.plans import actors, catalogue, repairs, traffic, visits
 from cumulo.session import build_session
+from cumulo.streaming import sessions
 from cumulo.streaming import traffic as streams
 
-MODULES = (actors, repairs, traffic, visits, catalogue, streams)
+MODULES = (actors, repairs, traffic, visits, catalogue, streams, sessions)
 
 
 def jobs() -> dict:

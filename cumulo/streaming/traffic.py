@@ -1,6 +1,6 @@
 """Continuous versions of the traffic loads, fed by a stream of web events.
 
-Progress lives in the query's checkpoint folder; results go to versioned
+Progress lives in the query's checkpoint folder; results go to merged
 tables through :class:`KeyedUpsertSink` or Spark's exactly-once file sink, so
 a query stopped at any point restarts from its checkpoint without losing or
 repeating events.  No watermark drops late events: they count by event time
@@ -9,6 +9,8 @@ however late they arrive, so the aggregation state is one entry per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,13 +47,18 @@ def host_day_hits(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hits")))
 
 
+def start_batches(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
+    """Start a stream whose micro-batches go to ``write_batch``."""
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_keyed(aggregate: DataFrame, sink: KeyedUpsertSink, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Start an update-mode aggregation writing into a keyed upsert sink."""
-    writer = (aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink.write_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(aggregate, sink.write_batch, checkpoint, available_now, "update")
 
 
 def dedup_events(stream: DataFrame, watermark: str) -> DataFrame:
@@ -84,7 +91,7 @@ def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str, watermark: str
     return writer.start()
 
 
-def _table_folder(data_dir: str) -> tuple[str, str]:
+def table_folder(data_dir: str) -> tuple[str, str]:
     path = table_path(data_dir, "web_events")
     folder, name = path.rsplit("/", 1)
     return folder, name
@@ -93,7 +100,7 @@ def _table_folder(data_dir: str) -> tuple[str, str]:
 def run_user_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events table through the date-list aggregation to completion; return the table."""
     run = new_run_dir(spark, "user_devices_stream")
-    folder, name = _table_folder(data_dir)
+    folder, name = table_folder(data_dir)
     agg = user_devices_datelists(event_stream(spark, folder, name), read_table(spark, data_dir, "devices"))
     sink = KeyedUpsertSink(spark, f"{run}/user_devices", ["user_id", "browser_type"], agg.schema)
     start_keyed(agg, sink, f"{run}/checkpoint").awaitTermination()
@@ -103,7 +110,7 @@ def run_user_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_host_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events table through the host-day hit counts to completion; return the table."""
     run = new_run_dir(spark, "host_hits_stream")
-    folder, name = _table_folder(data_dir)
+    folder, name = table_folder(data_dir)
     agg = host_day_hits(event_stream(spark, folder, name))
     sink = KeyedUpsertSink(spark, f"{run}/host_hits", ["host", "day"], agg.schema)
     start_keyed(agg, sink, f"{run}/checkpoint").awaitTermination()
@@ -113,6 +120,6 @@ def run_host_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_web_events_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events table through de-duplication to completion; return the events kept."""
     run = new_run_dir(spark, "web_events_dedup_stream")
-    folder, name = _table_folder(data_dir)
+    folder, name = table_folder(data_dir)
     start_dedup(event_stream(spark, folder, name), f"{run}/events", f"{run}/checkpoint").awaitTermination()
     return DistinctEventSink(spark, f"{run}/events").current()

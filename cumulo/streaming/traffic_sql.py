@@ -15,3 +15,15 @@ FROM web_events WHERE host IS NOT NULL GROUP BY 1, 2"""
 
 WEB_EVENTS_DEDUP_STREAM_SQL = """
 SELECT DISTINCT user_id, device_id, referrer, host, url, event_time FROM web_events"""
+
+WEB_SESSIONS_STREAM_SQL = """
+WITH e AS (
+    SELECT user_id, event_time, url, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS before
+    FROM web_events WHERE user_id IS NOT NULL),
+n AS (
+    SELECT *, count(*) FILTER (before IS NULL OR event_time > before + INTERVAL 30 MINUTE)
+              OVER (PARTITION BY user_id ORDER BY event_time) AS number
+    FROM e)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS hits,
+       (list(url ORDER BY event_time, url))[1] AS entry_url
+FROM n GROUP BY user_id, number"""

@@ -8,6 +8,7 @@ from cumulo.sources.schemas import WEB_EVENTS
 from cumulo.sources.tables import read_table
 from cumulo.streaming import traffic as S
 from cumulo.streaming import traffic_sql as Q
+from cumulo.streaming.sessions import VisitSink, run_web_sessions_stream
 from cumulo.streaming.sinks import DistinctEventSink, KeyedUpsertSink
 from tests.oracle import assert_same, spark_rows
 
@@ -15,6 +16,7 @@ CASES = [
     (S.run_user_devices_stream, Q.USER_DEVICES_STREAM_SQL),
     (S.run_host_hits_stream, Q.HOST_HITS_STREAM_SQL),
     (S.run_web_events_dedup_stream, Q.WEB_EVENTS_DEDUP_STREAM_SQL),
+    (run_web_sessions_stream, Q.WEB_SESSIONS_STREAM_SQL),
 ]
 
 
@@ -140,3 +142,26 @@ def test_restart_without_the_last_commit(spark, odd_dir, tmp_path):
                 lost.unlink(missing_ok=True)
         want = host_daily(events).select("host", "day", "hits") if start == "keyed" else events.distinct()
         assert spark_rows(sink.current()) == spark_rows(want)
+
+
+def test_late_hits_extend_and_join_visits(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    draw = random.Random(8)
+    midnight = dt.datetime(2023, 1, 2)
+    # Made-up hits around midnight, in steps of 10 minutes and a microsecond more or less, in random order.
+    hits = [(draw.choice([None, 1, 2, 3]), None, None, None, draw.choice(["/a", "/b", "/B", ""]),
+             midnight + dt.timedelta(minutes=10 * draw.randrange(-60, 60), microseconds=draw.choice([-1, 0, 1]))) for _ in range(150)]
+    expected = {}
+    for user, _, _, _, url, at in sorted((h for h in hits if h[0]), key=lambda h: (h[0], h[5], h[4])):
+        visits = expected.setdefault(user, [])
+        if visits and at - visits[-1][1] <= dt.timedelta(minutes=30):
+            visits[-1][1:3] = [at, visits[-1][2] + 1]
+        else:
+            visits.append([at, at, 1, url])
+    sink = VisitSink(spark, str(tmp_path))
+    for number in range(12):
+        for _ in range(2):  # every batch is replayed once
+            sink.write_batch(spark.createDataFrame(hits[number::12], WEB_EVENTS).coalesce(1), number)
+    assert spark_rows(sink.current()) == sorted(((user, *visit) for user, visits in expected.items() for visit in visits), key=repr)
