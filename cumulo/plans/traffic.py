@@ -655,7 +655,7 @@ def run_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_user_devices_daily_load(spark: SparkSession, data_dir: str, day: str = "2023-01-31") -> DataFrame:
     """State of ``day`` by one real daily load on top of the stored state of the day before."""
     run = new_run_dir(spark, "user_devices_daily_load")
-    activity = daily_activity(events(spark, data_dir), devices(spark, data_dir))
+    activity = daily_activity(events(spark, data_dir), devices(spark, data_dir), SPAN_START, day)
     store = VersionedTable(spark, f"{run}/user_devices", USER_DEVICES, bucket_keys=USER_KEYS)
     d = _day(day)
     if d > _day(SPAN_START):
