@@ -164,3 +164,22 @@ PLAYLIST_ALBUM_EXPORT_SQL = f"""
 SELECT e.year_released, e.album_length_ms, e.album_name, e.artist
 FROM ({ALBUM_LENGTHS_SQL}) e
 JOIN (SELECT DISTINCT uri FROM playlists WHERE name = 'best_blues_2021' AND registry = 'public') p ON p.uri = e.playlist_uri"""
+
+_ALL_PAGES = """(SELECT playlist_uri, page_offset, fetched_at, items FROM playlist_items
+    UNION ALL SELECT playlist_uri, page_offset, fetched_at, items FROM playlist_items_refetched)"""
+
+ALBUM_LENGTHS_REFRESH_SQL = f"""
+WITH before AS (WITH {_lengths(False)} SELECT * FROM lengths),
+after AS (WITH {_lengths(False).replace("FROM playlist_items", f"FROM {_ALL_PAGES}")} SELECT * FROM lengths),
+copies AS (
+    SELECT playlist_uri, page_offset, fetched_at, CAST(to_json({{'i': items}}) AS VARCHAR) AS content, source
+    FROM (SELECT *, 'first' AS source FROM playlist_items UNION ALL SELECT *, 'all' FROM {_ALL_PAGES})),
+latest AS (SELECT *, max(fetched_at) OVER (PARTITION BY source, playlist_uri, page_offset) AS latest FROM copies),
+held AS (
+    SELECT playlist_uri FROM latest WHERE fetched_at = latest
+    GROUP BY source, playlist_uri, page_offset HAVING count(DISTINCT content) > 1),
+both_ AS (
+    SELECT *, 'kept' AS change FROM before INTERSECT SELECT *, 'kept' FROM after
+    UNION ALL (SELECT *, 'added' FROM (SELECT * FROM after EXCEPT SELECT * FROM before))
+    UNION ALL (SELECT *, 'removed' FROM (SELECT * FROM before EXCEPT SELECT * FROM after)))
+SELECT * FROM both_ WHERE playlist_uri NOT IN (SELECT playlist_uri FROM held)"""
