@@ -80,10 +80,13 @@ def score_texts(docs: DataFrame, model: BackoffModel, id_col: str = "doc_id", te
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("row"))
-    tokens = rows.select("row", F.explode(_pairs(F.col("text"))).alias("pair")).select("row", "pair.*")
-    looked_up = tokens.join(model.pairs, ["before", "word"], "left")
-    found = looked_up.where("log_share is not null").select("row", "n", "log_share")
-    backed_off = looked_up.where("log_share is null").select("row", "before", "word").join(
+    # Nothing here is null, but with these filters both uses of the join read the same rows and columns of either side,
+    # which Spark then shuffles once.
+    tokens = rows.select("row", F.explode(_pairs(F.col("text"))).alias("pair")).select("row", "pair.*").where(
+        "before is not null and word is not null")
+    looked_up = tokens.join(model.pairs.where("log_share is not null and n is not null"), ["before", "word"], "left")
+    found = looked_up.where("log_share is not null and n is not null").select("row", "n", "log_share")
+    backed_off = looked_up.where("log_share is null and n is null").select("row", "before", "word").join(
         model.singles, "word", "left").join(model.after, "before", "left").select(
         "row", "n", (F.log10(F.coalesce("backoff", F.lit(1.0))) + F.log10(F.coalesce("share", F.lit(model.unseen)))).alias("log_share"))
     # One more count for every known word and for all unknown ones together: these shares sum to 1.
