@@ -141,8 +141,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
 
     ``is_query`` is a condition on the column ``vec_id``.  Gives ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product.  A row
-    is no neighbour of its own id.  Unusable vectors take no part; see
-    ``usable_vectors``.
+    is no neighbour of its own id.  Rows with one id and vector count once; if
+    the rows of a query's id differ, its smallest vector is searched for.
+    Unusable vectors take no part; see ``usable_vectors``.
 
     A tree of clusters, fitted on a bounded sample, gives every vector a leaf.
     A query visits leaves best first.  How many is found beforehand: some
@@ -162,8 +163,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
     def leaf(batch: pa.Array) -> pa.Array:
         return pa.array(tree.assign(batch.flatten().to_numpy().reshape(len(batch), -1)) if len(batch) else [], pa.int32())
 
-    index = materialize(usable.withColumn("leaf", leaf("vector")))
-    queries = index.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    index = materialize(usable.distinct().withColumn("leaf", leaf("vector")))
+    queries = index.where(is_query).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("query"))
     visits = _calibrated_visits(index, queries, tree, k, recall)
 
     @F.arrow_udf("array<int>")

@@ -79,3 +79,10 @@ def test_scores_of_odd_rows(spark):
     empty = score_texts(docs, BackoffModel(docs.limit(0))).collect()
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in empty)
     assert score_texts(docs.limit(0), BackoffModel(docs)).count() == 0
+
+
+def test_repeated_rows_count_once(spark, sf_dir):
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    once, twice = (sorted(map(tuple, nearest_neighbours(rows, F.col("vec_id") % 50 == 0, recall=1.0).collect()))
+                   for rows in (vectors, vectors.union(vectors.where("vec_id % 4 = 0"))))
+    assert [r[:3] for r in once] == [r[:3] for r in twice] and len({r[2] for r in twice if r[0] == twice[0][0]}) == 20
