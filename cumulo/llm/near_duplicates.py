@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulo.llm.columns import documents, materialize, stored, words
@@ -109,9 +109,10 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
     the one with the smallest ``row`` stands for all.  Texts whose sketches
     agree share a bucket.  Each bucket has a leader, by one of several fixed
     orders, and its texts are first aligned with that leader, which connects
-    large groups in as many steps as they have texts.  Then all texts that share
-    a bucket and are not connected yet are aligned with each other, so that no
-    link depends on the choice of leaders.
+    large groups in as many steps as they have texts.  Texts that share a bucket
+    and are not connected yet are then looked up by their rarest shingles, which
+    finds every similar pair among them, so that no link depends on the choice
+    of leaders.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,22 +152,65 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
         return both.select("a", "b", similarity("tokens_a", "tokens_b").alias("similarity")).where(F.col("similarity") >= SIMILARITY)
 
     links = materialize(linked(pairs))
-    return links.union(linked(_unconnected_pairs(members, links)))
+    listed = _listed_shingles(_unconnected_texts(members, links), tokens)
+    links = materialize(links.union(linked(_pairs_with_leaders(listed))))
+    return links.union(linked(_unconnected_pairs(listed, links)))
 
 
-def _unconnected_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of texts that share a bucket, neither being its leader, and that ``links`` does not connect."""
+def _unconnected_texts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Texts in buckets that ``links`` leaves in several parts; the leaders are compared with all already."""
     components = connected_components(links.select("a", "b")).withColumnRenamed("node", "text_key")
-    rest = materialize(members.where("text_key != leader").join(components, "text_key", "left").select(
-        "bucket", "text_key", F.coalesce("component", "text_key").alias("component")))
-    # Of two unconnected texts, at least one is outside the bucket's largest component.
-    sizes = rest.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where(
-        "parts > 1").select("bucket", "largest")
-    outside = rest.join(largest, "bucket").where("component != largest").select(
-        "bucket", F.col("text_key").alias("other"), F.col("component").alias("other_component"))
-    return materialize(rest.join(outside, "bucket").where("component != other_component").select(
-        F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b")).distinct())
+    rest = members.where("text_key != leader").join(components, "text_key", "left").select(
+        "bucket", "text_key", F.coalesce("component", "text_key").alias("component"))
+    split = rest.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first != last")
+    return materialize(rest.join(split, "bucket", "left_semi").select("text_key").distinct())
+
+
+def _listed_shingles(texts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The shingles by which a text can find all that are as similar as ``SIMILARITY``.
+
+    Order the shingles of all texts from rare to common.  The first one that two
+    similar texts share is then followed, in both, by all others that they
+    share, so it stands near the beginning.  ``behind`` counts the shingles from
+    one on, itself included; those with too few behind them are left out, and
+    so are those of a single text.  Texts that have much of their own besides
+    a common passage or template thus list nothing that others have.
+    """
+    @F.arrow_udf("array<long>")
+    def labelled(tokens: pa.Array) -> pa.Array:
+        return pa.array([shingles(row.values.to_numpy(zero_copy_only=False)).view(np.int64) for row in tokens], pa.list_(pa.int64()))
+
+    found = stored(tokens.join(texts, "text_key", "left_semi").select("text_key", labelled("tokens").alias("shingles")).select(
+        "text_key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "near-duplicates")
+    shared = found.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    from_common = Window.partitionBy("text_key").orderBy(F.desc("texts"), "shingle")
+    return stored(found.join(shared, "shingle").withColumn("behind", F.row_number().over(from_common)).where(
+        F.col("behind") >= SIMILARITY * F.col("size") - 1e-6).select("shingle", "text_key", "size", "behind"), "near-duplicates")
+
+
+def _pairs_with_leaders(listed: DataFrame) -> DataFrame:
+    """Every text with the one that has most in common with the others, for each shingle that it lists.
+
+    Among edited copies that is the original or the one closest to it, which
+    is similar to more of them than they are to each other.
+    """
+    leaders = listed.groupBy("shingle").agg(
+        F.max(F.struct(F.col("behind") / F.col("size"), "text_key"))["text_key"].alias("leader"))
+    return materialize(listed.join(leaders, "shingle").where("text_key != leader").select(
+        F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b")).distinct())
+
+
+def _unconnected_pairs(listed: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs that list a common shingle with enough behind it in both, and that ``links`` does not connect."""
+    components = connected_components(links.select("a", "b")).withColumnRenamed("node", "text_key")
+    rows = listed.join(components, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+    needed = lambda sizes: SIMILARITY / (1 + SIMILARITY) * sizes - 1e-6
+    # The shorter text of a pair has more of its shingles in common, so fewer of them can be the first.
+    shorter = rows.where(F.col("behind") >= needed(2 * F.col("size"))).alias("x")
+    both = shorter.join(rows.alias("y"), "shingle").where("x.component != y.component and x.size <= y.size").where(
+        F.least("x.behind", "y.behind") >= needed(F.col("x.size") + F.col("y.size")))
+    return materialize(both.select(F.least("x.text_key", "y.text_key").alias("a"),
+                                   F.greatest("x.text_key", "y.text_key").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
