@@ -69,6 +69,32 @@ def test_pairs_of_terms_matter():
     assert both > 0.8 > 0.3 > max(one, other)
 
 
+def test_pairs_matter_among_thousands_of_terms():
+    """Term 0 is harmful only beside term 1, and either alone is as common in harmless texts."""
+    rng = np.random.default_rng(6)
+    drawn = lambda own: np.unique(np.concatenate([own, rng.integers(10, 9000, 60)]))
+    kinds = [([0, 1], 1.0)] * 600 + [([0], 0.0)] * 900 + [([1], 0.0)] * 900 + [([], 0.0)] * 1600
+    lists, labels = [drawn(np.array(own, np.int64)) for own, _ in kinds], np.array([label for _, label in kinds])
+    order = rng.permutation(len(kinds))
+    model = FactorizationMachine([lists[i] for i in order], labels[order])
+    assert len(model.terms) > 8000
+    score = lambda own: np.array([model.score(terms, np.array([len(terms)]))[0] for terms in (drawn(np.array(own, np.int64)) for _ in range(50))])
+    assert (score([0, 1]) > 0.5).mean() > 0.9
+    assert max((score(own) > 0.5).mean() for own in ([0], [1], [])) < 0.1
+
+
+def test_scores_are_sums_over_terms_and_pairs():
+    rng = np.random.default_rng(7)
+    lists = [np.unique(rng.integers(0, 40, 8)) for _ in range(200)]
+    model = FactorizationMachine(lists, np.array([float(3 in terms) for terms in lists]))
+    for terms in [*lists[:20], np.array([1, 2, 5000])]:
+        known = [model.weights[model.place[term]] for term in terms if model.place[term] >= 0]
+        raw = model.bias + sum(own[0] for own in known) + sum(
+            float(known[i][1:] @ known[j][1:]) for i in range(len(known)) for j in range(i))
+        expected = 1 / (1 + np.exp(-(model.scale * raw + model.shift)))
+        assert model.score(terms, np.array([len(terms)]))[0] == pytest.approx(expected, rel=1e-3, abs=1e-6)
+
+
 def test_held_out_texts_are_told_apart(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     rows = document_toxicity(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id").toPandas()
