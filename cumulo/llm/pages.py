@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Markup in the order in which it must be recognised: comments, elements without readable text, tags.
+#: A quote opens a value only after an equals sign, and what is never closed ends with the page.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>=]|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements that never hold the article.
 _ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "button", "iframe", "menu", "dialog"}
 #: Words in class, id or role that mark what stands around an article.
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal|"
+_ASIDE_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal|"
     r"nav\w*|menu|breadcrumbs?|sidebar|widget|footer|header|masthead|comments?|replies|disqus|share|sharing|social|related|"
-    r"recommended|pagination|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+    r"recommended|pagination|complementary|contentinfo|search)")
+_ASIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_ASIDE_WORD}(?:$|[\s_-])", re.I)
+#: A paragraph's name may tell of its subject, as in "social-history", so that all its words must be of that kind.
+_ASIDE_PARAGRAPH = re.compile(rf"(?:^|\s){_ASIDE_WORD}(?:[_-]{_ASIDE_WORD})*(?:$|\s)", re.I)
+#: The part of an article that holds its title.
+_TITLE_NAMES = re.compile(r"\b(?:article|entry|post|story)[_-]+header\b", re.I)
 #: Elements without an end tag, and elements that stand inside a line of text.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
@@ -36,6 +42,13 @@ _SPACE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
+def _named_aside(tag: str, names: str) -> bool:
+    """Whether an element's names tell that it stands beside the article; a heading's only repeat its words."""
+    if tag in _HEADINGS or tag in ("html", "body"):
+        return False
+    return bool((_ASIDE_PARAGRAPH if tag == "p" else _ASIDE_NAMES).search(_TITLE_NAMES.sub("", names)))
+
+
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The page's blocks of text in order: tag path, text, and how many of its characters are links.
 
@@ -88,7 +101,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             if tag in ("article", "main"):
                 for i in aside:
                     wraps[i] = None if wraps[i] is None else True
-            elif tag in _ASIDE_TAGS or tag not in ("html", "body") and _ASIDE_NAMES.search(names):
+            elif tag in _ASIDE_TAGS or _named_aside(tag, names):
                 aside = (*aside, len(wraps))
                 wraps.append(None if tag in _ASIDE_TAGS - {"form"} else False)
             stack.append((tag, f"{tag}.{names}" if names else tag, aside))

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,21 @@ def test_wrappers_of_the_page_are_not_aside():
         assert main_text(f"<body>{start}{article}{end}</body>") == "A sentence, which says something."
 
 
+def test_names_of_an_article_s_own_parts_do_not_drop_them():
+    page = """<body><article><div class="entry-header"><h1>Title</h1></div><p class="social-history">Work, pay and rest.</p>
+<h2 id="related-work">Related work</h2><p>Others, too, wrote about it.</p><p class="cookie-notice">We use cookies.</p>
+<p class="text advert">Buy this.</p><div class="related-posts"><p>Read on, there.</p></div></article></body>"""
+    assert main_text(page).split("\n") == ["Title", "Work, pay and rest.", "Related work", "Others, too, wrote about it."]
+
+
+def test_stray_and_unclosed_quotes():
+    assert main_text('<p><img alt="5" wide"></p><p title=a"b>One, "two".</p><p>Three.</p>') == 'One, "two".\nThree.'
+    start = time.process_time()
+    for start_of_tag in ('<a b="', "<a b='c' d=", "<!", "<script ", "<p "):
+        main_text("<p>Text.</p>" + start_of_tag * 100_000)
+    assert time.process_time() - start < 10
+
+
 def test_pages_of_any_kind(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "no markup, at all"), (4, "u", "<p>unclosed <b attr='>'>x"), (4, "u", "<nav>only</nav>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit(1))
