@@ -62,11 +62,14 @@ class FactorizationMachine:
 
     def _fit(self, lists: list[np.ndarray], labels: np.ndarray, rate: float) -> None:
         rng = np.random.default_rng(0)
-        flat = np.concatenate([*lists, np.empty(0, np.int64)]).astype(np.int64)
-        self.terms = np.unique(flat)
+        seen, with_toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+        for terms, label in zip(lists, labels, strict=True):
+            np.add.at(seen, terms, 1)
+            np.add.at(with_toxic, terms, label)
+        self.terms = np.flatnonzero(seen)
         self.place = np.full(BUCKETS, -1)
         self.place[self.terms] = np.arange(len(self.terms))
-        evidence = _evidence(self.place[flat], labels[np.repeat(np.arange(len(lists)), [len(terms) for terms in lists])], labels)
+        evidence = _evidence(seen[self.terms], with_toxic[self.terms], labels)
         values = np.clip(evidence / FULL_EVIDENCE, LEAST_VALUE, 1).astype(np.float32)[:, None]
 
         share = (labels.sum() + 1) / (len(labels) + 2)
@@ -76,10 +79,11 @@ class FactorizationMachine:
         weights[:, 0] = 0
         squares, bias_squares = np.full_like(weights, 1e-8), 1e-8
         filled = np.array([i for i in rng.permutation(len(lists)) if len(lists[i])], np.int64)
-        batches = [_Batch([self.place[lists[i]] for i in part], labels[part].astype(np.float32))
-                   for part in (filled[start:start + BATCH] for start in range(0, len(filled), BATCH))]
-        for _ in range(max(5, -(-STEPS // len(batches))) if batches else 0):
-            for batch in (batches[i] for i in rng.permutation(len(batches))):
+        parts = [filled[start:start + BATCH] for start in range(0, len(filled), BATCH)]
+        for _ in range(max(5, -(-STEPS // len(parts))) if parts else 0):
+            for part in (parts[i] for i in rng.permutation(len(parts))):
+                # Made anew in each pass, so that the terms are held in memory once.
+                batch = _Batch([self.place[lists[i]] for i in part], labels[part].astype(np.float32))
                 value = values[batch.used]
                 own = weights[batch.used] * value
                 sums = np.add.reduceat(own[batch.at], batch.texts, axis=0)
@@ -115,10 +119,8 @@ def _logistic(raw: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(raw, -50, 50)))
 
 
-def _evidence(flat: np.ndarray, toxic: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _evidence(seen: np.ndarray, with_toxic: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """How much each term's presence depends on the label: the likelihood-ratio statistic, about 1 by chance."""
-    seen = np.bincount(flat).astype(float)
-    with_toxic = np.bincount(flat, weights=toxic)
     total, positive = max(len(labels), 1), labels.sum()
 
     def part(count, expected):
