@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulo.functions.arrays import append_arrays
 from cumulo.operators.keys import assert_valid_keys
 
-_IN_OLD = "_in_old"
-_IN_NEW = "_in_new"
+IN_OLD = "_in_old"
+IN_NEW = "_in_new"
 
 
-def merge_snapshot(prev: DataFrame, delta: DataFrame, keys: list[str], rules: dict[str, Column]) -> DataFrame:
+def merge_snapshot(prev: DataFrame, delta: DataFrame, keys: list[str], rules: dict[str, Column],
+                   only_if: Column | None = None) -> DataFrame:
     """Full outer join of the stored state ``prev`` with this period's ``delta`` on ``keys``.
 
     ``rules`` map each output column to an expression over ``old.<col>``,
     ``new.<col>`` and the presence flags ``old._in_old`` / ``new._in_new``.
     Keys come out coalesced.  Reduce ``delta`` to one row per key first, so a
-    hot key costs one row in the join.
+    hot key costs one row in the join.  Rows of ``prev`` that do not meet the
+    condition ``only_if`` match nothing and stay as they are.
     """
-    old = prev.withColumn(_IN_OLD, F.lit(True)).alias("old")
-    new = delta.withColumn(_IN_NEW, F.lit(True)).alias("new")
-    joined = new.join(old, on=keys, how="full")
-    return joined.select(*[F.col(k) for k in keys], *[expr.alias(name) for name, expr in rules.items()])
+    old = prev.withColumn(IN_OLD, F.lit(True)).alias("old")
+    new = delta.withColumn(IN_NEW, F.lit(True)).alias("new")
+    if only_if is None:
+        joined, key = new.join(old, on=keys, how="full"), F.col
+    else:
+        same_key = reduce(lambda a, b: a & b, [F.col(f"new.{k}") == F.col(f"old.{k}") for k in keys])
+        joined = new.join(old, same_key & only_if, "full")
+        key = lambda k: F.coalesce(F.col(f"new.{k}"), F.col(f"old.{k}")).alias(k)
+    return joined.select(*[key(k) for k in keys], *[expr.alias(name) for name, expr in rules.items()])
 
 
 def in_old() -> Column:
-    return F.coalesce(F.col(f"old.{_IN_OLD}"), F.lit(False))
+    return F.coalesce(F.col(f"old.{IN_OLD}"), F.lit(False))
 
 
 def in_new() -> Column:
-    return F.coalesce(F.col(f"new.{_IN_NEW}"), F.lit(False))
+    return F.coalesce(F.col(f"new.{IN_NEW}"), F.lit(False))
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str], replace: tuple[str, ...] = (),

@@ -45,8 +45,11 @@ def roll_forward(store: VersionedTable, periods: Sequence,
     of each step starts from Parquet rather than growing with the loop.  Each
     commit records the attempt it was made from.  ``max_steps`` bounds the work
     done by this call (a scheduled slice of a long backfill); calling again
-    resumes where it stopped.  Returns the periods that are now up to date.
+    resumes where it stopped.  Each of ``fingerprints`` gives the ``rows`` of its
+    period, from which the state's buckets are sized.  Returns the periods that are now up to date.
     """
+    if fingerprints:
+        store.size_buckets(sum(facts["rows"] for facts in fingerprints.values()))
     start = first_period_to_run(store, periods, fingerprints)
     stop = len(periods) if max_steps is None else min(len(periods), start + max_steps)
     attempt = store.committed()[str(periods[start - 1])] if 0 < start < stop else None

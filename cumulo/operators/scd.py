@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulo.operators.merge import in_new, in_old, merge_snapshot
+from cumulo.operators.merge import IN_NEW, IN_OLD, merge_snapshot
 
 
 def _all(conds):
@@ -55,28 +55,25 @@ def scd2_increment(history: DataFrame, current: DataFrame, keys: list[str], trac
     a new row; a key missing now keeps its open row.  ``with_branch`` adds a
     ``branch`` column naming how each row arose.
     """
-    prev = period - 1
-    row_type = f"struct<{','.join(f'{t}:{dict(current.dtypes)[t]}' for t in tracked)},{start}:int,{end}:int,branch:string>"
-    closed = history.filter(F.col(end) != prev).select(
-        *keys, *tracked, F.col(start), F.col(end), F.lit("closed").alias("branch"))
-    open_rows = history.filter(F.col(end) == prev).select(*keys, *tracked, start, end)
-
-    def row(side, s, e, branch):
-        return F.struct(*[F.col(f"{side}.{t}").alias(t) for t in tracked],
-                        s.cast("int").alias(start), e.cast("int").alias(end), F.lit(branch).alias("branch"))
-
-    same = _all([F.col(f"new.{t}").eqNullSafe(F.col(f"old.{t}")) for t in tracked])
-    p = F.lit(period)
-    rows = (F.when(in_new() & in_old() & same,
-                   F.array(row("new", F.col(f"old.{start}"), p, "unchanged")))
-            .when(in_new() & in_old(),
-                  F.array(row("old", F.col(f"old.{start}"), F.col(f"old.{end}"), "changed_old"),
-                          row("new", p, p, "changed_new")))
-            .when(in_new(), F.array(row("new", p, p, "new")))
-            .otherwise(F.array(row("old", F.col(f"old.{start}"), F.col(f"old.{end}"), "carried")))
-            .cast(f"array<{row_type}>"))
-    merged = merge_snapshot(open_rows, current.select(*keys, *tracked), keys, {"_rows": rows})
-    advanced = merged.select(*keys, F.inline("_rows"))
-    out = closed.unionByName(advanced).withColumn("current_year", F.lit(period).cast("int"))
+    types = dict(current.dtypes)
+    row_type = f"struct<{','.join(f'`{t}`:{types[t]}' for t in tracked)},`{start}`:int,`{end}`:int,branch:string>"
+
+    # As SQL text: put together from columns, this takes as long as a small step's join.
+    def row(side, first, last, branch):
+        return f"struct({', '.join(f'{side}.`{t}`' for t in tracked)}, int({first}), int({last}), '{branch}')"
+
+    same = " AND ".join(f"new.`{t}` <=> old.`{t}`" for t in tracked)
+    began, ended = f"old.`{start}`", f"old.`{end}`"
+    is_open = F.expr(f"{ended} = {period - 1}")
+    rows = F.expr(f"""cast(CASE
+        WHEN new.{IN_NEW} AND old.{IN_OLD} AND {same} THEN array({row("new", began, period, "unchanged")})
+        WHEN new.{IN_NEW} AND old.{IN_OLD} THEN array({row("old", began, ended, "changed_old")}, {row("new", period, period, "changed_new")})
+        WHEN new.{IN_NEW} THEN array({row("new", period, period, "new")})
+        WHEN {ended} = {period - 1} THEN array({row("old", began, ended, "carried")})
+        ELSE array({row("old", began, ended, "closed")}) END AS array<{row_type}>)""")
+    # Ended rows meet nothing, so they pass through the same join as they are.
+    merged = merge_snapshot(history.select(*keys, *tracked, start, end), current.select(*keys, *tracked), keys,
+                            {"_rows": rows}, only_if=is_open)
+    out = merged.select(*keys, F.inline("_rows")).withColumn("current_year", F.lit(period).cast("int"))
     cols = [*keys, *tracked, start, end, "current_year"] + (["branch"] if with_branch else [])
     return out.select(*cols)

@@ -12,7 +12,8 @@ A table with ``bucket_keys`` is *bucketed*: an attempt is written as ``n`` hash
 buckets of the key (the attempt folder records ``n``), and reading it gives
 Spark a bucketed scan.  A keyed merge of such a state with a period's delta
 shuffles only the delta and writes the result back one file per bucket, so the
-stored state never crosses the network.  A chain keeps its number of buckets.
+stored state never crosses the network.  A chain keeps its number of buckets
+until its facts have outgrown them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ _SUCCESS = "_SUCCESS"
 _INPUT = "_INPUT"
 # Suffix of a bucketed attempt folder, with its bucket count; attempt ids are hex, so never match it.
 _BUCKETED = re.compile(r"-buckets(\d+)$")
+#: Rows of facts that one bucket of a chain's state is meant for.  Each bucket costs a task and a file in every period.
+BUCKET_ROWS = 50_000
 
 
 class VersionedTable:
@@ -45,6 +48,16 @@ class VersionedTable:
         if self.bucket_keys and schema is None:
             raise ValueError("a bucketed table needs a declared schema")
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._fewest_buckets = 1
+
+    def size_buckets(self, rows: int) -> None:
+        """Fit the buckets to a chain of states that takes in ``rows`` rows of facts in all.
+
+        There are never more than the table was opened with.  A chain with
+        less than a quarter of the buckets that it needs is dealt anew.
+        """
+        self.buckets = min(self.buckets, max(1, -(-rows // BUCKET_ROWS)))
+        self._fewest_buckets = self.buckets / 4
 
     def _version_dir(self, version) -> str:
         return f"{self.root}/v={version}"
@@ -54,13 +67,13 @@ class VersionedTable:
         """Write ``df`` as a new complete attempt of ``version``; return its folder.
 
         A bucketed table takes its number of buckets from ``previous_attempt``,
-        the state that ``df`` was merged from.
+        the state that ``df`` was merged from, unless these are far too few.
         """
         attempt = (f"{self._version_dir(version)}/attempt={time.time_ns():020d}-"
                    f"{uuid.uuid4().hex[:8]}")
         if self.bucket_keys:
             known = _BUCKETED.search(previous_attempt or "")
-            buckets = int(known.group(1)) if known else self.buckets
+            buckets = int(known.group(1)) if known and int(known.group(1)) >= self._fewest_buckets else self.buckets
             return self._commit_bucketed(df, f"{attempt}-buckets{buckets}", buckets, fingerprint)
         if fingerprint is not None:
             fs.write_text(self.spark, f"{attempt}/{_INPUT}", json.dumps(fingerprint, sort_keys=True))

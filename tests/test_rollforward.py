@@ -1,12 +1,14 @@
 """Resumable period-by-period runs: late facts, interrupted writes, repeated runs. Rows are made up."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from cumulo.operators.rollforward import first_period_to_run
+from cumulo.plans import actors as A
 from cumulo.plans import traffic as T
-from cumulo.sources.schemas import DEVICES, WEB_EVENTS
+from cumulo.sources.schemas import ACTOR_FILMS, ACTORS_HISTORY, DEVICES, WEB_EVENTS
 from cumulo.sources.store import VersionedTable
 from tests.oracle import spark_rows
 
@@ -107,3 +109,14 @@ def test_bucketed_state_chain_gives_the_same_snapshots(spark, sf_dir, tmp_state)
     assert len(state_scan) == 1 and "Exchange" not in plan.split(state_scan[0])[0].splitlines()[-1]
     assert spark_rows(store.read_versions(years)) == spark_rows(A.actor_snapshots(rollup, 1980))
     assert spark.catalog.listTables() == []
+
+
+def test_a_chain_has_buckets_for_its_facts(spark, tmp_state):
+    rows = [("a", "1", "f", 1970, 10, Decimal("7.5"), "x1"), ("b", "2", "g", 1971, 10, Decimal("8.5"), "x2")]
+    history = A.rollforward_history(spark, spark.createDataFrame(rows, ACTOR_FILMS), tmp_state, 1972)
+    store = VersionedTable(spark, f"{tmp_state}/actors_history", ACTORS_HISTORY, bucket_keys=A.KEYS)
+    assert len(store.committed()) == 3 and all(attempt.endswith("-buckets1") for attempt in store.committed().values())
+    # Once its facts have outgrown them, the chain gets more.
+    store.size_buckets(10_000_000)
+    grown = store.commit(history, 1973, previous_attempt=store.attempt_of(1972))
+    assert grown.endswith("-buckets8") and spark_rows(store.read_attempt(grown)) == spark_rows(history)
