@@ -7,14 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cumulo.llm.columns import documents, let, materialize, words
+from cumulo.llm.columns import documents, let, words
 
 #: Hash buckets of the n-gram counts: the model's size whatever the corpus.
 BUCKETS = 1 << 16
-#: Trusted texts that the target side is counted from, at most.
-TRUSTED_TEXTS = 20_000
-#: Labelled texts that the threshold is drawn from, at most.
-THRESHOLD_TEXTS = 5_000
+#: Up to so many labels are sent to every worker, so that texts stay where they are; with more, texts are shuffled by id.
+SENT_LABELS = 4_000_000
 
 
 def _repeat_words(tokens: Column) -> Column:
@@ -55,17 +53,28 @@ def _grams(tokens: Column) -> Column:
                     F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda word, i: bucket(F.get(tokens, i), word)))
 
 
+def _sent(labels: DataFrame) -> DataFrame:
+    """``labels``, marked for a broadcast if there are few enough."""
+    return F.broadcast(labels) if labels.limit(SENT_LABELS + 1).count() <= SENT_LABELS else labels
+
+
+def _half(doc_id: Column) -> Column:
+    """0 or 1, drawn by hash."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(2)).cast("int")
+
+
 def count_grams(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[Row]:
     """How often each bucket's n-grams stand in all texts of ``docs`` (``n``) and in trusted ones (``n_trusted``).
 
-    Trusted are texts whose id stands in the first column of ``trusted_ids``,
-    which is broadcast and must be bounded.
+    Trusted are texts whose id stands in the first column of ``trusted_ids``.
+    ``n_trusted_half`` counts only those of the second half of ids (see ``_half``).
     """
-    trusted = F.broadcast(trusted_ids.toDF("trusted_id").distinct())
+    trusted = _sent(trusted_ids.toDF("trusted_id").distinct())
     grams = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         trusted, F.col("id") == F.col("trusted_id"), "left").select(
-        F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.explode(let(words(F.col("text")), _grams)).alias("gram"))
-    return grams.groupBy("gram").agg(F.count("*").alias("n"), F.sum("trusted").alias("n_trusted")).collect()
+        F.col("trusted_id").isNotNull().cast("long").alias("trusted"), _half(F.col("id")).alias("half"), F.explode(let(words(F.col("text")), _grams)).alias("gram"))
+    return grams.groupBy("gram").agg(F.count("*").alias("n"), F.sum("trusted").alias("n_trusted"),
+                                     F.sum(F.col("trusted") * F.col("half")).alias("n_trusted_half")).collect()
 
 
 def ratios_of(counts: list[Row]) -> list[float]:
@@ -104,8 +113,6 @@ def judge_quality(docs: DataFrame, ratios: list[float], least_ratio: float = 0.0
     windows) and ``kept``: not failed, and a ratio of at least ``least_ratio``.
     A null text counts as one without words.
     """
-    # A folded literal: the lookup costs one array access.
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
     text = F.coalesce(F.col("text"), F.lit(""))
     measured = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text")).select(
         "row", let(words(F.col("text")), lambda tokens: F.struct(
@@ -114,66 +121,74 @@ def judge_quality(docs: DataFrame, ratios: list[float], least_ratio: float = 0.0
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
             _repeat_words(tokens).alias("n_repeat_words"),
-            let(_grams(tokens), lambda grams: F.coalesce(
-                F.aggregate(grams, F.lit(0.0), lambda total, gram: total + F.get(table, gram))
-                / F.nullif(F.size(grams), F.lit(0)), F.lit(0.0))).alias("ratio"))).alias("found")).select("row", "found.*")
+            let(_grams(tokens), lambda grams: _mean_ratio(grams, ratios)).alias("ratio"))).alias("found")).select("row", "found.*")
     failed = _failed(F.col("n_words"), F.col("n_repeat_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= least_ratio))
 
 
-def trusted_sample(labels: DataFrame, bound: int = TRUSTED_TEXTS) -> DataFrame:
-    """Ids of up to ``bound`` texts labelled as good, drawn by hash."""
+def trusted_sample(labels: DataFrame, bound: int | None = None) -> DataFrame:
+    """Ids of the texts labelled as good: all of them, or up to ``bound``, drawn by hash."""
     good = labels.where("quality = 1").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
+    return good if bound is None else good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
 
 
-def labelled_ratios(docs: DataFrame, labels: DataFrame, trusted_ids: DataFrame, counts: list[Row]) -> list[tuple[float, int]]:
-    """Mean ratio and quality of labelled texts that pass the base rules, in rising order.
+def _ratios_by_half(counts: list[Row]) -> list[float]:
+    """For either half of the ids, ratios from the trusted texts of the other half, scaled up to all of them."""
+    ratios = []
+    for other in (lambda row: row.n_trusted_half, lambda row: row.n_trusted - row.n_trusted_half):
+        scale = sum(row.n_trusted for row in counts) / max(1, sum(map(other, counts)))
+        ratios += ratios_of([Row(gram=row.gram, n=row.n, n_trusted=other(row) * scale) for row in counts])
+    return ratios
+
 
-    ``labels`` must be bounded.  A trusted text is measured as if it had not
-    been trusted, or it would seem better than unknown texts of its kind.
+def _mean_ratio(grams: Column, ratios: list[float], first: Column | None = None) -> Column:
+    """The mean of the n-grams' ratios, which start at place ``first`` of ``ratios``; 0 without n-grams."""
+    # A folded literal: the lookup costs one array access.
+    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    total = F.aggregate(grams, F.lit(0.0), lambda total, gram: total + F.get(table, gram if first is None else gram + first))
+    return F.coalesce(total / F.nullif(F.size(grams), F.lit(0)), F.lit(0.0))
+
+
+def labelled_ratios(docs: DataFrame, labels: DataFrame, counts: list[Row]) -> list[tuple[float, int, int]]:
+    """How many good and bad texts have which mean ratio, to four decimals and in rising order.
+
+    All labelled texts that pass the base rules count.  Each is measured
+    against the trusted texts of the other half, or those that are trusted
+    themselves would seem better than unknown texts of their kind.
     """
-    known = labels.join(trusted_ids.toDF("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left")
-    # Stored first, so that no measuring is moved ahead of the join.
-    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(
-        F.monotonically_increasing_id().alias("row"), "text", "quality", F.coalesce("trusted", F.lit(0)).alias("trusted")))
-    total, total_trusted = (F.lit(sum(row[side] for row in counts) + BUCKETS) for side in ("n", "n_trusted"))
-    grams = texts.select("row", "quality", "trusted", let(words(F.col("text")), lambda tokens: F.when(
-        ~_failed(F.size(tokens), _repeat_words(tokens)), _grams(tokens))).alias("grams")).select(
-        "row", "quality", "trusted", F.size("grams").alias("length"), F.explode("grams").alias("gram"))
-    own = grams.groupBy("row", "quality", "trusted", "length", "gram").agg(F.count("*").alias("own"))
-    n = texts.sparkSession.createDataFrame(counts, "gram int, n long, n_trusted long")
-    ratio = F.log(F.col("n_trusted") - F.col("own") * F.col("trusted") + 1) - F.log(F.col("n") + 1)
-    shift = F.log(total) - F.log(total_trusted - F.col("length") * F.col("trusted"))
-    found = own.join(F.broadcast(n), "gram").groupBy("row", "quality", "trusted", "length").agg(F.sum(F.col("own") * ratio).alias("sum"))
-    return sorted((row.ratio, row.quality) for row in found.select((F.col("sum") / F.col("length") + shift).alias("ratio"), "quality").collect())
-
-
-def best_threshold(found: list[tuple[float, int]]) -> float:
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    ratios = _ratios_by_half(counts)
+    ratio = let(words(F.col("text")), lambda tokens: F.when(
+        ~_failed(F.size(tokens), _repeat_words(tokens)),
+        let(_grams(tokens), lambda grams: _mean_ratio(grams, ratios, F.col("first")))))
+    found = docs.select("doc_id", "text", (_half(F.col("doc_id")) * BUCKETS).alias("first")).join(_sent(known), "doc_id").select(F.round(ratio, 4).alias("ratio"), "quality").groupBy(
+        "ratio").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")).collect()
+    return sorted((row.ratio, row.good, row.bad) for row in found if row.ratio is not None)
+
+
+def best_threshold(found: list[tuple[float, int, int]]) -> float:
     """The ratio that best parts good from bad texts, both kinds weighing the same.
 
-    It lies midway between the texts on either side.  Without texts of both kinds no ratio is too low.
+    ``found`` gives the number of either kind for each ratio.  The threshold
+    lies midway between the ratios on either side.  Without texts of both
+    kinds no ratio is too low.
     """
-    good = sum(quality for _, quality in found)
-    bad = len(found) - good
+    good, bad = (sum(row[kind] for row in found) for kind in (1, 2))
     if not good or not bad:
         return -math.inf
     best, threshold, right = 1.0, -math.inf, 1.0  # Below all texts, every good one is right and no bad one.
-    for i, (ratio, quality) in enumerate(found):
-        right += -1 / good if quality else 1 / bad
+    for i, (ratio, n_good, n_bad) in enumerate(found):
+        right += n_bad / bad - n_good / good
         above = found[i + 1][0] if i + 1 < len(found) else math.inf
-        if right > best + 1e-9 and above > ratio:
+        if right > best + 1e-9:
             best, threshold = right, (ratio + above) / 2
     return threshold
 
 
 def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``judge_quality`` with ratios and a threshold learned from ``docs`` and its labelled texts."""
-    trusted = trusted_sample(labels)
-    counts = count_grams(docs, trusted)
-    drawn = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(THRESHOLD_TEXTS)
-    threshold = best_threshold(labelled_ratios(docs, drawn, trusted, counts)) if any(row.n_trusted for row in counts) else -math.inf
+    """``judge_quality`` with ratios and a threshold learned from ``docs`` and all its labelled texts."""
+    counts = count_grams(docs, trusted_sample(labels))
+    threshold = best_threshold(labelled_ratios(docs, labels, counts)) if any(row.n_trusted for row in counts) else -math.inf
     return judge_quality(docs, ratios_of(counts), threshold)
 
 

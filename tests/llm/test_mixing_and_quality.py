@@ -6,7 +6,7 @@ import pytest
 
 from cumulo.llm.columns import id_bucket
 from cumulo.llm.mixing import mix_sources, source_targets
-from cumulo.llm.quality import BUCKETS, fit_ratios, judge_quality, judged_documents, trusted_sample
+from cumulo.llm.quality import BUCKETS, count_grams, fit_ratios, judge_quality, judged_documents, labelled_ratios, trusted_sample
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -92,3 +92,21 @@ def test_without_trusted_text_only_the_base_rules_hold(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, quality int")
     assert set(fit_ratios(docs, trusted_sample(labels))) == {0.0}
     assert judge_quality(docs.limit(0), [0.0] * BUCKETS).count() == 0
+
+
+def test_every_labelled_text_counts(spark):
+    # Made-up texts of 60 words each.
+    ids = spark.range(24_000).withColumnRenamed("id", "doc_id")
+    docs = ids.selectExpr("doc_id", "array_join(transform(sequence(1, 60), i -> concat('w', i * (doc_id % 9 + 1))), ' ') AS text")
+    labels = ids.selectExpr("doc_id", "int(doc_id % 12 > 0) AS quality")
+    counts = count_grams(docs, trusted_sample(labels))
+    assert sum(row.n_trusted for row in counts) == 22_000 * 119 and sum(row.n for row in counts) == 24_000 * 119
+    found = labelled_ratios(docs, labels, counts)
+    assert (sum(row[1] for row in found), sum(row[2] for row in found)) == (22_000, 2_000)
+
+
+def test_a_good_text_is_measured_without_its_own_counts(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"{'xy'[i]}{j}" for j in range(60))) for i in range(2)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    found = labelled_ratios(docs, labels, count_grams(docs, trusted_sample(labels)))
+    assert [row[0] for row in found if row[1]] == [0.0]  # Nothing else is trusted.
