@@ -34,6 +34,8 @@ SPAN_END = "2023-03-31"
 USER_KEYS = ["user_id", "browser_type"]
 METRIC_NAME = "host_activity"
 MONTH_KEYS = ["month_start", "host"]
+#: Events whose date-list states one task sorts by day in memory.
+EVENTS_PER_TASK = 1_000_000
 
 
 def _day(value) -> dt.date:
@@ -117,12 +119,16 @@ def cumulate_datelist(prev: DataFrame | None, day_activity: DataFrame, day) -> D
     return merge_snapshot(prev.select(*USER_KEYS, "device_activity_datelist"), delta, USER_KEYS, rules)
 
 
-def datelist_backfill(activity: DataFrame, last_day) -> DataFrame:
+def datelist_backfill(activity: DataFrame, last_day, tasks: int | None = None) -> DataFrame:
     """Every daily state from each key's first activity to ``last_day``, in one job.
 
     A running window collects the dates so far; each activity date expands to
-    itself and the idle days before the next one.
+    itself and the idle days before the next one.  The states are many times
+    larger than the activities, so Spark's own choice of tasks, made by the
+    size of the latter, can be too few; ``tasks`` sets their number.
     """
+    if tasks:
+        activity = activity.repartition(tasks, *USER_KEYS)
     w = Window.partitionBy(*USER_KEYS).orderBy("date_active")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = _lit_date(last_day)
@@ -667,8 +673,10 @@ def run_user_devices_backfill(spark: SparkSession, data_dir: str, last_day: str
     """Every daily date-list state to ``last_day`` in one job, one partition per day."""
     run = new_run_dir(spark, "user_devices_backfill")
     store = VersionedTable(spark, f"{run}/user_devices", USER_DEVICES)
-    activity = daily_activity(events(spark, data_dir), devices(spark, data_dir))
-    store.commit(datelist_backfill(activity, last_day).select(*USER_DEVICES.fieldNames()), "all",
+    event_rows = events(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-event_rows.count() // EVENTS_PER_TASK))
+    activity = daily_activity(event_rows, devices(spark, data_dir))
+    store.commit(datelist_backfill(activity, last_day, tasks).select(*USER_DEVICES.fieldNames()), "all",
                  partition_by=["date"])
     return store.read("all").select(*USER_DEVICES.fieldNames())
 

@@ -120,3 +120,11 @@ def test_a_chain_has_buckets_for_its_facts(spark, tmp_state):
     store.size_buckets(10_000_000)
     grown = store.commit(history, 1973, previous_attempt=store.attempt_of(1972))
     assert grown.endswith("-buckets8") and spark_rows(store.read_attempt(grown)) == spark_rows(history)
+
+
+def test_backfill_deals_its_states_to_the_tasks_asked_for(spark):
+    devices = spark.createDataFrame([(1, "Chrome", "os", "Other"), (2, "Firefox", "os", "Other")], DEVICES)
+    activity = T.daily_activity(_events(spark, with_late_row=True), devices)
+    states = T.datelist_backfill(activity, "2023-01-04", tasks=13)
+    assert states.rdd.getNumPartitions() == 13
+    assert spark_rows(states) == spark_rows(T.datelist_backfill(activity, "2023-01-04"))
