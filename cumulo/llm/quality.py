@@ -58,23 +58,16 @@ def _sent(labels: DataFrame) -> DataFrame:
     return F.broadcast(labels) if labels.limit(SENT_LABELS + 1).count() <= SENT_LABELS else labels
 
 
-def _half(doc_id: Column) -> Column:
-    """0 or 1, drawn by hash."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(2)).cast("int")
-
-
 def count_grams(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[Row]:
     """How often each bucket's n-grams stand in all texts of ``docs`` (``n``) and in trusted ones (``n_trusted``).
 
     Trusted are texts whose id stands in the first column of ``trusted_ids``.
-    ``n_trusted_half`` counts only those of the second half of ids (see ``_half``).
     """
     trusted = _sent(trusted_ids.toDF("trusted_id").distinct())
     grams = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         trusted, F.col("id") == F.col("trusted_id"), "left").select(
-        F.col("trusted_id").isNotNull().cast("long").alias("trusted"), _half(F.col("id")).alias("half"), F.explode(let(words(F.col("text")), _grams)).alias("gram"))
-    return grams.groupBy("gram").agg(F.count("*").alias("n"), F.sum("trusted").alias("n_trusted"),
-                                     F.sum(F.col("trusted") * F.col("half")).alias("n_trusted_half")).collect()
+        F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.explode(let(words(F.col("text")), _grams)).alias("gram"))
+    return grams.groupBy("gram").agg(F.count("*").alias("n"), F.sum("trusted").alias("n_trusted")).collect()
 
 
 def ratios_of(counts: list[Row]) -> list[float]:
@@ -113,6 +106,8 @@ def judge_quality(docs: DataFrame, ratios: list[float], least_ratio: float = 0.0
     windows) and ``kept``: not failed, and a ratio of at least ``least_ratio``.
     A null text counts as one without words.
     """
+    # A folded literal: the lookup costs one array access.
+    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
     text = F.coalesce(F.col("text"), F.lit(""))
     measured = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text")).select(
         "row", let(words(F.col("text")), lambda tokens: F.struct(
@@ -121,7 +116,9 @@ def judge_quality(docs: DataFrame, ratios: list[float], least_ratio: float = 0.0
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
             _repeat_words(tokens).alias("n_repeat_words"),
-            let(_grams(tokens), lambda grams: _mean_ratio(grams, ratios)).alias("ratio"))).alias("found")).select("row", "found.*")
+            let(_grams(tokens), lambda grams: F.coalesce(
+                F.aggregate(grams, F.lit(0.0), lambda total, gram: total + F.get(table, gram))
+                / F.nullif(F.size(grams), F.lit(0)), F.lit(0.0))).alias("ratio"))).alias("found")).select("row", "found.*")
     failed = _failed(F.col("n_words"), F.col("n_repeat_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= least_ratio))
 
@@ -132,36 +129,35 @@ def trusted_sample(labels: DataFrame, bound: int | None = None) -> DataFrame:
     return good if bound is None else good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
 
 
-def _ratios_by_half(counts: list[Row]) -> list[float]:
-    """For either half of the ids, ratios from the trusted texts of the other half, scaled up to all of them."""
-    ratios = []
-    for other in (lambda row: row.n_trusted_half, lambda row: row.n_trusted - row.n_trusted_half):
-        scale = sum(row.n_trusted for row in counts) / max(1, sum(map(other, counts)))
-        ratios += ratios_of([Row(gram=row.gram, n=row.n, n_trusted=other(row) * scale) for row in counts])
-    return ratios
+def labelled_ratios(docs: DataFrame, labels: DataFrame, counts: list[Row]) -> list[tuple[float, int, int]]:
+    """How many good and bad texts have which mean ratio, to six decimals and in rising order.
 
+    All labelled texts that pass the base rules count.  One labelled as good
+    is measured as if it had not been trusted, or it would seem better than
+    unknown texts of its kind.
+    """
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("trusted"))
+    n, n_trusted = [0] * BUCKETS, [0] * BUCKETS
+    for row in counts:
+        n[row.gram], n_trusted[row.gram] = row.n, row.n_trusted
+    all_counts, trusted_counts = (F.split(F.lit(",".join(map(str, side))), ",").cast("array<double>") for side in (n, n_trusted))
+    total, total_trusted = sum(n) + BUCKETS, sum(n_trusted) + BUCKETS
 
-def _mean_ratio(grams: Column, ratios: list[float], first: Column | None = None) -> Column:
-    """The mean of the n-grams' ratios, which start at place ``first`` of ``ratios``; 0 without n-grams."""
-    # A folded literal: the lookup costs one array access.
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    total = F.aggregate(grams, F.lit(0.0), lambda total, gram: total + F.get(table, gram if first is None else gram + first))
-    return F.coalesce(total / F.nullif(F.size(grams), F.lit(0)), F.lit(0.0))
+    def mean_ratio(grams: Column) -> Column:
+        # In sorted order equal n-grams stand together; each run is worked out once, from where it ends.
+        def summed(ends: Column) -> Column:
+            def of_run(end: Column, i: Column) -> Column:
+                own, gram = end - F.coalesce(F.get(ends, i - 1), F.lit(0)), F.get(grams, end - 1)
+                return own * (F.log(F.get(trusted_counts, gram) - own * F.col("trusted") + 1) - F.log(F.get(all_counts, gram) + 1))
 
+            return F.aggregate(F.transform(ends, of_run), F.lit(0.0), lambda total, value: total + value)
 
-def labelled_ratios(docs: DataFrame, labels: DataFrame, counts: list[Row]) -> list[tuple[float, int, int]]:
-    """How many good and bad texts have which mean ratio, to four decimals and in rising order.
+        ends = F.filter(F.sequence(F.lit(1), F.size(grams)), lambda end: ~F.get(grams, end).eqNullSafe(F.get(grams, end - 1)))
+        return let(ends, summed) / F.size(grams) + math.log(total) - F.log(total_trusted - F.size(grams) * F.col("trusted"))
 
-    All labelled texts that pass the base rules count.  Each is measured
-    against the trusted texts of the other half, or those that are trusted
-    themselves would seem better than unknown texts of their kind.
-    """
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    ratios = _ratios_by_half(counts)
     ratio = let(words(F.col("text")), lambda tokens: F.when(
-        ~_failed(F.size(tokens), _repeat_words(tokens)),
-        let(_grams(tokens), lambda grams: _mean_ratio(grams, ratios, F.col("first")))))
-    found = docs.select("doc_id", "text", (_half(F.col("doc_id")) * BUCKETS).alias("first")).join(_sent(known), "doc_id").select(F.round(ratio, 4).alias("ratio"), "quality").groupBy(
+        ~_failed(F.size(tokens), _repeat_words(tokens)), let(F.sort_array(_grams(tokens)), mean_ratio)))
+    found = docs.select("doc_id", "text").join(_sent(known), "doc_id").select(F.round(ratio, 6).alias("ratio"), "quality").groupBy(
         "ratio").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")).collect()
     return sorted((row.ratio, row.good, row.bad) for row in found if row.ratio is not None)
 

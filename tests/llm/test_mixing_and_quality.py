@@ -109,4 +109,5 @@ def test_a_good_text_is_measured_without_its_own_counts(spark):
     docs = spark.createDataFrame([(i, " ".join(f"{'xy'[i]}{j}" for j in range(60))) for i in range(2)], "doc_id long, text string")
     labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
     found = labelled_ratios(docs, labels, count_grams(docs, trusted_sample(labels)))
-    assert [row[0] for row in found if row[1]] == [0.0]  # Nothing else is trusted.
+    # Without it nothing is trusted, so the good text has no more than the smoothing gives.
+    assert [-1 < row[0] < 0 for row in found if row[1]] == [True]
