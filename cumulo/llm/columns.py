@@ -13,6 +13,8 @@ from cumulo.session import new_run_dir, state_root
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Spark's setting that removes a query's shuffle files as soon as the query has ended.
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,7 +57,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared state folder and read it back.
 
     For tables too large for ``materialize``, whose files are not compressed.
+    What Spark shuffled for the table leaves the disk once it is written.
     """
     path = f"{new_run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_REMOVE_SHUFFLES, None)
+    conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(_REMOVE_SHUFFLES)
+        else:
+            conf.set(_REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

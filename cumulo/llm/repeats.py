@@ -7,7 +7,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulo.llm.columns import documents, stored
@@ -128,11 +128,11 @@ def repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id"
         return _batches(rows(), ["text_key", "rank", "at", "n", "again"])
 
     runs = texts.select("text_key", "data").mapInArrow(sample, "text_key long, rank long, at long, n long, again boolean")
-    place = F.xxhash64("text_key", "at")
-    shared = runs.groupBy("rank").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("again").alias("again")).where(
-        "a != b or again").select("rank")
-    open_runs = runs.join(shared, "rank", "left_semi").groupBy("text_key").agg(
-        F.collect_set(F.struct("at", "n")).alias("runs"))
+    # All places of a rank meet once, and only those of shared ranks go on.
+    equal = Window.partitionBy("rank")
+    many = [F.min(c).over(equal) != F.max(c).over(equal) for c in ("text_key", "at")]
+    shared = runs.select("text_key", "at", "n", (many[0] | many[1] | F.max("again").over(equal)).alias("shared")).where("shared")
+    open_runs = shared.groupBy("text_key").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
 
     # The texts that a shared half touches.
     touched = stored(texts.join(distinct.join(open_runs, "text_key"), ["text_key", "row"]).select(
@@ -150,6 +150,7 @@ def repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id"
         return _batches(rows(), ["text_key", "at", "n", "rank"])
 
     wholes = touched.select("text_key", "data", "runs").mapInArrow(whole_runs, "text_key long, at long, n long, rank long")
+    place = F.xxhash64("text_key", "at")
     groups = wholes.groupBy("rank", "n").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     judged = wholes.join(groups, ["rank", "n"]).select(
         "text_key", "at", "n", (F.col("first") != F.col("last")).alias("repeated"), (place == F.col("first")).alias("speaks"))
@@ -171,8 +172,8 @@ def repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id"
     speaking = judged.where("speaks").groupBy("text_key").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
     starts = touched.select("text_key", "data").join(speaking, "text_key").mapInArrow(
         single_starts, "text_key long, at long, rank long")
-    pairs = starts.groupBy("rank").count().where("count > 1").select("rank")
-    found = starts.join(pairs, "rank", "left_semi").groupBy("text_key").agg(F.collect_set("at").alias("starts"))
+    pairs = starts.select("text_key", "at", F.count("*").over(equal).alias("places")).where("places > 1")
+    found = stored(pairs.groupBy("text_key").agg(F.collect_set("at").alias("starts")), "repeats")
     settled = judged.where("repeated").groupBy("text_key").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,12 @@
 import hashlib
 import random
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from cumulo.llm.columns import stored
 from cumulo.llm.repeats import cut_repeats, document_repeats, repeated_passages
 
 
@@ -77,3 +80,21 @@ def test_cutting_keeps_rows_and_columns(spark):
     assert sorted(map(tuple, cut.collect()), key=str) == [
         (1, "first ", 1), (2, "second", 2), (3, None, 3), (4, "short", 4), (4, "short", 4)]
     assert cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    """Several searches write tables after large shuffles; together these would take several times the input's disk."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    known = {str(blocks.getAllFiles().apply(i)) for i in range(blocks.getAllFiles().size())}
+    before = spark.conf.get(setting, None)
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), "shuffled")
+    for _ in range(50):
+        files = blocks.getAllFiles()
+        left = {name for name in (str(files.apply(i)) for i in range(files.size())) if "shuffle_" in name} - known
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left
+    assert spark.conf.get(setting, None) == before
+    assert table.count() == 7
