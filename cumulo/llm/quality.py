@@ -58,6 +58,15 @@ def _sent(labels: DataFrame) -> DataFrame:
     return F.broadcast(labels) if labels.limit(SENT_LABELS + 1).count() <= SENT_LABELS else labels
 
 
+def _held(spark: SparkSession, values: list) -> Column:
+    """A number per bucket as one array.
+
+    Spark reads it once per query.  As a literal it would stand, number by
+    number, in every description of a plan that the driver keeps.
+    """
+    return spark.createDataFrame([(list(map(float, values)),)], "held array<double>").scalar()
+
+
 def count_grams(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[Row]:
     """How often each bucket's n-grams stand in all texts of ``docs`` (``n``) and in trusted ones (``n_trusted``).
 
@@ -106,10 +115,10 @@ def judge_quality(docs: DataFrame, ratios: list[float], least_ratio: float = 0.0
     windows) and ``kept``: not failed, and a ratio of at least ``least_ratio``.
     A null text counts as one without words.
     """
-    # A folded literal: the lookup costs one array access.
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    table = F.col("ratios")
     text = F.coalesce(F.col("text"), F.lit(""))
-    measured = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text")).select(
+    measured = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text"),
+                           _held(docs.sparkSession, ratios).alias("ratios")).select(
         "row", let(words(F.col("text")), lambda tokens: F.struct(
             F.size(tokens).cast("long").alias("n_words"),
             F.char_length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
@@ -140,7 +149,7 @@ def labelled_ratios(docs: DataFrame, labels: DataFrame, counts: list[Row]) -> li
     n, n_trusted = [0] * BUCKETS, [0] * BUCKETS
     for row in counts:
         n[row.gram], n_trusted[row.gram] = row.n, row.n_trusted
-    all_counts, trusted_counts = (F.split(F.lit(",".join(map(str, side))), ",").cast("array<double>") for side in (n, n_trusted))
+    all_counts, trusted_counts = F.col("all_counts"), F.col("trusted_counts")
     total, total_trusted = sum(n) + BUCKETS, sum(n_trusted) + BUCKETS
 
     def mean_ratio(grams: Column) -> Column:
@@ -157,7 +166,8 @@ def labelled_ratios(docs: DataFrame, labels: DataFrame, counts: list[Row]) -> li
 
     ratio = let(words(F.col("text")), lambda tokens: F.when(
         ~_failed(F.size(tokens), _repeat_words(tokens)), let(F.sort_array(_grams(tokens)), mean_ratio)))
-    found = docs.select("doc_id", "text").join(_sent(known), "doc_id").select(F.round(ratio, 6).alias("ratio"), "quality").groupBy(
+    held = [_held(docs.sparkSession, side).alias(name) for name, side in (("all_counts", n), ("trusted_counts", n_trusted))]
+    found = docs.select("doc_id", "text").join(_sent(known), "doc_id").select("text", "quality", "trusted", *held).select(F.round(ratio, 6).alias("ratio"), "quality").groupBy(
         "ratio").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")).collect()
     return sorted((row.ratio, row.good, row.bad) for row in found if row.ratio is not None)
 

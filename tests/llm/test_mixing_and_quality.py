@@ -111,3 +111,11 @@ def test_a_good_text_is_measured_without_its_own_counts(spark):
     found = labelled_ratios(docs, labels, count_grams(docs, trusted_sample(labels)))
     # Without it nothing is trusted, so the good text has no more than the smoothing gives.
     assert [-1 < row[0] < 0 for row in found if row[1]] == [True]
+
+
+def test_the_ratios_stay_out_of_plan_descriptions(spark):
+    """The driver keeps the text of every plan, which one number per bucket would make over a megabyte long."""
+    docs = spark.createDataFrame([(1, "some words of a text")], "doc_id long, text string")
+    judged = judge_quality(docs, [i / 7 for i in range(BUCKETS)])
+    assert len(judged._jdf.queryExecution().toString()) < 200_000
+    assert judged.first().ratio > 0
