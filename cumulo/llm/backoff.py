@@ -1,28 +1,179 @@
-"""Language-model scores of texts from a Katz backoff model of word pairs."""
+"""Language-model scores of texts from a Katz backoff model of word pairs.
+
+A corpus has many times more word pairs than words, most of them rare, and a
+row for each would take several times the room of the texts.  So texts are kept
+in *blocks*: a block lists its distinct words once, as hashes, and each text as
+places in that list.  A block asks for the counts of its words and pairs with
+one sorted array per *slice*, an equal range of the hashes.  Every slice is
+summed or looked up in a task of its own, and sends back one array per block.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from types import SimpleNamespace
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cumulo.llm.columns import documents, id_bucket, let, stored, words
+from cumulo.llm.columns import documents, id_bucket, stored, words
 
 #: Counts up to this one are discounted by Good-Turing estimates.
 DISCOUNTED = 5
+#: Tokens of a block, unless a single text has more.
+BLOCK_TOKENS = 1 << 20
+#: Tokens of the corpus for each slice of the hashes.
+SLICE_TOKENS = 1 << 21
+#: Large steps are done in so many parts, one after the other, so that only one part's shuffled data is on disk at a time.
+PARTS = 4
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Makes one hash of a pair's two.
+_SECOND = np.uint64(0x9E3779B97F4A7C15)
+_PACKED = ("sizes", "vocabulary", "places")
+_ASKED = "slice int, block long, keys binary, sums binary"
+
+
+def packed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", learned: Column | None = None) -> DataFrame:
+    """Blocks of texts, stored; those for which the condition ``learned`` holds are in blocks of their own.
+
+    A text's tokens are its words in lower case and one end, which also stands for what is before the first word.
+    """
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Numbers of their own for each task, which also start at different remainders, so that parts get equal shares.
+        block = TaskContext.get().partitionId() * ((1 << 32) + 1)
+        for batch in batches:
+            for wanted in (True, False):
+                texts = batch.filter(pc.equal(batch["learned"], wanted))
+                sizes = texts["tokens"].value_lengths().to_numpy()
+                ends = np.cumsum(sizes, dtype=np.int64)
+                hashes = texts["tokens"].flatten().to_numpy().view(np.uint64)
+                firsts = np.flatnonzero(np.diff((ends - 1) // BLOCK_TOKENS, prepend=-1))
+                for first, last in zip(firsts, [*firsts[1:], len(sizes)]):
+                    vocabulary, places = np.unique(hashes[ends[first] - sizes[first]:ends[last - 1]], return_inverse=True)
+                    ids = pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), texts["id"].slice(first, last - first))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block]), pa.array([wanted]), pa.array([len(places)]), ids, *(pa.array([part.tobytes()]) for part in (
+                            sizes[first:last].astype(np.int32), vocabulary, places.astype(np.int32)))],
+                        ["block", "learned", "n", "ids", *_PACKED])
+                    block += 1
+
+    tokens = F.concat(words(F.translate(F.col(text_col), _UPPER, _LOWER)), F.array(F.lit(None).cast("string")))
+    rows = docs.select(F.col(id_col).alias("id"), (F.lit(True) if learned is None else learned).alias("learned"),
+                       F.transform(tokens, lambda token: F.xxhash64(token)).alias("tokens"))
+    schema = T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("learned", T.BooleanType()), T.StructField("n", T.LongType()),
+        T.StructField("ids", T.ArrayType(rows.schema["id"].dataType)), *(
+            T.StructField(name, T.BinaryType()) for name in _PACKED)])
+    return stored(rows.mapInArrow(pack, schema), "backoff-texts", compression="zstd")
+
+
+def _by_row(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """All rows that ``work`` makes of each row."""
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                yield pd.DataFrame(work(row), columns=names)
+
+    return rows.mapInPandas(run, schema)
+
+
+def _hashes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint64)
+
+
+def _sums(data: bytes | Iterable[bytes], kinds: int = 1) -> np.ndarray:
+    """Packed sums, one line for each kind; those of several slices follow each other."""
+    parts = [data] if isinstance(data, bytes) else data
+    return np.concatenate([np.frombuffer(part).reshape(kinds, len(part) // (8 * kinds)) for part in parts], axis=1)
+
+
+def _tokens(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's words, and for each token the place of the word before it and its own."""
+    places = np.frombuffer(row.places, np.int32)
+    return _hashes(row.vocabulary), np.roll(places, 1), places
+
+
+def _asked(row, bits: int, keys: np.ndarray, sums: np.ndarray) -> Iterator[tuple]:
+    """What a block sends to each slice where it has keys: these, sorted, and what it adds to their sums."""
+    cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
+    for part, (first, last) in enumerate(zip([0, *cuts], [*cuts, len(keys)])):
+        if first < last:
+            yield part, row.block, keys[first:last].tobytes(), sums[..., first:last].astype(float).tobytes()
+
+
+def _in_parts(parts: int, part: Callable[[int], DataFrame]) -> DataFrame:
+    """All parts of a table, each worked out and stored before the next."""
+    return reduce(DataFrame.union, [stored(part(number), "backoff-counts", compression="zstd") for number in range(parts)])
+
+
+def _lot(rows: DataFrame, parts: int, number: int, column: str) -> DataFrame:
+    """The rows of one part; a block or slice is in one part as a whole."""
+    return rows.where(F.pmod(F.col(column), F.lit(parts)) == number)
+
+
+def _summed(asked: DataFrame, kinds: int = 1) -> DataFrame:
+    """Sums of every key over all blocks: a row per slice without a block, which has them all.
+
+    Each block gets a row too, with the sums of those keys that it is the first to have, and 0 for others.
+    ``often`` has how many keys have a first sum of 1, 2, ...
+    """
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        keys, first, places = np.unique(np.concatenate([_hashes(data) for data in frame["keys"]]), return_index=True, return_inverse=True)
+        parts = _sums(frame["sums"], kinds)
+        sums = np.stack([np.bincount(places, part, len(keys)) for part in parts])
+        own = np.zeros_like(parts)
+        own[:, first] = sums
+        ends = np.cumsum([len(data) // 8 for data in frame["keys"]])[:-1]
+        often = np.bincount(np.minimum(sums[0], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)[:DISCOUNTED + 2]
+        return pd.DataFrame({
+            "slice": frame["slice"].iloc[0], "block": [None, *frame["block"]], "keys": [keys.tobytes(), *[None] * len(frame)],
+            "sums": [sums.tobytes(), *(part.tobytes() for part in np.split(own, ends, axis=1))],
+            "often": [often.tolist(), *[None] * len(frame)], "n": [len(keys), *[0] * len(frame)]}).astype({"block": "Int64"})
+
+    return asked.groupBy("slice").applyInPandas(add, f"{_ASKED}, often array<long>, n long")
+
+
+def _looked_up(asked: DataFrame, sums: DataFrame, kinds: int = 1, lots: int = 1) -> DataFrame:
+    """The sums of all keys that blocks ask for, 0 for unknown ones; a slice's blocks are dealt to ``lots`` tasks."""
+    def find(frame: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        keys = _hashes(b"".join(known["keys"]))
+        # One more key, for which nothing is known, stands for all unknown ones.
+        held = np.concatenate([_sums(known["sums"], kinds) if len(known) else np.zeros((kinds, 0)), np.zeros((kinds, 1))], axis=1)
+
+        def answer(data: bytes) -> bytes:
+            wanted = _hashes(data)
+            places = np.searchsorted(keys, wanted)
+            found = np.append(keys, np.uint64(0))[places] == wanted
+            return held[:, np.where(found, places, len(keys))].tobytes()
+
+        return frame[["slice", "block"]].assign(sums=[answer(data) for data in frame["keys"]])
+
+    dealt = sums.where("block is null").select("slice", "keys", "sums", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))).alias("lot"))
+    return asked.select("slice", "block", "keys", F.pmod(F.hash("block"), F.lit(lots)).alias("lot")).groupBy("slice", "lot").cogroup(
+        dealt.groupBy("slice", "lot")).applyInPandas(find, "slice int, block long, sums binary")
+
 
+def _answers(rows: DataFrame, name: str) -> DataFrame:
+    """Per block, the sums from all slices in the order of its keys."""
+    return rows.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("slice", "sums")))["sums"].alias(name))
 
-def _pairs(text: Column) -> Column:
-    """Every token of a text with the one before it, both hashed; the first follows a begin, the last is an end."""
-    tokens = words(F.translate(text, _UPPER, _LOWER))
-    return let(tokens, lambda found: F.transform(F.sequence(F.lit(0), F.size(found)), lambda i: F.struct(
-        F.xxhash64(F.get(found, i - 1)).alias("before"), F.xxhash64(F.get(found, i)).alias("word"))))
 
+def good_turing_discounts(often: list[int]) -> list[float]:
+    """What share of a count of 1, 2, ... remains, by Katz's formula; 1 where the counts give no usable estimate.
 
-def good_turing_discounts(counts: DataFrame) -> list[float]:
-    """What share of a count of 1, 2, ... remains, by Katz's formula; 1 where the counts give no usable estimate."""
-    held = {row.n: row["count"] for row in counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-    often = [held.get(r, 0) for r in range(DISCOUNTED + 2)]
+    ``often[r]`` is how many words or pairs were counted ``r`` times.
+    """
     if not often[1]:
         return [1.0] * DISCOUNTED
     common = (DISCOUNTED + 1) * often[DISCOUNTED + 1] / often[1]
@@ -31,46 +182,151 @@ def good_turing_discounts(counts: DataFrame) -> list[float]:
     return [share if 0 < share < 1 else 1.0 for share in shares]
 
 
-def _discounted(n: Column, shares: list[float]) -> Column:
-    return n * F.coalesce(F.get(F.array(*map(F.lit, shares)), (n - 1).cast("int")), F.lit(1.0))
+def _often(sums: DataFrame) -> list[int]:
+    return list(sums.agg(*(F.coalesce(F.sum(F.col("often")[r]), F.lit(0)) for r in range(DISCOUNTED + 2))).first())
+
+
+def _discounted(n: np.ndarray, shares: list[float]) -> np.ndarray:
+    return n * np.array([1.0, *shares, 1.0])[np.minimum(n, DISCOUNTED + 1).astype(int)]
+
+
+def _word_counts(bits: int) -> Callable[..., Iterator[tuple]]:
+    def count(row):
+        vocabulary, _, places = _tokens(row)
+        return _asked(row, bits, vocabulary, np.bincount(places, minlength=len(vocabulary)))
+
+    return count
+
+
+def _pair_counts(bits: int, parts: int, part: int) -> Callable[..., Iterator[tuple]]:
+    """Counts of those pairs that are in the slices of one part."""
+    def count(row):
+        vocabulary, before, places = _tokens(row)
+        keys = vocabulary[before] + vocabulary[places] * _SECOND
+        if parts > 1:
+            keys = keys[(keys >> np.uint64(64 - bits)) % np.uint64(parts) == part]
+        keys, n = np.unique(keys, return_counts=True)
+        return _asked(row, bits, keys, n)
+
+    return count
+
+
+def _seen_pairs(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the pairs that a block is the first to have: the places of both words, and the count."""
+    vocabulary, before, places = _tokens(row)
+    _, at = np.unique(vocabulary[before] + vocabulary[places] * _SECOND, return_index=True)
+    together = _sums(row.together)[0]
+    at = at[together > 0]
+    return before[at], places[at], together[together > 0]
+
+
+class _Estimates(NamedTuple):
+    """What turns counts into probabilities."""
+
+    tokens: int
+    words: int
+    total: int
+    unseen: float
+    single_shares: list[float]
+    pair_shares: list[float]
+
+    def share(self, n: np.ndarray) -> np.ndarray:
+        """Probabilities of words by their counts."""
+        return np.where(n > 0, _discounted(n, self.single_shares) / self.total, self.unseen)
+
+    def after(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By what pair counts after each word are divided, and the weight of single words there."""
+        n, kept, covered = sums
+        total = n + (kept > n - 1e-6)
+        return total, np.where(n > 0, (1 - kept / total) / np.maximum(1 - covered, self.unseen), 1.0)
 
 
 class BackoffModel:
-    """Two tables in the shared folder, each with exactly normalised probabilities.
+    """Exactly normalised probabilities of words and word pairs.
+
+    Learned from texts, or from those blocks of ``packed_texts`` that are to be learned.
 
-    ``singles`` has, per word, ``n`` (its count), ``share`` (its probability)
-    and ``backoff`` (the weight of single-word probabilities after it).
-    ``pairs`` has, per pair that was seen, ``log_share`` and ``n`` of its second word.
+    ``singles`` has, per word, ``n`` (its count) and ``share`` (its
+    probability); ``after`` has ``backoff``, the weight of single-word
+    probabilities after a word.  ``pairs`` has, per pair that was seen,
+    ``log_share`` and ``n`` of its second word.  Words are hashes there.
     ``unseen`` is the probability of all words that were never seen together.
     """
 
     def __init__(self, texts: DataFrame):
-        seen = texts.select(F.explode(_pairs(F.coalesce(F.col("text"), F.lit("")))).alias("pair")).select("pair.*")
-        pairs = stored(seen.groupBy("before", "word").agg(F.count("*").alias("together")), "backoff-counts")
-        singles = stored(pairs.groupBy("word").agg(F.sum("together").alias("n")), "backoff-counts")
-        self.tokens, self.words = singles.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        blocks = texts if "places" in texts.columns else packed_texts(texts.select(F.lit(0).alias("doc_id"), "text"))
+        self._blocks = blocks = blocks.where("learned").select("block", "n", *_PACKED)
+        self.tokens = tokens = blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        self.bits = bits = max(0, math.ceil(math.log2(max(1, tokens) / SLICE_TOKENS)))
+        self.parts = parts = min(PARTS, 1 << bits)
 
-        shares = good_turing_discounts(singles)
-        kept = singles.agg(F.sum(_discounted(F.col("n"), shares))).first()[0] or 0.0
+        asked = _by_row(blocks, _word_counts(bits), _ASKED)
+        singles = stored(_summed(asked), "backoff-counts")
+        self.words = singles.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        often = _often(singles)
+        shares = good_turing_discounts(often)
+        kept = tokens - sum(r * often[r] * (1 - share) for r, share in enumerate(shares, 1))
         # Where no count is discounted, one more token, never seen, leaves room for new words.
-        total = self.tokens + (1 if kept > self.tokens - 0.5 else 0)
+        total = tokens + (1 if kept > tokens - 0.5 else 0)
         self.unseen = 1 - kept / total
-        singles = singles.withColumn("share", _discounted(F.col("n"), shares) / total)
 
-        pair_shares = good_turing_discounts(pairs.select(F.col("together").alias("n")))
-        known = pairs.withColumn("kept", _discounted(F.col("together"), pair_shares)).join(singles, "word")
-        after = known.groupBy("before").agg(F.sum("together").alias("all"), F.sum("kept").alias("kept_all"), F.sum("share").alias("covered"))
-        after = after.withColumn("total", F.col("all") + F.when(F.col("kept_all") > F.col("all") - 1e-6, 1).otherwise(0)).select(
-            "before", "total", ((1 - F.col("kept_all") / F.col("total"))
-                                / F.greatest(1 - F.col("covered"), F.lit(self.unseen))).alias("backoff"))
-        after = stored(after, "backoff-model")
-        self.pairs = stored(known.join(after, "before").select(
-            "before", "word", F.log10(F.col("kept") / F.col("total")).alias("log_share"), "n"), "backoff-model")
-        self.singles, self.after = singles, after.select("before", "backoff")
+        self.pair_sums = _in_parts(parts, lambda part: _summed(_by_row(blocks, _pair_counts(bits, parts, part), _ASKED)))
+        self.estimates = estimates = _Estimates(
+            tokens, self.words, total, self.unseen, shares, good_turing_discounts(_often(self.pair_sums)))
+
+        def sums_after(row):
+            before, places, together = _seen_pairs(row)
+            vocabulary, _, tokens = _tokens(row)
+            # Every word is followed by another or by the end, so it comes before as often as it is counted.
+            return _asked(row, bits, vocabulary, np.stack([np.bincount(at, weights, len(vocabulary)) for at, weights in (
+                (tokens, None), (before, _discounted(together, estimates.pair_shares)),
+                (before, estimates.share(_sums(row.counts)[0])[places]))]))
+
+        def asked_after(part: int) -> DataFrame:
+            counts = _looked_up(_by_row(_lot(blocks, parts, part, "block"), _word_counts(bits), _ASKED), singles)
+            return _by_row(_lot(self._with_pairs(), parts, part, "block").join(_answers(counts, "counts"), "block"), sums_after, _ASKED)
+
+        after = _in_parts(parts, asked_after)
+        self.word_sums = _in_parts(parts, lambda part: _summed(_lot(after, parts, part, "slice"), kinds=3).where("block is null"))
+
+    def _with_pairs(self) -> DataFrame:
+        return self._blocks.join(_answers(self.pair_sums.where("block is not null"), "together"), "block")
+
+    def _words(self) -> DataFrame:
+        estimates = self.estimates
+
+        def unpack(row):
+            sums = _sums(row.sums, 3)
+            return zip(_hashes(row.keys).view(np.int64), sums[0].astype(int), estimates.share(sums[0]), *estimates.after(sums))
+
+        return _by_row(self.word_sums.select("keys", "sums"), unpack,
+                       "word long, n long, share double, total double, backoff double")
+
+    @property
+    def singles(self) -> DataFrame:
+        return self._words().select("word", "n", "share")
+
+    @property
+    def after(self) -> DataFrame:
+        return self._words().select(F.col("word").alias("before"), "backoff")
+
+    @property
+    def pairs(self) -> DataFrame:
+        shares = self.estimates.pair_shares
+
+        def unpack(row):
+            before, places, together = _seen_pairs(row)
+            hashes = _hashes(row.vocabulary).view(np.int64)
+            return zip(hashes[before], hashes[places], _discounted(together, shares))
+
+        found = _by_row(self._with_pairs(), unpack, "before long, word long, kept double")
+        totals = self._words().select(F.col("word").alias("before"), "total")
+        return found.join(totals, "before").join(self.singles, "word").select(
+            "before", "word", F.log10(F.col("kept") / F.col("total")).alias("log_share"), "n")
 
 
 def score_texts(docs: DataFrame, model: BackoffModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every whole text under the model.
+    """Score every whole text, or those of all blocks of ``packed_texts``, under the model.
 
     Gives the id column, ``n_tokens`` (words and one end), ``n_known`` (tokens
     seen in training), ``base_score`` (add-one single-word log10 probability)
@@ -78,33 +334,54 @@ def score_texts(docs: DataFrame, model: BackoffModel, id_col: str = "doc_id", te
     else the backoff weight of the word before it times the word's own
     probability.  A null text counts as empty: it is one end.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("row"))
-    # Nothing here is null, but with these filters both uses of the join read the same rows and columns of either side,
-    # which Spark then shuffles once.
-    tokens = rows.select("row", F.explode(_pairs(F.col("text"))).alias("pair")).select("row", "pair.*").where(
-        "before is not null and word is not null")
-    looked_up = tokens.join(model.pairs.where("log_share is not null and n is not null"), ["before", "word"], "left")
-    found = looked_up.where("log_share is not null and n is not null").select("row", "n", "log_share")
-    backed_off = looked_up.where("log_share is null and n is null").select("row", "before", "word").join(
-        model.singles, "word", "left").join(model.after, "before", "left").select(
-        "row", "n", (F.log10(F.coalesce("backoff", F.lit(1.0))) + F.log10(F.coalesce("share", F.lit(model.unseen)))).alias("log_share"))
-    # One more count for every known word and for all unknown ones together: these shares sum to 1.
-    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.tokens + model.words + 1)))
-    scores = found.union(backed_off).groupBy("row").agg(
-        F.count("*").alias("all"), F.count("n").alias("known"), F.sum(base).alias("base"), F.sum("log_share").alias("total"))
-    # Rows with one id and text were summed together.
-    own = F.col("n_tokens") / F.col("all")
-    return rows.select("id", "row", (F.size(words(F.col("text"))) + 1).cast("long").alias("n_tokens")).join(scores, "row").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("known") * own).cast("long").alias("n_known"),
-        (F.col("base") * own).alias("base_score"), (F.col("total") * own).alias("score"))
+    blocks = docs if "places" in docs.columns else packed_texts(docs, id_col, text_col)
+    estimates, bits, parts = model.estimates, model.bits, model.parts
+    lots = max(1, math.ceil((blocks.agg(F.sum("n")).first()[0] or 0) / (SLICE_TOKENS << bits)))
+
+    def pair_counts(part: int) -> DataFrame:
+        asked = _by_row(blocks.select("block", *_PACKED), _pair_counts(bits, parts, part), _ASKED)
+        return _looked_up(asked, _lot(model.pair_sums, parts, part, "slice"), lots=lots)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                row = SimpleNamespace(**{name: batch[name][at].as_py() for name in (*_PACKED, "words", "together")})
+                vocabulary, before, places = _tokens(row)
+                sums = _sums(row.words, 3)
+                total, backoff = estimates.after(sums)
+                n = sums[0][places]
+                _, pair = np.unique(vocabulary[before] + vocabulary[places] * _SECOND, return_inverse=True)
+                together = _sums(row.together)[0][pair]
+                seen = together > 0
+                shares = np.where(seen, _discounted(together, estimates.pair_shares) / np.maximum(total, 1)[before],
+                                  backoff[before] * estimates.share(n))
+                # One more count for every known word and for all unknown ones together: these shares sum to 1.
+                base = (n + 1) / (estimates.tokens + estimates.words + 1)
+                sizes = np.frombuffer(row.sizes, np.int32).astype(np.int64)
+                per_text = lambda values: pa.array(np.add.reduceat(values, np.cumsum(sizes) - sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["ids"].slice(at, 1).flatten(), pa.array(sizes), per_text((n > 0).astype(np.int64)),
+                     per_text(np.log10(base)), per_text(np.log10(shares))], [id_col, "n_tokens", "n_known", "base_score", "score"])
+
+    schema = T.StructType([T.StructField(id_col, blocks.schema["ids"].dataType.elementType), *(
+        T.StructField(name, kind) for name, kind in (("n_tokens", T.LongType()), ("n_known", T.LongType()),
+                                                     ("base_score", T.DoubleType()), ("score", T.DoubleType())))])
+    pairs = _in_parts(parts, pair_counts)
+
+    def scores(part: int) -> DataFrame:
+        rows = _lot(blocks.select("block", "ids", *_PACKED), parts, part, "block")
+        counts = _looked_up(_by_row(rows.select("block", *_PACKED), _word_counts(bits), _ASKED), model.word_sums, 3, lots)
+        return rows.join(_answers(counts, "words"), "block").join(
+            _answers(_lot(pairs, parts, part, "block"), "together"), "block").mapInArrow(score, schema)
+
+    return _in_parts(parts, scores)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; one in seven buckets of ids is never learned from."""
-    docs = documents(spark, data_dir)
     held_out = id_bucket(F.col("doc_id"), 7) == 2
-    model = BackoffModel(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    blocks = packed_texts(documents(spark, data_dir), learned=~held_out)
+    model = BackoffModel(blocks)
+    return score_texts(blocks, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

@@ -53,18 +53,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared state folder and read it back.
 
     For tables too large for ``materialize``, whose files are not compressed.
     What Spark shuffled for the table leaves the disk once it is written.
+    ``options`` are those of Spark's Parquet writer.
     """
     path = f"{new_run_dir(df.sparkSession, job)}/rows"
     conf = df.sparkSession.conf
     before = conf.get(_REMOVE_SHUFFLES, None)
     conf.set(_REMOVE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     finally:
         if before is None:
             conf.unset(_REMOVE_SHUFFLES)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cumulo.llm import backoff
 from cumulo.llm.backoff import BackoffModel, document_scores, score_texts
 from cumulo.llm.neighbours import embedding_neighbours, nearest_neighbours
 
@@ -81,6 +82,22 @@ def test_scores_of_odd_rows(spark):
     assert score_texts(docs.limit(0), BackoffModel(docs)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_texts_are_dealt(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(0, 40)))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = []
+    for slice_tokens, partitions in ((backoff.SLICE_TOKENS, 1), (256, 6)):
+        monkeypatch.setattr(backoff, "SLICE_TOKENS", slice_tokens)
+        model = BackoffModel(docs.where("doc_id % 3 > 0").repartition(partitions))
+        assert (model.parts > 1) == (partitions > 1)
+        scored.append(score_texts(docs.repartition(partitions), model).toPandas().sort_values("doc_id"))
+    whole, dealt = scored
+    assert len(whole) == len(rows)
+    for column in whole.columns:
+        assert dealt[column].tolist() == pytest.approx(whole[column].tolist())
+
+
 def test_repeated_rows_count_once(spark, sf_dir):
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
     once, twice = (sorted(map(tuple, nearest_neighbours(rows, F.col("vec_id") % 50 == 0, recall=1.0).collect()))
