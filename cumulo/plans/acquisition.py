@@ -35,6 +35,15 @@ def _merged(rows: DataFrame) -> DataFrame:
         _first(F.col("first_referrer")).alias("first_referrer"), _last(F.col("last_referrer")).alias("last_referrer"))
 
 
+def merged_runs(rows: DataFrame) -> DataFrame:
+    """One row per user from several stored runs.
+
+    A run has a user only once, so there is little to combine before rows are
+    shuffled; shuffled first, they are sorted once instead of twice.
+    """
+    return _merged(rows.repartition("user_id"))
+
+
 def user_sightings(event_rows: DataFrame) -> DataFrame:
     """The sightings of every known user in some events."""
     def sighting(value: str) -> Column:
@@ -55,7 +64,7 @@ class UserAcquisition:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = MergedTable(spark, root, SIGHTINGS, _merged)
+        self.table = MergedTable(spark, root, SIGHTINGS, merged_runs)
 
     def load(self, folder: str) -> list[str]:
         """Take in the new Parquet files below ``folder`` in one commit; returns them."""

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from cumulo.plans.acquisition import UserAcquisition, user_sightings
+from cumulo.plans.acquisition import SIGHTINGS, UserAcquisition, merged_runs, user_sightings
 from cumulo.sources.schemas import WEB_EVENTS
 from tests.oracle import spark_rows
 
@@ -62,3 +62,10 @@ def test_a_load_reads_only_new_files(spark, tmp_path, monkeypatch):
 def test_no_files_no_users(spark, tmp_path):
     users = UserAcquisition(spark, str(tmp_path / "state"))
     assert users.load(str(tmp_path / "missing")) == [] and users.users().collect() == []
+
+
+def test_merging_runs_sorts_them_once(spark, tmp_path):
+    spark.createDataFrame([], SIGHTINGS).write.parquet(f"{tmp_path}/run")
+    merged = merged_runs(spark.read.schema(SIGHTINGS).parquet(f"{tmp_path}/run"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Exchange hashpartitioning(user_id") == 1
