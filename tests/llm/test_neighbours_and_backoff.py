@@ -98,6 +98,24 @@ def test_scores_do_not_depend_on_how_texts_are_dealt(spark, monkeypatch):
         assert dealt[column].tolist() == pytest.approx(whole[column].tolist())
 
 
+def test_texts_counted_with_the_model_score_like_others_and_take_little_room(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(0, 40)))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(backoff, "SLICE_TOKENS", 1024)
+    tables, stored = [], backoff.stored
+    monkeypatch.setattr(backoff, "stored", lambda *args, **options: tables.append(stored(*args, **options)) or tables[-1])
+    blocks = backoff.packed_texts(docs, learned=F.col("doc_id") % 3 > 0)
+    own = score_texts(blocks, BackoffModel(blocks)).toPandas().sort_values("doc_id")
+    size = lambda table: F.sum(sum(F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "binary"))
+    room = sum(table.agg(size(table)).first()[0] or 0 for table in tables if "sums" in table.columns)
+    assert room < 8 * own.n_tokens.sum()
+    others = score_texts(docs, BackoffModel(docs.where("doc_id % 3 > 0"))).toPandas().sort_values("doc_id")
+    assert len(own) == len(rows)
+    for column in own.columns:
+        assert own[column].tolist() == pytest.approx(others[column].tolist())
+
+
 def test_repeated_rows_count_once(spark, sf_dir):
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
     once, twice = (sorted(map(tuple, nearest_neighbours(rows, F.col("vec_id") % 50 == 0, recall=1.0).collect()))
